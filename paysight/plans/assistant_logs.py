@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysight.operators import conversation as C
 from paysight.operators import sql_audit as A
 from paysight.sources.tables import read_table
 
@@ -39,3 +40,23 @@ def blocked_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_row_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer row limit of each logged query, capped, and the rewritten text."""
     return A.effective_row_limit(_attempts(spark, data_dir))
+
+
+def retrieval_text(spark: SparkSession, data_dir: str, lookback: int = 2) -> DataFrame:
+    """Each turn's retrieval text: the last two history questions and its own."""
+    return C.retrieval_text(_attempts(spark, data_dir), lookback)
+
+
+def turn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turn with the ordered records of its earlier turns, restarting after a reset."""
+    return C.turn_history(_attempts(spark, data_dir))
+
+
+def followup_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up turns with the filter they ask for and the SQL they narrow."""
+    return C.followup_tags(_attempts(spark, data_dir))
+
+
+def turn_outcomes(spark: SparkSession, data_dir: str, max_retries: int = 2) -> DataFrame:
+    """Each turn's outcome from its attempts."""
+    return C.turn_outcomes(_attempts(spark, data_dir), max_retries)
