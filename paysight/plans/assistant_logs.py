@@ -7,8 +7,13 @@ glossary where documents are needed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from paysight.operators import catalog as K
 from paysight.operators import conversation as C
+from paysight.operators import inference as I
+from paysight.operators import prompts as P
+from paysight.operators import retrieval as V
 from paysight.operators import sql_audit as A
 from paysight.sources.tables import read_table
 
@@ -60,3 +65,16 @@ def followup_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def turn_outcomes(spark: SparkSession, data_dir: str, max_retries: int = 2) -> DataFrame:
     """Each turn's outcome from its attempts."""
     return C.turn_outcomes(_attempts(spark, data_dir), max_retries)
+
+
+def sql_prompts(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The SQL-generation prompt of every logged attempt, with glossary context."""
+    index = V.prepare_index(K.glossary_documents(read_table(spark, data_dir, "glossary")))
+    return P.sql_prompts(_attempts(spark, data_dir), index, k)
+
+
+def model_batch_inference(spark: SparkSession, data_dir: str, dim: int = 384) -> DataFrame:
+    """Run a model function over every distinct logged question in Arrow batches; the
+    default model is the local hashing embedder (no network)."""
+    questions = _attempts(spark, data_dir).select("question").distinct()
+    return I.map_model(questions, I.hashing_embedder(dim), "question", T.ArrayType(T.FloatType()), keep=["question"])

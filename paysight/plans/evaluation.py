@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysight.operators import prompts as P
 from paysight.operators import scoring as S
 from paysight.session import work_dir
 from paysight.sources.tables import read_table
@@ -93,3 +94,8 @@ def save_eval_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
         "result_correct", "recall", "latency_ms",
     )
     return S.save_eval_run(verdicts, S.run_summary(v), store)
+
+
+def result_digests(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
+    """Each answered item's question, SQL, columns, row count and first rows as text."""
+    return P.result_digests(_items(spark, data_dir), _cells(spark, data_dir), n_rows)
