@@ -329,7 +329,7 @@ def thread_items(eval_results: DataFrame, checkpoint: bool = True) -> DataFrame:
     )
 
 
-def save_eval_run(verdicts: DataFrame, summary: DataFrame, store_dir: str) -> DataFrame:
+def save_eval_run(verdicts: DataFrame, summary: DataFrame, store_dir: str, write_tasks_per_label: int = 8) -> DataFrame:
     """Persist verdicts and summaries partitioned by label, replacing only the labels written.
 
     Dynamic partition overwrite rewrites exactly the label partitions present in the
@@ -337,8 +337,11 @@ def save_eval_run(verdicts: DataFrame, summary: DataFrame, store_dir: str) -> Da
     """
     base = store_dir.rstrip("/")
     for name, df in (("item_verdicts", verdicts), ("run_summary", summary)):
+        # Spread each label over several writer tasks (salted by item) so that one
+        # large run is not written by a single task.
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c in ("item_id",)] or [F.lit(0)]), F.lit(write_tasks_per_label))
         (
-            df.repartition("label")
+            df.repartition("label", salt)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("label")

@@ -89,22 +89,12 @@ def limited_sql(cleaned: Column, masked: Column, limit: Column) -> Column:
     return F.when(has_outer & cleaned.rlike(pattern), replaced).otherwise(appended)
 
 
-def audit_columns(
-    raw: Column, allowed: Sequence[str] = ALLOWED_TABLES, blocked: Sequence[str] = BLOCKED_FUNCTIONS
-) -> dict[str, Column]:
-    """is_valid, reason, cleaned_sql and effective_limit for a column of raw SQL text.
-
-    The first failing check wins: empty, multiple_statements, not_select,
-    select_into, table_not_allowed, blocked_function.
-    """
-    cleaned = sq.clean_sql(raw)
-    masked = sq.mask_sql(cleaned)
+def _verdict(masked: Column, offenders: Column, calls: Column) -> Column:
+    """The first failing check's code, or null: empty, multiple_statements, not_select,
+    select_into, table_not_allowed, blocked_function."""
     parts = F.filter(F.split(masked, ";"), lambda p: sq.trim_ws(p) != "")
     kw = sq.first_keyword(masked)
-    _, offenders = table_refs(masked, allowed)
-    calls = blocked_calls(masked, blocked)
-    _, eff = effective_limit(masked)
-    reason = (
+    return (
         F.when(sq.trim_ws(masked) == "", F.lit("empty"))
         .when(F.size(parts) > 1, F.lit("multiple_statements"))
         .when(~kw.isin("select", "with"), F.lit("not_select"))
@@ -113,6 +103,54 @@ def audit_columns(
         .when(F.size(offenders) > 0, F.lit("table_not_allowed"))
         .when(F.size(calls) > 0, F.lit("blocked_function"))
     )
+
+
+def audit_frame(
+    df: DataFrame,
+    column: str = "candidate_sql",
+    keep: Sequence[str] = (),
+    allowed: Sequence[str] = ALLOWED_TABLES,
+    blocked: Sequence[str] = BLOCKED_FUNCTIONS,
+) -> DataFrame:
+    """Add is_valid, reason, cleaned_sql and effective_limit for the SQL in `column`.
+
+    The cleaned and masked texts are computed once, in their own projections, and
+    every check reads them from there.
+    """
+    keep = list(dict.fromkeys([*keep, column]))
+    staged = df.select(*keep, sq.clean_sql(F.col(column)).alias("cleaned_sql"))
+    staged = staged.withColumn("_masked", sq.mask_sql(F.col("cleaned_sql")))
+    _, offenders = table_refs(F.col("_masked"), allowed)
+    _, eff = effective_limit(F.col("_masked"))
+    staged = staged.select(
+        *keep,
+        "cleaned_sql",
+        "_masked",
+        offenders.alias("_offenders"),
+        blocked_calls(F.col("_masked"), blocked).alias("_calls"),
+        eff.alias("_eff"),
+    )
+    reason = _verdict(F.col("_masked"), F.col("_offenders"), F.col("_calls"))
+    staged = staged.withColumn("reason", reason)
+    return staged.select(
+        *keep,
+        F.col("reason").isNull().alias("is_valid"),
+        "reason",
+        "cleaned_sql",
+        F.when(F.col("reason").isNull(), F.col("_eff")).alias("effective_limit"),
+    )
+
+
+def audit_columns(
+    raw: Column, allowed: Sequence[str] = ALLOWED_TABLES, blocked: Sequence[str] = BLOCKED_FUNCTIONS
+) -> dict[str, Column]:
+    """is_valid, reason, cleaned_sql and effective_limit as expressions of one column
+    (for use inside a single projection, such as a stream's)."""
+    cleaned = sq.clean_sql(raw)
+    masked = sq.mask_sql(cleaned)
+    _, offenders = table_refs(masked, allowed)
+    _, eff = effective_limit(masked)
+    reason = _verdict(masked, offenders, blocked_calls(masked, blocked))
     return {
         "is_valid": reason.isNull(),
         "reason": reason,
@@ -163,5 +201,4 @@ def audit_sql_log(
     log: DataFrame, allowed: Sequence[str] = ALLOWED_TABLES, blocked: Sequence[str] = BLOCKED_FUNCTIONS
 ) -> DataFrame:
     """One verdict per distinct non-null SQL text of the log."""
-    cols = audit_columns(F.col("candidate_sql"), allowed, blocked)
-    return distinct_sql(log).select("candidate_sql", *[c.alias(name) for name, c in cols.items()])
+    return audit_frame(distinct_sql(log), "candidate_sql", (), allowed, blocked)

@@ -88,12 +88,15 @@ def save_eval_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Persist verdicts and summaries by label into `store_dir` (default: under the
     session's shared checkpoint folder), replacing only the labels written."""
     store = store_dir or f"{work_dir(spark)}/eval_store"
-    v = S.item_verdicts(_items(spark, data_dir), _cells(spark, data_dir), cap)
+    # Both stored tables derive from the verdicts: keep them for the second write.
+    v = S.item_verdicts(_items(spark, data_dir), _cells(spark, data_dir), cap).persist()
     verdicts = v.select(
         "label", "item_id", "category", "expected_reject", "guardrail_correct", "executed_ok",
         "result_correct", "recall", "latency_ms",
     )
-    return S.save_eval_run(verdicts, S.run_summary(v), store)
+    written = S.save_eval_run(verdicts, S.run_summary(v), store)
+    v.unpersist()
+    return written
 
 
 def result_digests(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:

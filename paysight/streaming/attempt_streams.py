@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from paysight.operators.sql_audit import audit_columns
+from paysight.operators.sql_audit import audit_frame
 from paysight.sources.schemas import OTHER_SCHEMAS
 
 ATTEMPTS_SCHEMA = OTHER_SCHEMAS["agent_attempts"]
@@ -96,11 +96,7 @@ def stream_sql_audit(
     available input has been processed."""
     stream = read_attempt_stream(spark, source, files_per_batch, file_pattern)
     stream = stream.where(F.col("candidate_sql").isNotNull()).dropDuplicates(["conv_id", "turn", "attempt"])
-    cols = audit_columns(F.col("candidate_sql"))
-    verdicts = stream.select(
-        "conv_id", "turn", "attempt", cols["is_valid"].alias("is_valid"), cols["reason"].alias("reason"),
-        cols["effective_limit"].alias("effective_limit"),
-    )
+    verdicts = audit_frame(stream, "candidate_sql", ["conv_id", "turn", "attempt"]).select(*AUDIT_COLUMNS)
     _run(verdicts, sink, checkpoint)
     return spark.read.parquet(sink).select(*AUDIT_COLUMNS)
 
