@@ -107,3 +107,16 @@ def test_build_doc_index_replaces(spark, sf001, scratch_dir):
     again = RJ.build_doc_index(spark, sf001, path).orderBy("id").collect()
     assert [r.id for r in first] == list(range(1, 21)) and len(again) == 20
     assert first[0].doc_type == "table" and first[-1].doc_type == "glossary"
+
+
+def test_index_recall_at_k(spark, sf001):
+    rows = RJ.index_recall_at_k(spark, sf001, k=8).collect()
+    items = pq.read_table(f"{sf001}/eval_results.parquet").column("item_id").to_pylist()
+    assert len(rows) == len(set(items))
+    for r in rows:
+        assert len(r.retrieved_titles) == 8
+        if r.expected_titles:
+            want = sum(1 for t in r.expected_titles if t in r.retrieved_titles) / len(r.expected_titles)
+            assert r.recall == pytest.approx(round(want + 1e-12, 3))
+        else:
+            assert r.recall is None
