@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysight.sources.tables import copies_removed
+
 ATTEMPT_KEYS = ["conv_id", "turn", "attempt"]
 
 # Follow-up cues, matched in the lower-cased question.
@@ -35,8 +37,12 @@ FOLLOWUP_LEXICON: tuple[tuple[str, str, str], ...] = (
 
 
 def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """Rows sharing (conv_id, turn, attempt) are copies; keep one."""
-    return attempts.dropDuplicates(ATTEMPT_KEYS)
+    """Rows sharing (conv_id, turn, attempt) are copies; keep one.
+
+    Partitioned by conversation: the turn aggregation and every history window are
+    keyed by conv_id, so the whole pipeline runs on this one shuffle.
+    """
+    return copies_removed(attempts, ["conv_id"])
 
 
 def turn_records(attempts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysight.operators import conversation as C
 from paysight.operators import retrieval as V
+from paysight.sources.tables import copies_removed
 
 
 def _ordered_text(pos: Column, text: Column, sep: str) -> Column:
@@ -64,7 +65,7 @@ def sql_prompts(attempts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
 def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int = 10, side: str = "agent") -> DataFrame:
     """Per answered run item: question, SQL, column names, row count and the first
     `n_rows` rows rendered as text (only those rows are gathered per item)."""
-    cells = result_cells.where(F.col("side") == side).dropDuplicates(["label", "item_id", "side", "row_no", "col_pos"])
+    cells = copies_removed(result_cells.where(F.col("side") == side), ["label", "item_id", "row_no"])
     shape = cells.groupBy("label", "item_id").agg(
         F.count_distinct("row_no").alias("row_count"),
         F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("col_pos", "col_name"))), lambda x: x["col_name"]), ", ").alias("columns"),
@@ -74,7 +75,7 @@ def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int
         _ordered_text(F.col("col_pos"), F.coalesce(F.col("value"), F.lit("NULL")), " | ").alias("line")
     )
     preview = rows.groupBy("label", "item_id").agg(_ordered_text(F.col("row_no"), F.col("line"), "\n").alias("preview"))
-    items = eval_results.dropDuplicates(["label", "item_id"]).select("label", "item_id", "question", F.col("agent_sql").alias("sql"))
+    items = copies_removed(eval_results, ["label", "item_id"]).select("label", "item_id", "question", F.col("agent_sql").alias("sql"))
     out = items.join(shape, ["label", "item_id"]).join(preview, ["label", "item_id"], "left")
     digest = F.concat_ws(
         "\n",

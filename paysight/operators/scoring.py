@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.rounding import ratio_half_up, round_half_up
+from paysight.sources.tables import copies_removed
 
 NUMERIC_KINDS = ("decimal", "float")
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -35,7 +36,7 @@ SUMMARY_RATES = (
 
 def unique_items(eval_results: DataFrame) -> DataFrame:
     """Rows sharing (label, item_id) are copies; keep one."""
-    return eval_results.dropDuplicates(["label", "item_id"])
+    return copies_removed(eval_results, ["label", "item_id"])
 
 
 def cell_token(kind: Column, value: Column) -> Column:
@@ -55,7 +56,9 @@ def cell_token(kind: Column, value: Column) -> Column:
 
 def row_signatures(result_cells: DataFrame) -> DataFrame:
     """One signature per result row: the JSON array of its cell tokens, sorted, nulls last."""
-    cells = result_cells.dropDuplicates(["label", "item_id", "side", "row_no", "col_pos"])
+    # Copies share (label, item_id, side, row_no, col_pos); partitioning by the row key
+    # lets the de-duplication and the per-row aggregation share one shuffle.
+    cells = copies_removed(result_cells, ["label", "item_id", "side", "row_no"])
     tokens = cells.select(
         "label", "item_id", "side", "row_no", cell_token(F.col("kind"), F.col("value")).alias("token")
     )

@@ -25,23 +25,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def copies_removed(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one of each group of rows that agree on `keys`, for tables whose rows
+    equal in `keys` are exact copies.
+
+    The rows are shuffled once by `keys` and de-duplicated as a whole with a hash
+    aggregate; keeping other columns with first() would force a sort-based aggregate
+    over the whole table. The result stays partitioned by `keys`, so joins,
+    aggregations and windows on them add no shuffle.
+    """
+    return df.repartition(*keys).distinct()
+
+
 def unique_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per transaction_id.
+    """One row per transaction_id (rows sharing it are copies of one payment).
 
-    Rows sharing a transaction_id are copies of one payment, so keeping any one of
-    them is exact. Only the needed columns are kept before the de-duplication, which
-    plans as a partial (map-side) aggregate and one shuffle on transaction_id; joins
-    on transaction_id downstream reuse that partitioning.
+    Only the needed columns are kept before the de-duplication, filters applied
+    before it reach the scan, and joins on transaction_id downstream reuse its
+    partitioning.
     """
     if columns is not None:
         keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
         payments = payments.select(*keep)
-    return payments.dropDuplicates(["transaction_id"])
+    return copies_removed(payments, ["transaction_id"])
 
 
 def unique_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop repeated copies of rows that agree on `keys`."""
-    return df.dropDuplicates(keys)
+    return copies_removed(df, keys)
 
 
 def lookup(df: DataFrame, name: str) -> DataFrame:
