@@ -36,13 +36,27 @@ FOLLOWUP_LEXICON: tuple[tuple[str, str, str], ...] = (
 )
 
 
-def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """Rows sharing (conv_id, turn, attempt) are copies; keep one.
+RECORD_COLUMNS = [
+    "question",
+    "reset_before",
+    "candidate_sql",
+    "validation_error",
+    "execution_error",
+    "failure_reason",
+    "row_count",
+    "explanation",
+]
+
+
+def unique_attempts(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows sharing (conv_id, turn, attempt) are copies; keep one, with `columns`
+    (default: the columns of a turn record) so the scan reads only those.
 
     Partitioned by conversation: the turn aggregation and every history window are
     keyed by conv_id, so the whole pipeline runs on this one shuffle.
     """
-    return copies_removed(attempts, ["conv_id"])
+    cols = RECORD_COLUMNS if columns is None else columns
+    return copies_removed(attempts.select(*ATTEMPT_KEYS, *[c for c in cols if c not in ATTEMPT_KEYS]), ["conv_id"])
 
 
 def turn_records(attempts: DataFrame) -> DataFrame:
@@ -134,7 +148,7 @@ def turn_outcomes(attempts: DataFrame, max_retries: int = 2) -> DataFrame:
     execution_failure once the attempt number reaches max_retries (earlier ones are
     retried); otherwise success.
     """
-    a = unique_attempts(attempts)
+    a = unique_attempts(attempts, ["failure_reason", "validation_error", "execution_error", "row_count"])
     outcome = (
         F.when(F.col("failure_reason").isNotNull(), F.lit("hard_failure"))
         .when(F.col("validation_error").isNotNull(), F.lit("rejected"))

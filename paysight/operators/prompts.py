@@ -47,7 +47,7 @@ def history_text(attempts: DataFrame) -> DataFrame:
 
 def sql_prompts(attempts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
     """One prompt per distinct (conv_id, turn, attempt)."""
-    a = C.unique_attempts(attempts)
+    a = C.unique_attempts(attempts, ["question", "execution_error", "validation_error", "failure_reason"])
     w = Window.partitionBy("conv_id", "turn").orderBy("attempt")
     prev_error = F.lag(F.coalesce("execution_error", "validation_error", "failure_reason")).over(w)
     a = a.select("conv_id", "turn", "attempt", "question", prev_error.alias("feedback"))
