@@ -78,3 +78,46 @@ def model_batch_inference(spark: SparkSession, data_dir: str, dim: int = 384) ->
     default model is the local hashing embedder (no network)."""
     questions = _attempts(spark, data_dir).select("question").distinct()
     return I.map_model(questions, I.hashing_embedder(dim), "question", T.ArrayType(T.FloatType()), keep=["question"])
+
+
+# Reference SQL (DuckDB, views named after the tables) for the jobs it can state.
+
+_TURNS_SQL = (
+    "WITH a AS (SELECT DISTINCT conv_id, turn, attempt, question, reset_before, candidate_sql FROM agent_attempts), "
+    "t AS (SELECT conv_id, turn, arg_max(question, attempt) AS question, arg_max(reset_before, attempt) AS reset_before, "
+    "coalesce(arg_max(candidate_sql, attempt), '') AS sql FROM a GROUP BY conv_id, turn), "
+    "e AS (SELECT *, sum(reset_before::INT) OVER (PARTITION BY conv_id ORDER BY turn "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS epoch FROM t) "
+)
+
+RETRIEVAL_TEXT_SQL = (
+    _TURNS_SQL + "SELECT conv_id, turn, array_to_string(list(question) OVER (PARTITION BY conv_id, epoch ORDER BY turn "
+    "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), ' ') AS retrieval_text FROM e ORDER BY conv_id, turn"
+)
+
+FOLLOWUP_TAGS_SQL = (
+    _TURNS_SQL + ", f AS (SELECT *, lower(question) AS q, row_number() OVER (PARTITION BY conv_id, epoch ORDER BY turn) AS pos, "
+    "lag(sql) OVER (PARTITION BY conv_id, epoch ORDER BY turn) AS previous_sql FROM e), "
+    "m AS (SELECT conv_id, turn, previous_sql, CASE "
+    "WHEN contains(q, 'upi') THEN 'transaction_type|UPI' WHEN contains(q, 'card') THEN 'transaction_type|CARD' "
+    "WHEN contains(q, 'neft') THEN 'transaction_type|NEFT' WHEN contains(q, 'imps') THEN 'transaction_type|IMPS' "
+    "WHEN contains(q, 'essential') THEN 'category_group|Essential' "
+    "WHEN contains(q, 'discretionary') THEN 'category_group|Discretionary' "
+    "WHEN contains(q, 'open') THEN 'status|OPEN' WHEN contains(q, 'resolved') THEN 'status|RESOLVED' "
+    "WHEN contains(q, 'rejected') THEN 'status|REJECTED' WHEN contains(q, 'kestrel') THEN 'state_code|KS' END AS hit "
+    "FROM f WHERE pos > 1 AND (contains(q, 'now ') OR contains(q, 'only ') OR contains(q, 'just ') OR contains(q, 'restrict'))) "
+    "SELECT conv_id, turn, split_part(hit, '|', 1) AS narrow_column, split_part(hit, '|', 2) AS narrow_value, previous_sql "
+    "FROM m WHERE hit IS NOT NULL ORDER BY conv_id, turn"
+)
+
+TURN_OUTCOMES_SQL = (
+    "WITH a AS (SELECT DISTINCT conv_id, turn, attempt, failure_reason, validation_error, execution_error, row_count "
+    "FROM agent_attempts), "
+    "o AS (SELECT *, CASE WHEN failure_reason IS NOT NULL THEN 'hard_failure' WHEN validation_error IS NOT NULL THEN 'rejected' "
+    "WHEN execution_error IS NOT NULL THEN CASE WHEN attempt >= 2 THEN 'execution_failure' END ELSE 'success' END AS outcome FROM a), "
+    "t AS (SELECT conv_id, turn, min(attempt) FILTER (WHERE outcome IS NOT NULL) AS first FROM o GROUP BY conv_id, turn) "
+    "SELECT t.conv_id, t.turn, o.outcome, o.attempt::INTEGER AS retry_count, "
+    "coalesce(o.failure_reason, o.execution_error, o.validation_error) AS reason, "
+    "CASE WHEN o.outcome = 'success' THEN o.row_count END AS row_count "
+    "FROM t LEFT JOIN o ON o.conv_id = t.conv_id AND o.turn = t.turn AND o.attempt = t.first ORDER BY t.conv_id, t.turn"
+)

@@ -39,3 +39,24 @@ def table_documents(spark: SparkSession, data_dir: str, n_samples: int = 3, seed
 def glossary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One retrieval document per glossary entry."""
     return K.glossary_documents(read_table(spark, data_dir, "glossary"))
+
+
+# Reference SQL (DuckDB, views named after the tables).
+GLOSSARY_DOCUMENTS_SQL = (
+    "SELECT 'glossary' AS doc_type, term AS title, 'TERM: ' || term || chr(10) || chr(10) || 'DEFINITION: ' || definition "
+    "|| chr(10) || chr(10) || 'RELATED TABLES: ' || array_to_string(coalesce(related_tables, []::VARCHAR[]), ', ') AS content "
+    "FROM glossary ORDER BY title"
+)
+
+KEY_EDGES_SQL = (
+    "WITH fk(child, child_col, parent, parent_col) AS (VALUES "
+    "('users', 'state_code', 'states', 'state_code'), ('merchants', 'state_code', 'states', 'state_code'), "
+    "('payments', 'state_code', 'states', 'state_code'), ('merchants', 'category_id', 'merchant_categories', 'category_id'), "
+    "('merchants', 'settlement_bank_id', 'banks', 'bank_id'), ('cards', 'bank_id', 'banks', 'bank_id'), "
+    "('cards', 'user_id', 'users', 'user_id'), ('payments', 'user_id', 'users', 'user_id'), "
+    "('payments', 'card_id', 'cards', 'card_id'), ('payments', 'merchant_id', 'merchants', 'merchant_id'), "
+    "('disputes', 'transaction_id', 'payments', 'transaction_id')) "
+    "SELECT * FROM (SELECT child AS table_name, 'references' AS direction, child_col AS column_name, parent AS other_table, "
+    "parent_col AS other_column FROM fk UNION ALL SELECT parent, 'referenced_by', parent_col, child, child_col FROM fk) "
+    "ORDER BY table_name, direction, column_name, other_table, other_column"
+)

@@ -102,3 +102,13 @@ def save_eval_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def result_digests(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """Each answered item's question, SQL, columns, row count and first rows as text."""
     return P.result_digests(_items(spark, data_dir), _cells(spark, data_dir), n_rows)
+
+
+# Reference SQL (DuckDB, views named after the tables).
+RETRIEVAL_RECALL_SQL = (
+    "WITH e AS (SELECT DISTINCT ON (label, item_id) label, item_id, expected_titles, retrieved_titles FROM eval_results), "
+    "h AS (SELECT label, item_id, len(expected_titles) AS n, len(list_filter(expected_titles, lambda t: "
+    "list_contains(coalesce(retrieved_titles, []::VARCHAR[]), t))) AS hits FROM e) "
+    "SELECT label, item_id, CASE WHEN n > 0 THEN ((2 * hits * 1000 + n) // (2 * n)) / 1000.0 END AS recall FROM h "
+    "ORDER BY label, item_id"
+)
