@@ -113,6 +113,20 @@ def turn_history(attempts: DataFrame) -> DataFrame:
     )
 
 
+def turn_context(attempts: DataFrame, lookback: int = 2) -> DataFrame:
+    """Turn records with both their retrieval text and their history records, from a
+    single de-duplication and one sort per conversation."""
+    t = with_epoch(turn_records(attempts))
+    recent = Window.partitionBy("conv_id", "epoch").orderBy("turn").rowsBetween(-lookback, Window.currentRow)
+    return t.select(
+        "conv_id",
+        "turn",
+        "question",
+        F.array_join(F.collect_list("question").over(recent), " ").alias("retrieval_text"),
+        F.collect_list(F.struct("question", "sql", "row_count", "explanation")).over(_history_window(None)).alias("history"),
+    )
+
+
 def _first_match(text: Column, lexicon: Sequence[tuple[str, str, str]]) -> Column:
     """The first lexicon entry (in priority order) whose keyword the text contains."""
     out = F.lit(None).cast("struct<narrow_column:string,narrow_value:string>")

@@ -21,37 +21,37 @@ def _ordered_text(pos: Column, text: Column, sep: str) -> Column:
     return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(pos.alias("p"), text.alias("t")))), lambda x: x["t"]), sep)
 
 
-def context_blocks(attempts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
-    """(conv_id, turn, context): the top-k documents for the turn's retrieval text,
+def context_blocks(texts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
+    """(retrieval_text, context): the top-k documents for each distinct retrieval text,
     each as a block headed by its rank, type and title."""
-    texts = C.retrieval_text(attempts)
     queries = V.sparse_embed(texts.select("retrieval_text").distinct(), "retrieval_text", "retrieval_text")
     hits = V.top_k(queries, "retrieval_text", index, k)
-    docs = index.select("title", "content") if "content" in index.columns else None
-    hits = hits.join(docs, "title", "left") if docs is not None else hits.withColumn("content", F.col("preview"))
-    block = F.concat(F.lit("["), F.col("rank").cast("string"), F.lit("] "), F.col("doc_type"), F.lit(": "), F.col("title"), F.lit("\n"), F.col("content"))
-    per_text = hits.groupBy("retrieval_text").agg(_ordered_text(F.col("rank"), block, "\n\n").alias("context"))
-    return texts.join(per_text, "retrieval_text", "left").select("conv_id", "turn", "context")
+    hits = hits.join(index.select("title", "content"), "title", "left")
+    block = F.concat(
+        F.lit("["), F.col("rank").cast("string"), F.lit("] "), F.col("doc_type"), F.lit(": "), F.col("title"),
+        F.lit("\n"), F.coalesce(F.col("content"), F.col("preview")),
+    )
+    return hits.groupBy("retrieval_text").agg(_ordered_text(F.col("rank"), block, "\n\n").alias("context"))
 
 
-def history_text(attempts: DataFrame) -> DataFrame:
-    """(conv_id, turn, history): numbered earlier turns of the history, or 'none'."""
-    h = C.turn_history(attempts)
+def history_text(history: Column) -> Column:
+    """Numbered earlier turns of a history array, or 'none'."""
     items = F.transform(
-        F.arrays_zip("prior_questions", "prior_sql"),
-        lambda x, i: F.concat((i + 1).cast("string"), F.lit(". Q: "), x["prior_questions"], F.lit("\n   SQL: "), x["prior_sql"]),
+        history,
+        lambda x, i: F.concat((i + 1).cast("string"), F.lit(". Q: "), x["question"], F.lit("\n   SQL: "), x["sql"]),
     )
-    text = F.when(F.size("prior_questions") == 0, F.lit("none")).otherwise(F.array_join(items, "\n"))
-    return h.select("conv_id", "turn", text.alias("history"))
+    return F.when(F.size(history) == 0, F.lit("none")).otherwise(F.array_join(items, "\n"))
 
 
 def sql_prompts(attempts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
     """One prompt per distinct (conv_id, turn, attempt)."""
+    turns = C.turn_context(attempts).select("conv_id", "turn", "retrieval_text", history_text(F.col("history")).alias("history"))
+    turns = turns.join(context_blocks(turns, index, k), "retrieval_text", "left")
     a = C.unique_attempts(attempts, ["question", "execution_error", "validation_error", "failure_reason"])
     w = Window.partitionBy("conv_id", "turn").orderBy("attempt")
     prev_error = F.lag(F.coalesce("execution_error", "validation_error", "failure_reason")).over(w)
     a = a.select("conv_id", "turn", "attempt", "question", prev_error.alias("feedback"))
-    j = a.join(context_blocks(attempts, index, k), ["conv_id", "turn"], "left").join(history_text(attempts), ["conv_id", "turn"], "left")
+    j = a.join(turns.select("conv_id", "turn", "context", "history"), ["conv_id", "turn"], "left")
     prompt = F.concat_ws(
         "\n\n",
         F.concat(F.lit("CONTEXT:\n"), F.coalesce("context", F.lit("none"))),

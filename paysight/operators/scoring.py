@@ -8,12 +8,14 @@ collects a result set into one row or one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.rounding import ratio_half_up, round_half_up
+from paysight.session import checkpoint_dir, work_dir
 from paysight.sources.tables import copies_removed
 
 NUMERIC_KINDS = ("decimal", "float")
@@ -289,7 +291,18 @@ def compare_runs(summary: DataFrame, categories: DataFrame, before: str, after:
     )
 
 
-def thread_items(eval_results: DataFrame, checkpoint: bool = True) -> DataFrame:
+def _cut_lineage(state: DataFrame, scratch: str | None, round_no: int) -> DataFrame:
+    """Materialise one round: a reliable checkpoint when the session has a checkpoint
+    folder, else a table written under `scratch`."""
+    spark = state.sparkSession
+    if checkpoint_dir(spark):
+        return state.checkpoint(eager=True)
+    path = f"{scratch}/round_{round_no}"
+    state.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def thread_items(eval_results: DataFrame, scratch: str | None = None) -> DataFrame:
     """Each item's conversation root and depth, following depends_on links.
 
     Pointer jumping: every round replaces each item's pointer by its pointer's
@@ -311,7 +324,9 @@ def thread_items(eval_results: DataFrame, checkpoint: bool = True) -> DataFrame:
     )
     n = items.count()
     rounds = max(1, (n + 1).bit_length() + 1)
-    for _ in range(rounds):
+    spark = eval_results.sparkSession
+    scratch = scratch or f"{work_dir(spark)}/thread_items/{uuid.uuid4().hex}"
+    for i in range(rounds):
         hop = state.select(
             F.col("item_id").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("d").alias("d2"), F.col("done").alias("done2")
         )
@@ -321,8 +336,7 @@ def thread_items(eval_results: DataFrame, checkpoint: bool = True) -> DataFrame:
             F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
             (F.col("done") | F.coalesce(F.col("done2"), F.lit(False))).alias("done"),
         )
-        if checkpoint:
-            state = state.checkpoint(eager=True)
+        state = _cut_lineage(state, scratch, i)
     out = nodes.join(state, "item_id")
     return out.select(
         "item_id",

@@ -23,15 +23,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's spark.checkpoint.dir, if one is set."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/") if path else None
+
+
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job-written tables.
-
-    It is the cluster's spark.checkpoint.dir; jobs that cut lineage or write
-    intermediate tables put them there, never in a machine-local folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path.rstrip("/")
+    """The shared folder for job-written tables: the cluster's spark.checkpoint.dir,
+    else a folder in the session's warehouse (where managed tables live), never a
+    machine-local temporary folder."""
+    path = checkpoint_dir(spark)
+    if path:
+        return path
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/paysight_work"
