@@ -55,6 +55,10 @@ def unique_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return copies_removed(df, keys)
 
 
+# Size checks already made, by table and plan: a fixed table is counted once.
+_WITHIN_BOUND: dict[tuple[str, int], bool] = {}
+
+
 def lookup(df: DataFrame, name: str) -> DataFrame:
     """Mark a fixed-size lookup table for broadcast after checking its size.
 
@@ -65,9 +69,10 @@ def lookup(df: DataFrame, name: str) -> DataFrame:
     bound = FIXED_TABLE_MAX_ROWS.get(name)
     if bound is None:
         return df
-    if df.limit(bound + 1).count() <= bound:
-        return F.broadcast(df)
-    return df
+    key = (name, df.semanticHash())
+    if key not in _WITHIN_BOUND:
+        _WITHIN_BOUND[key] = df.limit(bound + 1).count() <= bound
+    return F.broadcast(df) if _WITHIN_BOUND[key] else df
 
 
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
