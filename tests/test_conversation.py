@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from paysight.operators import conversation as C
 from paysight.plans import assistant_logs as L
@@ -28,7 +29,9 @@ def _brute_history(df):
     return out
 
 
-def test_history_matches_plain_loop(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_history_matches_plain_loop(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     df = pq.read_table(f"{sf001}/agent_attempts.parquet").to_pandas()
     want = _brute_history(df)
     got = {

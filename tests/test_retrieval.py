@@ -34,7 +34,9 @@ def test_embedding_examples(spark):
     assert len(got[""]) == 384
 
 
-def test_embed_questions_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_embed_questions_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     qs = set(pq.read_table(f"{sf001}/agent_attempts.parquet").column("question").to_pylist())
     got = {r.question: r.embedding for r in RJ.embed_questions(spark, sf001).collect()}
     assert set(got) == qs
@@ -47,7 +49,9 @@ def test_embed_questions_brute_force(spark, sf001):
         assert got[q] == pytest.approx(want, abs=1e-6)
 
 
-def test_retrieve_context_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_retrieve_context_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     gloss = K.glossary_documents(spark.read.parquet(f"{sf001}/glossary.parquet")).collect()
     docs = [(d.title, _py_counts(d.content)) for d in gloss]
     got = {}

@@ -78,14 +78,18 @@ def test_truncation_past_cap(spark):
     assert m["r2"].matched and m["r2"].agent_rows == 0
 
 
-def test_signatures_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_signatures_match_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     df = pq.read_table(f"{sf001}/result_cells.parquet").to_pandas()
     want = _py_signatures(df)
     got = {(r.label, r.item_id, r.side, r.row_no): r.signature for r in E.row_signatures(spark, sf001).collect()}
     assert got == want
 
 
-def test_match_results_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_match_results_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     df = pq.read_table(f"{sf001}/result_cells.parquet").to_pandas()
     sigs = _py_signatures(df)
     by_item = {}
@@ -118,7 +122,9 @@ def test_latency_p95_index_rule(spark):
     assert (row.n, row.p95_latency_ms, row.mean_latency_ms) == (12, 10.0, 5.5)
 
 
-def test_latency_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latency_brute_force(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     df = pq.read_table(f"{sf001}/eval_results.parquet").to_pandas().drop_duplicates(["label", "item_id"])
     want = {}
     for label, g in df.dropna(subset=["latency_ms"]).groupby("label"):
@@ -148,7 +154,9 @@ def test_verdicts_and_summary(spark, sf001):
     assert len(overall) == 6
 
 
-def test_token_cost(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_token_cost(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     out = {r.label: r for r in E.token_cost(spark, sf001, prices=[("hostedai", "large-v2", 1.0, 2.0)]).collect()}
     items = pq.read_table(f"{sf001}/eval_results.parquet").to_pandas().drop_duplicates(["label", "item_id"])
     for label, g in items.groupby("label"):
