@@ -124,3 +124,33 @@ def test_index_recall_at_k(spark, sf001):
             assert r.recall == pytest.approx(round(want + 1e-12, 3))
         else:
             assert r.recall is None
+
+
+def test_approx_on_a_larger_index(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select(
+        F.lit("document").alias("doc_type"), F.col("doc_id").cast("string").alias("title"), F.col("text").alias("content")
+    )
+    index = V.prepare_index(docs)
+    qs = spark.read.parquet(f"{sf0001}/agent_attempts.parquet").select("question").distinct()
+    q = V.sparse_embed(qs, "question", "question")
+    rows = V.approx_top_k(q, "question", index, 8).collect()
+    n_docs = docs.count()
+    by_q = {}
+    for r in rows:
+        by_q.setdefault(r.question, []).append(r)
+    assert len(by_q) == qs.count()
+    qvec = {r.question: (r.vec, r.norm) for r in q.collect()}
+    dvec = {r.title: (r.vec, r.norm) for r in index.collect()}
+    for question, hits in by_q.items():
+        hits.sort(key=lambda r: r.rank)
+        assert [h.rank for h in hits] == list(range(1, min(8, n_docs) + 1))
+        assert len({h.title for h in hits}) == len(hits)
+        qv, qn = qvec[question]
+        for h in hits:
+            dv, dn = dvec[h.title]
+            want = None if not qn or not dn else sum(c * qv.get(b, 0) for b, c in dv.items()) / (qn * dn)
+            assert (h.similarity is None and want is None) or h.similarity == pytest.approx(want)
+        sims = [h.similarity for h in hits if h.similarity is not None]
+        assert sims == sorted(sims, reverse=True)
