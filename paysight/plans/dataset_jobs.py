@@ -37,21 +37,21 @@ def load_payments_dataset(spark: SparkSession, data_dir: str, store_dir: str | N
     """Load the eight payments tables under their declared schemas and replace the stored
     tables, parents before children; report row count and greatest id per table.
 
-    Every table is first written to a staging folder, so a value that does not fit its
-    type fails the load before any stored table is touched. Rows are stored as given
+    Every table is first decoded in full under its declared schema (a scan into the
+    no-op sink), so a value that does not fit its type fails the load before any stored
+    table is touched; the tables are then written once each. Rows are stored as given
     (no de-duplication). Payments are sorted by time within each file so that Parquet
     statistics let time-range filters skip row groups.
     """
-    root = work_dir(spark)
-    store = store_dir or f"{root}/payments_store"
-    staging = f"{root}/load_staging"
+    store = store_dir or f"{work_dir(spark)}/payments_store"
+    tables = {name: read_table(spark, data_dir, name) for name in PAYMENTS_TABLES}
+    for df in tables.values():
+        df.write.format("noop").mode("overwrite").save()
     for name in PAYMENTS_TABLES:
-        df = read_table(spark, data_dir, name)
+        df = tables[name]
         if name == "payments":
             df = df.sortWithinPartitions("transaction_ts")
-        df.write.mode("overwrite").parquet(table_path(staging, name))
-    for name in PAYMENTS_TABLES:
-        read_table(spark, staging, name).write.mode("overwrite").parquet(table_path(store, name))
+        df.write.mode("overwrite").parquet(table_path(store, name))
     return _load_report(spark, store)
 
 
