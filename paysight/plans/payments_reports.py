@@ -745,3 +745,42 @@ def payments_metric_report(
 ) -> DataFrame:
     """Any glossary metric over chosen dimensions, with follow-up filters and an optional cap."""
     return M.metric_report(_tables(spark, data_dir), metric, by, filters, limit=limit)
+
+
+def chargeback_window_check(spark: SparkSession, data_dir: str, window_days: int = 20) -> DataFrame:
+    """Disputes per reason and status against the chargeback window: opened on or after
+    the payment day and at most `window_days` later (within), later than that (late),
+    or before the payment day (early); disputes whose payment is missing are counted
+    apart, as are resolution dates set while a dispute is OPEN.
+
+    Disputes are joined to unique payments on transaction_id (the de-duplication's
+    key), so the join adds no shuffle of payments.
+    """
+    d = read_table(spark, data_dir, "disputes").select("transaction_id", "reason", "status", "opened_date", "resolved_date")
+    p = unique_payments(read_table(spark, data_dir, "payments"), ["transaction_ts"])
+    j = d.join(p, "transaction_id", "left")
+    lag_days = F.datediff(F.col("opened_date"), F.to_date("transaction_ts"))
+    return (
+        j.groupBy("reason", "status")
+        .agg(
+            F.count(F.lit(1)).alias("disputes"),
+            F.count_if(lag_days.between(0, window_days)).alias("within_window"),
+            F.count_if(lag_days > window_days).alias("opened_late"),
+            F.count_if(lag_days < 0).alias("opened_before_payment"),
+            F.count_if(F.col("transaction_ts").isNull()).alias("payment_missing"),
+            F.count_if((F.col("status") == "OPEN") & F.col("resolved_date").isNotNull()).alias("open_with_resolution"),
+        )
+        .orderBy("reason", "status")
+    )
+
+
+CHARGEBACK_WINDOW_CHECK_SQL = (
+    _P + ", j AS (SELECT d.reason, d.status, d.resolved_date, p.transaction_ts, "
+    "datediff('day', p.transaction_ts::DATE, d.opened_date) AS lag FROM disputes d "
+    "LEFT JOIN p ON p.transaction_id = d.transaction_id) "
+    "SELECT reason, status, count(*) AS disputes, count(*) FILTER (WHERE lag BETWEEN 0 AND 20) AS within_window, "
+    "count(*) FILTER (WHERE lag > 20) AS opened_late, count(*) FILTER (WHERE lag < 0) AS opened_before_payment, "
+    "count(*) FILTER (WHERE transaction_ts IS NULL) AS payment_missing, "
+    "count(*) FILTER (WHERE status = 'OPEN' AND resolved_date IS NOT NULL) AS open_with_resolution "
+    "FROM j GROUP BY reason, status ORDER BY reason, status"
+)

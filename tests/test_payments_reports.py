@@ -47,6 +47,7 @@ CASES = [
     (R.transacting_users, R.TRANSACTING_USERS_SQL),
     (R.issuer_card_volume, R.ISSUER_CARD_VOLUME_SQL),
     (R.monthly_rail_state_metrics, R.MONTHLY_RAIL_STATE_METRICS_SQL),
+    (R.chargeback_window_check, R.CHARGEBACK_WINDOW_CHECK_SQL),
 ]
 
 
