@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.rounding import ratio_half_up, round_half_up
+from paysight.functions.text import ascii_json
 from paysight.session import checkpoint_dir, work_dir
 from paysight.sources.tables import copies_removed
 
@@ -57,7 +58,8 @@ def cell_token(kind: Column, value: Column) -> Column:
 
 
 def row_signatures(result_cells: DataFrame) -> DataFrame:
-    """One signature per result row: the JSON array of its cell tokens, sorted, nulls last."""
+    """One signature per result row: the JSON array of its cell tokens, sorted by code
+    point with nulls last, without spaces, non-ASCII characters written as escapes."""
     # Copies share (label, item_id, side, row_no, col_pos); partitioning by the row key
     # lets the de-duplication and the per-row aggregation share one shuffle.
     cells = copies_removed(result_cells, ["label", "item_id", "side", "row_no"])
@@ -70,7 +72,7 @@ def row_signatures(result_cells: DataFrame) -> DataFrame:
     sig = F.array_sort(F.collect_list(F.coalesce(F.col("token"), F.lit(sentinel))))
     sig = F.transform(sig, lambda t: F.when(t != sentinel, t))
     return tokens.groupBy("label", "item_id", "side", "row_no").agg(
-        F.count(F.lit(1)).cast("int").alias("n_cells"), F.to_json(sig).alias("signature")
+        F.count(F.lit(1)).cast("int").alias("n_cells"), ascii_json(F.to_json(sig)).alias("signature")
     )
 
 

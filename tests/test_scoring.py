@@ -36,7 +36,7 @@ def _py_signatures(df: pd.DataFrame) -> dict:
     for key, g in df.groupby(["label", "item_id", "side", "row_no"]):
         toks = [_py_token(k, v) for k, v in zip(g["kind"], g["value"])]
         strs = sorted(t for t in toks if t is not None)
-        out[key] = json.dumps(strs + [None] * (len(toks) - len(strs)), separators=(",", ":"), ensure_ascii=False)
+        out[key] = json.dumps(strs + [None] * (len(toks) - len(strs)), separators=(",", ":"))
     return out
 
 
@@ -64,6 +64,9 @@ def test_signature_laws(spark):
     assert sig[("b", "gold", 0)] != sig[("b", "agent", 0)]
     assert sig[("d", "gold", 0)] == '["n:2.67",null]'
     assert sig[("d", "agent", 0)] == '["n:0.00"]'
+    # Made-up text cell with an accented letter.
+    accented = _cells(spark, [("r", "e", "gold", 0, 0, "n", "text", "café")])
+    assert S.row_signatures(accented).collect()[0].signature == '["s:caf\\u00e9"]'
     m = {r.item_id: r for r in S.match_results(_cells(spark, rows)).collect()}
     assert m["a"].matched and not m["b"].matched and not m["c"].matched
     assert (m["c"].gold_rows, m["c"].agent_rows, m["c"].mode) == (2, 1, "exact")
