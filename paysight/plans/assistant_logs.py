@@ -92,7 +92,7 @@ _TURNS_SQL = (
 
 RETRIEVAL_TEXT_SQL = (
     _TURNS_SQL + "SELECT conv_id, turn, array_to_string(list(question) OVER (PARTITION BY conv_id, epoch ORDER BY turn "
-    "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), ' ') AS retrieval_text FROM e ORDER BY conv_id, turn"
+    "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), ' ') AS retrieval_text FROM e"
 )
 
 FOLLOWUP_TAGS_SQL = (
@@ -107,7 +107,7 @@ FOLLOWUP_TAGS_SQL = (
     "WHEN contains(q, 'rejected') THEN 'status|REJECTED' WHEN contains(q, 'kestrel') THEN 'state_code|KS' END AS hit "
     "FROM f WHERE pos > 1 AND (contains(q, 'now ') OR contains(q, 'only ') OR contains(q, 'just ') OR contains(q, 'restrict'))) "
     "SELECT conv_id, turn, split_part(hit, '|', 1) AS narrow_column, split_part(hit, '|', 2) AS narrow_value, previous_sql "
-    "FROM m WHERE hit IS NOT NULL ORDER BY conv_id, turn"
+    "FROM m WHERE hit IS NOT NULL"
 )
 
 TURN_OUTCOMES_SQL = (
@@ -119,5 +119,5 @@ TURN_OUTCOMES_SQL = (
     "SELECT t.conv_id, t.turn, o.outcome, o.attempt::INTEGER AS retry_count, "
     "coalesce(o.failure_reason, o.execution_error, o.validation_error) AS reason, "
     "CASE WHEN o.outcome = 'success' THEN o.row_count END AS row_count "
-    "FROM t LEFT JOIN o ON o.conv_id = t.conv_id AND o.turn = t.turn AND o.attempt = t.first ORDER BY t.conv_id, t.turn"
+    "FROM t LEFT JOIN o ON o.conv_id = t.conv_id AND o.turn = t.turn AND o.attempt = t.first"
 )

@@ -45,7 +45,7 @@ def glossary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 GLOSSARY_DOCUMENTS_SQL = (
     "SELECT 'glossary' AS doc_type, term AS title, 'TERM: ' || term || chr(10) || chr(10) || 'DEFINITION: ' || definition "
     "|| chr(10) || chr(10) || 'RELATED TABLES: ' || array_to_string(coalesce(related_tables, []::VARCHAR[]), ', ') AS content "
-    "FROM glossary ORDER BY title"
+    "FROM glossary"
 )
 
 KEY_EDGES_SQL = (

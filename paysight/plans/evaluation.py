@@ -109,6 +109,5 @@ RETRIEVAL_RECALL_SQL = (
     "WITH e AS (SELECT DISTINCT ON (label, item_id) label, item_id, expected_titles, retrieved_titles FROM eval_results), "
     "h AS (SELECT label, item_id, len(expected_titles) AS n, len(list_filter(expected_titles, lambda t: "
     "list_contains(coalesce(retrieved_titles, []::VARCHAR[]), t))) AS hits FROM e) "
-    "SELECT label, item_id, CASE WHEN n > 0 THEN ((2 * hits * 1000 + n) // (2 * n)) / 1000.0 END AS recall FROM h "
-    "ORDER BY label, item_id"
+    "SELECT label, item_id, CASE WHEN n > 0 THEN ((2 * hits * 1000 + n) // (2 * n)) / 1000.0 END AS recall FROM h"
 )
