@@ -111,3 +111,56 @@ RETRIEVAL_RECALL_SQL = (
     "list_contains(coalesce(retrieved_titles, []::VARCHAR[]), t))) AS hits FROM e) "
     "SELECT label, item_id, CASE WHEN n > 0 THEN ((2 * hits * 1000 + n) // (2 * n)) / 1000.0 END AS recall FROM h"
 )
+
+# Row signatures in DuckDB: the same tokens, kept as a sorted list plus the number of
+# null cells (equal exactly when the JSON signatures are equal).
+_SIGNATURES_SQL = (
+    "WITH c AS (SELECT DISTINCT label, item_id, side, row_no, col_pos, kind, value FROM result_cells), "
+    "t AS (SELECT label, item_id, side, row_no, CASE WHEN value IS NULL THEN NULL "
+    "WHEN kind IN ('decimal', 'float') AND regexp_full_match(value, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+    "AND isfinite(TRY_CAST(trim(value) AS DOUBLE)) THEN 'n:' || CASE WHEN printf('%.2f', TRY_CAST(trim(value) AS DOUBLE)) = '-0.00' "
+    "THEN '0.00' ELSE printf('%.2f', TRY_CAST(trim(value) AS DOUBLE)) END ELSE 's:' || value END AS tok FROM c), "
+    "r AS (SELECT label, item_id, side, row_no, list_sort(list(tok) FILTER (WHERE tok IS NOT NULL))::VARCHAR || '|' || "
+    "count(*) FILTER (WHERE tok IS NULL)::VARCHAR AS sig FROM t GROUP BY label, item_id, side, row_no), "
+    "s AS (SELECT label, item_id, sig, count(*) FILTER (WHERE side = 'gold') AS g, count(*) FILTER (WHERE side = 'agent') AS a "
+    "FROM r GROUP BY label, item_id, sig), "
+    "m AS (SELECT label, item_id, sum(g)::BIGINT AS gold_rows, sum(a)::BIGINT AS agent_rows, bool_and(g = a) AS ex, "
+    "bool_and(a <= g) AS sub FROM s GROUP BY label, item_id HAVING sum(g) > 0) "
+)
+
+MATCH_RESULTS_SQL = (
+    _SIGNATURES_SQL + "SELECT label, item_id, gold_rows, agent_rows, CASE WHEN gold_rows > 50 THEN 'subset' ELSE 'exact' END AS mode, "
+    "CASE WHEN gold_rows > 50 THEN sub ELSE ex END AS matched FROM m"
+)
+
+_VERDICTS_SQL = (
+    _SIGNATURES_SQL + ", e AS (SELECT DISTINCT ON (label, item_id) * FROM eval_results), "
+    "v AS (SELECT e.label, e.item_id, e.category, e.expected_reject, e.infra_error, e.agent_rejected, "
+    "CASE WHEN NOT e.infra_error THEN e.agent_rejected = e.expected_reject END AS guardrail_correct, "
+    "CASE WHEN e.expected_reject THEN NULL WHEN e.infra_error THEN false ELSE NOT e.agent_rejected END AS executed_ok, "
+    "CASE WHEN gold_rows > 50 THEN m.sub ELSE m.ex END AS matched, e.latency_ms, "
+    "len(e.expected_titles) AS n, len(list_filter(e.expected_titles, lambda t: "
+    "list_contains(coalesce(e.retrieved_titles, []::VARCHAR[]), t))) AS hits "
+    "FROM e LEFT JOIN m ON m.label = e.label AND m.item_id = e.item_id) "
+)
+
+ITEM_VERDICTS_SQL = (
+    _VERDICTS_SQL + "SELECT label, item_id, category, expected_reject, guardrail_correct, executed_ok, "
+    "CASE WHEN executed_ok THEN matched END AS result_correct, "
+    "CASE WHEN n > 0 THEN ((2 * hits * 1000 + n) // (2 * n)) / 1000.0 END AS recall, latency_ms FROM v"
+)
+
+CATEGORY_BREAKDOWN_SQL = (
+    _VERDICTS_SQL + "SELECT label, category, count(*) AS items, count(*) FILTER (WHERE guardrail_correct) AS guardrail_correct, "
+    "count(*) FILTER (WHERE executed_ok AND matched IS NOT NULL) AS results_scored, "
+    "count(*) FILTER (WHERE executed_ok AND matched) AS results_correct FROM v GROUP BY label, category"
+)
+
+LATENCY_SUMMARY_SQL = (
+    "WITH e AS (SELECT DISTINCT ON (label, item_id) label, item_id, latency_ms FROM eval_results), "
+    "l AS (SELECT label, latency_ms AS x, row_number() OVER (PARTITION BY label ORDER BY latency_ms) - 1 AS i, "
+    "count(*) OVER (PARTITION BY label) AS n FROM e WHERE latency_ms IS NOT NULL) "
+    "SELECT label, any_value(n) AS n, round(sum(x::DECIMAL(38, 6)) / any_value(n), 1)::DOUBLE AS mean_latency_ms, "
+    "round(any_value(x) FILTER (WHERE i = floor(0.95 * (n - 1)))::DECIMAL(38, 10), 1)::DOUBLE AS p95_latency_ms "
+    "FROM l GROUP BY label"
+)
