@@ -121,3 +121,19 @@ TURN_OUTCOMES_SQL = (
     "CASE WHEN o.outcome = 'success' THEN o.row_count END AS row_count "
     "FROM t LEFT JOIN o ON o.conv_id = t.conv_id AND o.turn = t.turn AND o.attempt = t.first"
 )
+
+TURN_HISTORY_SQL = (
+    "WITH a AS (SELECT DISTINCT conv_id, turn, attempt, question, reset_before, candidate_sql, validation_error, "
+    "execution_error, failure_reason, row_count, explanation FROM agent_attempts), "
+    "t AS (SELECT conv_id, turn, arg_max({'question': question, 'sql': coalesce(candidate_sql, ''), "
+    "'row_count': CASE WHEN validation_error IS NOT NULL OR execution_error IS NOT NULL OR failure_reason IS NOT NULL "
+    "THEN 0 ELSE row_count END, 'explanation': explanation, 'reset_before': reset_before}, attempt) AS r "
+    "FROM a GROUP BY conv_id, turn), "
+    "e AS (SELECT conv_id, turn, r, sum(r.reset_before::INT) OVER (PARTITION BY conv_id ORDER BY turn "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS epoch FROM t), "
+    "h AS (SELECT conv_id, turn, coalesce(list(r) OVER (PARTITION BY conv_id, epoch ORDER BY turn "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []) AS h FROM e) "
+    "SELECT conv_id, turn, list_transform(h, lambda x: x.question) AS prior_questions, "
+    "list_transform(h, lambda x: x.sql) AS prior_sql, list_transform(h, lambda x: x.row_count) AS prior_row_counts, "
+    "list_transform(h, lambda x: x.explanation) AS prior_explanations FROM h"
+)

@@ -13,7 +13,14 @@ from paysight.operators.constraints import check_constraints
 from paysight.plans.catalog_jobs import payments_tables
 from paysight.session import work_dir
 from paysight.sources import files
-from paysight.sources.schemas import PAYMENTS_SCHEMAS, PAYMENTS_TABLES, primary_key
+from paysight.sources.schemas import (
+    FOREIGN_KEYS,
+    PAYMENTS_SCHEMAS,
+    PAYMENTS_TABLES,
+    UNIQUE_KEYS,
+    length_limit,
+    primary_key,
+)
 from paysight.sources.tables import read_table, table_path
 
 
@@ -73,3 +80,49 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     for c in counts[1:]:
         res = res.unionByName(c)
     return res
+
+
+# Reference SQL (DuckDB, views named after the tables). Rows are stored as given, so
+# the load reports the input's counts and greatest ids, and the export its counts.
+def _per_table_sql(select_for) -> str:
+    return " UNION ALL ".join(select_for(name) for name in PAYMENTS_TABLES)
+
+
+LOAD_PAYMENTS_DATASET_SQL = _per_table_sql(
+    lambda n: f"SELECT '{n}' AS table_name, count(*) AS row_count, "
+    + (f"max({primary_key(n)})::BIGINT" if n != "states" else "NULL::BIGINT")
+    + f" AS max_id FROM {n}"
+)
+
+EXPORT_TABLES_CSV_SQL = _per_table_sql(lambda n: f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}")
+
+
+def _constraint_sql() -> str:
+    parts = []
+    for name in PAYMENTS_TABLES:
+        for rule, col in [("primary_key", primary_key(name))] + [("unique", c) for t, c in UNIQUE_KEYS if t == name]:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{rule}' AS rule, '{name}.{col}' AS column_name, "
+                f"coalesce(sum(CASE WHEN {col} IS NULL OR n > 1 THEN n ELSE 0 END), 0)::BIGINT AS violations "
+                f"FROM (SELECT {col}, count(*) AS n FROM {name} GROUP BY {col})"
+            )
+        for field in PAYMENTS_SCHEMAS[name].fields:
+            if not field.nullable:
+                parts.append(
+                    f"SELECT '{name}', 'not_null', '{name}.{field.name}', count(*) FILTER (WHERE {field.name} IS NULL) FROM {name}"
+                )
+            limit = length_limit(name, field.name)
+            if limit is not None:
+                parts.append(
+                    f"SELECT '{name}', 'length', '{name}.{field.name}', count(*) FILTER (WHERE length({field.name}) > {limit}) "
+                    f"FROM {name}"
+                )
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', 'foreign_key', '{child}.{ccol}', count(*) FROM {child} c WHERE c.{ccol} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CHECK_PAYMENT_CONSTRAINTS_SQL = _constraint_sql()

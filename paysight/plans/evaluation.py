@@ -197,3 +197,5 @@ THREAD_ITEMS_SQL = (
     "CASE WHEN e.nxt IS NULL THEN last.depth END::INTEGER AS depth, n.category FROM n JOIN last ON last.item_id = n.item_id "
     "JOIN n e ON e.item_id = last.cur"
 )
+
+SAVE_EVAL_RUN_SQL = "SELECT label, count(DISTINCT item_id) AS items_written FROM eval_results GROUP BY label"
