@@ -199,3 +199,27 @@ THREAD_ITEMS_SQL = (
 )
 
 SAVE_EVAL_RUN_SQL = "SELECT label, count(DISTINCT item_id) AS items_written FROM eval_results GROUP BY label"
+
+TOKEN_COST_SQL = (
+    "WITH e AS (SELECT DISTINCT ON (label, item_id) label, item_id, provider, input_tokens, output_tokens FROM eval_results) "
+    "SELECT label, sum(input_tokens)::BIGINT AS input_tokens, sum(output_tokens)::BIGINT AS output_tokens, "
+    "sum(input_tokens / 1e6 * 3.0 + output_tokens / 1e6 * 15.0) AS cost_usd, "
+    "round((sum(input_tokens / 1e6 * 3.0 + output_tokens / 1e6 * 15.0) / count(*))::DECIMAL(38, 10), 6)::DOUBLE AS cost_per_item, "
+    "bool_and(provider IN ('mock', 'mock_tuned')) AS zero_cost FROM e GROUP BY label"
+)
+
+_RATES = ("execution_accuracy", "result_correctness", "guardrail_accuracy", "unsafe_guardrail_accuracy", "false_positive_rate", "mean_recall")
+
+COMPARE_RUNS_SQL = (
+    "WITH s AS (" + RUN_SUMMARY_SQL + "), c AS (" + CATEGORY_BREAKDOWN_SQL + "), "
+    "rows AS ("
+    + " UNION ALL ".join(f"SELECT label, 'overall' AS scope, '{m}' AS metric, {m} AS value FROM s" for m in _RATES)
+    + " UNION ALL SELECT label, category, 'guardrail_accuracy', CASE WHEN items > 0 THEN guardrail_correct::DOUBLE / items END FROM c"
+    " UNION ALL SELECT label, category, 'result_accuracy', CASE WHEN results_scored > 0 THEN results_correct::DOUBLE / results_scored END "
+    "FROM c), "
+    "b AS (SELECT scope, metric, value FROM rows WHERE label = 'baseline_k5'), "
+    "a AS (SELECT scope, metric, value FROM rows WHERE label = 'tuned_k8') "
+    "SELECT coalesce(b.scope, a.scope) AS scope, coalesce(b.metric, a.metric) AS metric, b.value AS before_value, "
+    "a.value AS after_value, round(((a.value - b.value) * 100)::DECIMAL(38, 10), 1)::DOUBLE AS delta_pp "
+    "FROM b FULL OUTER JOIN a ON a.scope = b.scope AND a.metric = b.metric"
+)
