@@ -137,3 +137,35 @@ TURN_HISTORY_SQL = (
     "list_transform(h, lambda x: x.sql) AS prior_sql, list_transform(h, lambda x: x.row_count) AS prior_row_counts, "
     "list_transform(h, lambda x: x.explanation) AS prior_explanations FROM h"
 )
+
+# White space as in the cleaning (Unicode White_Space), written for RE2.
+_WS = "[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]"
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace(regexp_replace({expr}, '{_WS}+$', ''), '^{_WS}+', '')"
+
+
+CLEAN_SQL_TEXT_SQL = (
+    "WITH s AS (SELECT DISTINCT candidate_sql FROM agent_attempts WHERE candidate_sql IS NOT NULL), "
+    f"a AS (SELECT candidate_sql, {_trim_sql('candidate_sql')} AS x FROM s), "
+    f"b AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM "
+    "(SELECT candidate_sql, regexp_replace(x, '^```\\pL*', '') AS x FROM a)), "
+    f"c AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM (SELECT candidate_sql, regexp_replace(x, '```$', '') AS x FROM b)), "
+    f"d AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM "
+    "(SELECT candidate_sql, regexp_replace(x, '(?i)^(sql|query):', '') AS x FROM c)) "
+    f"SELECT candidate_sql, regexp_replace(x, '[;\\t\\n\\x0B\\f\\r\\x{{85}}\\pZ]+$', '') AS cleaned_sql FROM d"
+)
+
+_MASKED_SQL = (
+    "WITH s AS (SELECT candidate_sql, x FROM (" + CLEAN_SQL_TEXT_SQL.replace("cleaned_sql FROM d", "x FROM d") + ")), "
+    "m AS (SELECT candidate_sql, regexp_replace(x, '''(?:[^'']|'''')*''|''(?:[^'']|'''')*$|--[^\\n]*|/\\*(?s:.)*?\\*/|/\\*(?s:.)*$', "
+    "' ', 'g') AS masked FROM s) "
+)
+
+BLOCKED_FUNCTION_CALLS_SQL = (
+    _MASKED_SQL + "SELECT candidate_sql, list_sort(list_distinct(list_filter(list_transform(regexp_extract_all(masked, "
+    "'(?:[A-Za-z_][A-Za-z0-9_$]*\\s*\\.\\s*)*([A-Za-z_][A-Za-z0-9_$]*)\\s*\\(', 1), lambda f: lower(f)), lambda f: f IN ("
+    + ", ".join(f"'{b}'" for b in A.BLOCKED_FUNCTIONS)
+    + ")))) AS blocked FROM m"
+)
