@@ -11,7 +11,7 @@ ATT = (
 
 
 def _brute_history(df):
-    """Straightforward per-conversation loop: the reference behaviour, in plain Python."""
+    """Straightforward per-conversation loop: the expected behaviour, in plain Python."""
     df = df.drop_duplicates(["conv_id", "turn", "attempt"])
     last = df.sort_values("attempt").groupby(["conv_id", "turn"]).tail(1)
     out = {}
