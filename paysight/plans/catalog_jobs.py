@@ -60,3 +60,18 @@ KEY_EDGES_SQL = (
     "parent_col AS other_column FROM fk UNION ALL SELECT parent, 'referenced_by', parent_col, child, child_col FROM fk) "
     "ORDER BY table_name, direction, column_name, other_table, other_column"
 )
+
+# Column positions and types from DuckDB's catalog of the table views, with the declared
+# nullability (only payments.card_id and disputes.resolved_date may be null).
+PROFILE_COLUMNS_SQL = (
+    "WITH c AS (SELECT table_name, column_name, column_index AS ordinal, data_type FROM duckdb_columns() "
+    "WHERE table_name IN ("
+    + ", ".join(f"'{t}'" for t in PAYMENTS_TABLES)
+    + ")), n AS ("
+    + " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in PAYMENTS_TABLES)
+    + ") SELECT c.table_name, c.column_name, c.ordinal::INTEGER AS ordinal, CASE c.data_type WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(c.data_type) END AS data_type, "
+    "(c.table_name, c.column_name) IN (('payments', 'card_id'), ('disputes', 'resolved_date')) AS nullable, "
+    "c.ordinal = 1 AS is_primary_key, n.row_count FROM c JOIN n ON n.table_name = c.table_name "
+    "ORDER BY c.table_name, c.ordinal"
+)
