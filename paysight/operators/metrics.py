@@ -261,18 +261,16 @@ def metric_report(
 def active_users(users: DataFrame, states: DataFrame | None = None, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Users whose is_active flag is set (not recent activity), counted per `by`.
 
-    `by` may name user columns or, with `states`, region/state_name of the home state;
-    users are first counted per home state so the join sees one row per state.
+    `by` may name user columns or, with `states`, region/state_name of the home state.
     """
     by = list(by)
     active = users.where(F.col("is_active"))
     if states is None:
         return active.groupBy(*by).agg(F.count(F.lit(1)).alias("active_users"))
-    user_cols = [c for c in by if c not in ("region", "state_name")]
-    per_state = active.groupBy("state_code", *user_cols).agg(F.count(F.lit(1)).alias("n"))
+    # States is a broadcast lookup: the join is map-side, then one aggregation.
     st = lookup(states.select("state_code", "state_name", "region"), "states")
-    joined = per_state.join(st, "state_code")
-    return joined.groupBy(*by).agg(F.sum("n").cast("long").alias("active_users"))
+    joined = active.join(st, "state_code")
+    return joined.groupBy(*by).agg(F.count(F.lit(1)).alias("active_users"))
 
 
 def success_and_dispute_counts(payments: DataFrame, disputes: DataFrame) -> DataFrame:

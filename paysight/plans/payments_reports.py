@@ -337,12 +337,12 @@ ACTIVE_USERS_IN_REGION_SQL = (
 def gmv_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV per region of the state where the payment happened, largest first."""
     pay = unique_payments(_r(spark, data_dir, "payments").where(F.col("status") == M.SUCCESS), ["state_code", "amount"])
-    per_state = pay.groupBy("state_code").agg(F.sum("amount").alias("gmv"))
+    # States is a broadcast lookup, so the join is map-side and needs no pre-aggregation.
     s = _lk(spark, data_dir, "states").select("state_code", "region")
     return (
-        per_state.join(s, "state_code")
+        pay.join(s, "state_code")
         .groupBy("region")
-        .agg(F.sum("gmv").cast("decimal(22,2)").alias("gmv"))
+        .agg(F.sum("amount").cast("decimal(22,2)").alias("gmv"))
         .orderBy(F.col("gmv").desc(), "region")
     )
 
