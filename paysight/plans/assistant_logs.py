@@ -169,3 +169,73 @@ BLOCKED_FUNCTION_CALLS_SQL = (
     + ", ".join(f"'{b}'" for b in A.BLOCKED_FUNCTIONS)
     + ")))) AS blocked FROM m"
 )
+
+# Table references and the audit verdict in DuckDB. RE2 has no look-around, so every
+# keyword or bracket that ends a FROM list gets a \x01 marker in front of it, and a
+# FROM list (or an ON segment) is the text up to the next marker.
+_IDENT = '"?[A-Za-z_][A-Za-z0-9_$]*"?'
+_CHAIN = _IDENT + "(?:\\s*\\.\\s*" + _IDENT + ")*"
+_ENDS = (
+    "where|group|order|limit|having|join|inner|left|right|full|cross|natural|on|using|union|intersect|except|window|"
+    "offset|fetch|for|returning|values|lateral"
+)
+
+
+def _name_list(expr: str) -> str:
+    return f"list_transform({expr}, lambda n: lower(regexp_replace(n, '[\\s\"]', '', 'g')))"
+
+
+_REFS_SQL = (
+    _MASKED_SQL
+    + ", e AS (SELECT candidate_sql, x AS cleaned_sql, masked, regexp_replace(masked, "
+    "'(?i)\\bextract\\s*\\(\\s*([A-Za-z_]+)\\s+from\\b', 'extract(\\1 , ', 'g') AS t FROM m JOIN s USING (candidate_sql)), "
+    f"k AS (SELECT *, regexp_replace(regexp_replace(t, '(?i)\\b({_ENDS})\\b', chr(1) || '\\1', 'g'), '([();])', "
+    "chr(1) || '\\1', 'g') AS km FROM e), "
+    "r AS (SELECT candidate_sql, cleaned_sql, masked, "
+    + _name_list(
+        f"regexp_extract_all(t, '(?i)\\bjoin\\s+({_CHAIN})', 1) || flatten(list_transform("
+        "regexp_extract_all(km, '(?i)\\bfrom\\s+([^\\x01]*)', 1), lambda seg: list_transform(string_split(seg, ','), "
+        f"lambda it: regexp_extract(it, '^\\s*({_CHAIN})', 1)))) || flatten(list_transform("
+        "regexp_extract_all(km, '(?i)\\bon\\s+([^\\x01]*)', 1), lambda seg: list_transform("
+        f"list_slice(string_split(seg, ','), 2, 1000000), lambda it: regexp_extract(it, '^\\s*({_CHAIN})', 1))))"
+    )
+    + " AS refs, "
+    + _name_list(f"regexp_extract_all(masked, '(?i)({_IDENT})\\s+as\\s*\\(', 1)")
+    + " AS withs FROM k), "
+    "q AS (SELECT candidate_sql, cleaned_sql, masked, list_sort(list_distinct(list_filter(refs, lambda n: n <> '' "
+    "AND NOT list_contains(withs, n)))) AS tables FROM r), "
+    "o AS (SELECT *, list_filter(tables, lambda n: n NOT IN ("
+    + ", ".join(f"'{t}'" for t in A.ALLOWED_TABLES)
+    + ")) AS offenders FROM q) "
+)
+
+SQL_TABLE_REFS_SQL = _REFS_SQL + "SELECT candidate_sql, tables, offenders FROM o"
+
+_TRIM_MASKED = _trim_sql("masked")
+
+AUDIT_SQL_LOG_SQL = (
+    _REFS_SQL
+    + ", v AS (SELECT *, CASE "
+    f"WHEN {_TRIM_MASKED} = '' THEN 'empty' "
+    f"WHEN len(list_filter(string_split(masked, ';'), lambda p: {_trim_sql('p')} <> '')) > 1 THEN 'multiple_statements' "
+    "WHEN lower(regexp_extract(masked, '^[\\s(]*([A-Za-z]+)', 1)) NOT IN ('select', 'with') THEN 'not_select' "
+    "WHEN lower(regexp_extract(masked, '^[\\s(]*([A-Za-z]+)', 1)) = 'with' "
+    "AND regexp_matches(masked, '(?i)[()]\\s*(insert|update|delete|merge)\\b') THEN 'not_select' "
+    "WHEN regexp_matches(regexp_replace(masked, '(?i)\\bfrom\\b', chr(2), 'g'), '(?is)\\bselect\\b[^\\x02]*\\binto\\b') "
+    "THEN 'select_into' "
+    "WHEN len(offenders) > 0 THEN 'table_not_allowed' "
+    "WHEN len(list_filter(list_transform(regexp_extract_all(masked, "
+    "'(?:[A-Za-z_][A-Za-z0-9_$]*\\s*\\.\\s*)*([A-Za-z_][A-Za-z0-9_$]*)\\s*\\(', 1), lambda f: lower(f)), lambda f: f IN ("
+    + ", ".join(f"'{b}'" for b in A.BLOCKED_FUNCTIONS)
+    + "))) > 0 THEN 'blocked_function' END AS reason, "
+    "CASE WHEN regexp_matches(masked, '(?i)\\blimit\\s+([^\\s()]+)(?:\\s+offset\\s+[^\\s()]+)?\\s*$') THEN "
+    "regexp_extract(masked, '(?i)\\blimit\\s+([^\\s()]+)(?:\\s+offset\\s+[^\\s()]+)?\\s*$', 1) END AS arg FROM o) "
+    "SELECT candidate_sql, reason IS NULL AS is_valid, reason, cleaned_sql, CASE WHEN reason IS NULL THEN CASE "
+    "WHEN regexp_full_match(arg, '[0-9]+') AND (TRY_CAST(arg AS BIGINT) IS NULL OR TRY_CAST(arg AS BIGINT) > 1000) THEN 1000 "
+    "WHEN regexp_full_match(arg, '[0-9]+') THEN TRY_CAST(arg AS BIGINT) ELSE 200 END END::INTEGER AS effective_limit FROM v"
+)
+
+STREAM_SQL_AUDIT_SQL = (
+    "WITH v AS (" + AUDIT_SQL_LOG_SQL + ") SELECT DISTINCT a.conv_id, a.turn, a.attempt, v.is_valid, v.reason, "
+    "v.effective_limit FROM agent_attempts a JOIN v ON v.candidate_sql = a.candidate_sql"
+)

@@ -99,3 +99,19 @@ def test_jobs_cover_every_distinct_sql(spark, sf001):
         assert job(spark, sf001).count() == n
     reasons = {r["reason"] for r in L.audit_sql_log(spark, sf001).collect()}
     assert {None, "not_select", "multiple_statements", "table_not_allowed", "blocked_function"} <= reasons
+
+
+def test_hand_cases_agree_with_reference_sql(spark):
+    import duckdb
+    import pandas as pd
+
+    con = duckdb.connect()
+    log = pd.DataFrame({"candidate_sql": [c[0] for c in CASES]})
+    con.register("agent_attempts", log)
+    want = {r[0]: r[1:] for r in con.execute(L.AUDIT_SQL_LOG_SQL).fetchall()}
+    df = spark.createDataFrame([(c[0],) for c in CASES], "candidate_sql string")
+    got = {r.candidate_sql: (r.is_valid, r.reason, r.cleaned_sql, r.effective_limit) for r in A.audit_sql_log(df).collect()}
+    assert got == want
+    refs = {r[0]: (r[1], r[2]) for r in con.execute(L.SQL_TABLE_REFS_SQL).fetchall()}
+    got_refs = {r.candidate_sql: (r.tables, r.offenders) for r in A.sql_table_refs(df).collect()}
+    assert got_refs == refs

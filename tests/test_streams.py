@@ -68,3 +68,11 @@ def test_registered_stream_jobs_read_the_table(spark, sf0001):
     hist = J.stream_turn_history(spark, sf0001)
     assert {tuple(r[:2]) for r in hist.collect()} == set(_batch_history(spark, f"{sf0001}/agent_attempts.parquet"))
     assert J.stream_sql_audit(spark, sf0001).count() > 0
+
+
+def test_stream_audit_matches_reference_sql(spark, sf0001):
+    from paysight.plans import assistant_logs as L
+
+    from .oracle import assert_same, duck, rows_of, sql_rows
+
+    assert_same(rows_of(J.stream_sql_audit(spark, sf0001)), sql_rows(duck(sf0001), L.STREAM_SQL_AUDIT_SQL))
