@@ -114,12 +114,16 @@ RETRIEVAL_RECALL_SQL = (
 
 # Row signatures in DuckDB: the same tokens, kept as a sorted list plus the number of
 # null cells (equal exactly when the JSON signatures are equal).
-_SIGNATURES_SQL = (
+_TOKENS_SQL = (
     "WITH c AS (SELECT DISTINCT label, item_id, side, row_no, col_pos, kind, value FROM result_cells), "
     "t AS (SELECT label, item_id, side, row_no, CASE WHEN value IS NULL THEN NULL "
     "WHEN kind IN ('decimal', 'float') AND regexp_full_match(value, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
     "AND isfinite(TRY_CAST(trim(value) AS DOUBLE)) THEN 'n:' || CASE WHEN printf('%.2f', TRY_CAST(trim(value) AS DOUBLE)) = '-0.00' "
-    "THEN '0.00' ELSE printf('%.2f', TRY_CAST(trim(value) AS DOUBLE)) END ELSE 's:' || value END AS tok FROM c), "
+    "THEN '0.00' ELSE printf('%.2f', TRY_CAST(trim(value) AS DOUBLE)) END ELSE 's:' || value END AS tok FROM c) "
+)
+
+_SIGNATURES_SQL = (
+    _TOKENS_SQL + ", "
     "r AS (SELECT label, item_id, side, row_no, list_sort(list(tok) FILTER (WHERE tok IS NOT NULL))::VARCHAR || '|' || "
     "count(*) FILTER (WHERE tok IS NULL)::VARCHAR AS sig FROM t GROUP BY label, item_id, side, row_no), "
     "s AS (SELECT label, item_id, sig, count(*) FILTER (WHERE side = 'gold') AS g, count(*) FILTER (WHERE side = 'agent') AS a "
@@ -223,3 +227,20 @@ COMPARE_RUNS_SQL = (
     "a.value AS after_value, round(((a.value - b.value) * 100)::DECIMAL(38, 10), 1)::DOUBLE AS delta_pp "
     "FROM b FULL OUTER JOIN a ON a.scope = b.scope AND a.metric = b.metric"
 )
+
+# Signatures as JSON text: sorted tokens then nulls, serialised, with every non-ASCII
+# character written as \uXXXX (UTF-16 code units).
+_ESCAPE_CHAR = (
+    "CASE WHEN unicode(ch) < 128 THEN ch WHEN unicode(ch) < 65536 THEN printf('\\u%04x', unicode(ch)) "
+    "ELSE printf('\\u%04x\\u%04x', 55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)) END"
+)
+
+ROW_SIGNATURES_SQL = (
+    _TOKENS_SQL
+    + ", j AS (SELECT label, item_id, side, row_no, count(*)::INTEGER AS n_cells, to_json(list_concat("
+    "coalesce(list_sort(list(tok) FILTER (WHERE tok IS NOT NULL)), []::VARCHAR[]), "
+    "list_transform(range(count(*) FILTER (WHERE tok IS NULL)), lambda i: NULL::VARCHAR)))::VARCHAR AS js "
+    "FROM t GROUP BY label, item_id, side, row_no) "
+    "SELECT label, item_id, side, row_no, n_cells, CASE WHEN regexp_matches(js, '[^\\x00-\\x7F]') THEN "
+    f"array_to_string(list_transform(string_split(js, ''), lambda ch: {_ESCAPE_CHAR}), '') ELSE js END AS signature FROM j"
+)
