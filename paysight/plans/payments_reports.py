@@ -784,3 +784,11 @@ CHARGEBACK_WINDOW_CHECK_SQL = (
     "count(*) FILTER (WHERE status = 'OPEN' AND resolved_date IS NOT NULL) AS open_with_resolution "
     "FROM j GROUP BY reason, status ORDER BY reason, status"
 )
+
+
+# The general report at its defaults: GMV per region of the payment's state and rail.
+PAYMENTS_METRIC_REPORT_SQL = (
+    _P + "SELECT s.region, p.transaction_type, sum(p.amount) FILTER (WHERE p.status = 'SUCCESS')::DECIMAL(22,2) AS value "
+    "FROM p JOIN states s ON s.state_code = p.state_code GROUP BY s.region, p.transaction_type "
+    "ORDER BY value DESC NULLS LAST, s.region, p.transaction_type"
+)

@@ -48,6 +48,7 @@ CASES = [
     (R.issuer_card_volume, R.ISSUER_CARD_VOLUME_SQL),
     (R.monthly_rail_state_metrics, R.MONTHLY_RAIL_STATE_METRICS_SQL),
     (R.chargeback_window_check, R.CHARGEBACK_WINDOW_CHECK_SQL),
+    (R.payments_metric_report, R.PAYMENTS_METRIC_REPORT_SQL),
 ]
 
 
