@@ -665,13 +665,14 @@ def transacting_users(
     pay = _r(spark, data_dir, "payments").where(M.in_period(F.col("transaction_ts"), start, end))
     per_user = unique_payments(pay, ["user_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("payment_count"))
     u = _r(spark, data_dir, "users").select("user_id", "is_active")
-    return per_user.join(u, "user_id").select("user_id", "is_active", "payment_count").orderBy("user_id")
+    # One row per user and no order: the output grows with the users, so no global sort.
+    return per_user.join(u, "user_id").select("user_id", "is_active", "payment_count")
 
 
 TRANSACTING_USERS_SQL = (
     _P + "SELECT u.user_id, u.is_active, count(*) AS payment_count FROM p JOIN users u ON u.user_id = p.user_id "
     "WHERE p.transaction_ts >= TIMESTAMP '2026-05-12' AND p.transaction_ts < TIMESTAMP '2026-08-10' "
-    "GROUP BY u.user_id, u.is_active ORDER BY u.user_id"
+    "GROUP BY u.user_id, u.is_active"
 )
 
 

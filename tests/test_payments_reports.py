@@ -56,7 +56,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_report_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_same(rows_of(job(spark, data_dir)), sql_rows(duck(data_dir), sql), ordered=True)
+    assert_same(rows_of(job(spark, data_dir)), sql_rows(duck(data_dir), sql), ordered="ORDER BY" in sql)
 
 
 def test_followups_equal_rows_of_parent(spark, sf001):
