@@ -50,13 +50,9 @@ RECORD_COLUMNS = [
 
 def unique_attempts(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows sharing (conv_id, turn, attempt) are copies; keep one, with `columns`
-    (default: the columns of a turn record) so the scan reads only those.
-
-    Partitioned by conversation: the turn aggregation and every history window are
-    keyed by conv_id, so the whole pipeline runs on this one shuffle.
-    """
+    (default: the columns of a turn record) so the scan reads only those."""
     cols = RECORD_COLUMNS if columns is None else columns
-    return copies_removed(attempts.select(*ATTEMPT_KEYS, *[c for c in cols if c not in ATTEMPT_KEYS]), ["conv_id"])
+    return copies_removed(attempts.select(*ATTEMPT_KEYS, *[c for c in cols if c not in ATTEMPT_KEYS]))
 
 
 def turn_records(attempts: DataFrame) -> DataFrame:

@@ -138,8 +138,8 @@ def disputes_per_payment(disputes: DataFrame) -> DataFrame:
 
 
 def with_payment_disputes(payments_u: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Attach each unique payment's dispute count; both sides are keyed by transaction_id,
-    so the join reuses the de-duplication's partitioning."""
+    """Attach each unique payment's dispute count (a left join on transaction_id; small
+    dispute counts are broadcast at run time by adaptive execution)."""
     return payments_u.join(disputes_per_payment(disputes), "transaction_id", "left")
 
 

@@ -39,7 +39,7 @@ SUMMARY_RATES = (
 
 def unique_items(eval_results: DataFrame) -> DataFrame:
     """Rows sharing (label, item_id) are copies; keep one."""
-    return copies_removed(eval_results, ["label", "item_id"])
+    return copies_removed(eval_results)
 
 
 def cell_token(kind: Column, value: Column) -> Column:
@@ -60,9 +60,8 @@ def cell_token(kind: Column, value: Column) -> Column:
 def row_signatures(result_cells: DataFrame) -> DataFrame:
     """One signature per result row: the JSON array of its cell tokens, sorted by code
     point with nulls last, without spaces, non-ASCII characters written as escapes."""
-    # Copies share (label, item_id, side, row_no, col_pos); partitioning by the row key
-    # lets the de-duplication and the per-row aggregation share one shuffle.
-    cells = copies_removed(result_cells, ["label", "item_id", "side", "row_no"])
+    # Rows sharing (label, item_id, side, row_no, col_pos) are exact copies.
+    cells = copies_removed(result_cells)
     tokens = cells.select(
         "label", "item_id", "side", "row_no", cell_token(F.col("kind"), F.col("value")).alias("token")
     )

@@ -700,8 +700,8 @@ ISSUER_CARD_VOLUME_SQL = (
 def monthly_rail_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scorecard per payment state and rail: volume, GMV, success rate, disputes, dispute rate.
 
-    Dispute counts are attached per payment on transaction_id (the de-duplication's
-    key), so one aggregation produces every measure.
+    Dispute counts are attached per payment on transaction_id, so one aggregation
+    produces every measure.
     """
     pay = unique_payments(
         _r(spark, data_dir, "payments"), ["transaction_ts", "state_code", "transaction_type", "status", "amount"]
@@ -754,8 +754,7 @@ def chargeback_window_check(spark: SparkSession, data_dir: str, window_days: int
     or before the payment day (early); disputes whose payment is missing are counted
     apart, as are resolution dates set while a dispute is OPEN.
 
-    Disputes are joined to unique payments on transaction_id (the de-duplication's
-    key), so the join adds no shuffle of payments.
+    Disputes are joined to unique payments on transaction_id.
     """
     d = read_table(spark, data_dir, "disputes").select("transaction_id", "reason", "status", "opened_date", "resolved_date")
     p = unique_payments(read_table(spark, data_dir, "payments"), ["transaction_ts"])

@@ -25,29 +25,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def copies_removed(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one of each group of rows that agree on `keys`, for tables whose rows
-    equal in `keys` are exact copies.
-
-    The rows are shuffled once by `keys` and de-duplicated as a whole with a hash
-    aggregate; keeping other columns with first() would force a sort-based aggregate
-    over the whole table. The result stays partitioned by `keys`, so joins,
-    aggregations and windows on them add no shuffle.
+def copies_removed(df: DataFrame) -> DataFrame:
+    """Keep one of each group of exact copies.
+
+    A hash aggregate over all columns: every map task first removes the copies it
+    holds (map-side combine), so even a group of copies holding a large share of all
+    rows reaches the shuffle as at most one row per task, and no sort-based
+    aggregate is needed. Callers select only the columns they need first.
     """
-    return df.repartition(*keys).distinct()
+    return df.distinct()
 
 
 def unique_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per transaction_id (rows sharing it are copies of one payment).
 
-    Only the needed columns are kept before the de-duplication, filters applied
-    before it reach the scan, and joins on transaction_id downstream reuse its
-    partitioning.
+    Only the needed columns are kept before the de-duplication, and filters applied
+    before it reach the scan.
     """
     if columns is not None:
         keep = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
         payments = payments.select(*keep)
-    return copies_removed(payments, ["transaction_id"])
+    return copies_removed(payments)
 
 
 # Size checks already made, by table and plan: a fixed table is counted once.
