@@ -239,3 +239,24 @@ STREAM_SQL_AUDIT_SQL = (
     "WITH v AS (" + AUDIT_SQL_LOG_SQL + ") SELECT DISTINCT a.conv_id, a.turn, a.attempt, v.is_valid, v.reason, "
     "v.effective_limit FROM agent_attempts a JOIN v ON v.candidate_sql = a.candidate_sql"
 )
+
+_OUTER_LIMIT_RE = "(?i)\\blimit\\s+([^\\s()]+)(?:\\s+offset\\s+[^\\s()]+)?\\s*$"
+_LIMIT_CLAUSE_RE = "(?i)\\blimit\\s+[^\\s()]+((?:\\s+offset\\s+[^\\s()]+)?(?:\\s*(?:--[^\\n]*|/\\*[\\s\\S]*?\\*/))*\\s*)$"
+
+EFFECTIVE_ROW_LIMIT_SQL = (
+    _MASKED_SQL
+    + ", a AS (SELECT m.candidate_sql, s.x AS cleaned, m.masked, CASE WHEN regexp_matches(m.masked, '"
+    + _OUTER_LIMIT_RE
+    + "') THEN regexp_extract(m.masked, '"
+    + _OUTER_LIMIT_RE
+    + "', 1) END AS arg FROM m JOIN s USING (candidate_sql)), "
+    "b AS (SELECT *, CASE WHEN regexp_full_match(arg, '[0-9]+') THEN TRY_CAST(arg AS BIGINT) END AS declared_limit FROM a), "
+    "c AS (SELECT *, CASE WHEN regexp_full_match(arg, '[0-9]+') AND (declared_limit IS NULL OR declared_limit > 1000) THEN 1000 "
+    "WHEN declared_limit IS NULL THEN 200 ELSE declared_limit END::INTEGER AS effective_limit FROM b) "
+    "SELECT candidate_sql, declared_limit, effective_limit, CASE WHEN arg IS NOT NULL AND regexp_matches(cleaned, '"
+    + _LIMIT_CLAUSE_RE
+    + "') THEN regexp_replace(cleaned, '"
+    + _LIMIT_CLAUSE_RE
+    + "', 'LIMIT ' || effective_limit::VARCHAR || '\\1') ELSE cleaned || chr(10) || 'LIMIT ' || effective_limit::VARCHAR END "
+    "AS limited_sql FROM c"
+)

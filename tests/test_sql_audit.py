@@ -112,6 +112,16 @@ def test_hand_cases_agree_with_reference_sql(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "candidate_sql string")
     got = {r.candidate_sql: (r.is_valid, r.reason, r.cleaned_sql, r.effective_limit) for r in A.audit_sql_log(df).collect()}
     assert got == want
+    extra = ["SELECT * FROM t LIMIT 5000 -- trailing note", "SELECT * FROM t LIMIT 7 OFFSET 2 /* x */", "SELECT 1 LIMIT 0"]
+    log2 = pd.DataFrame({"candidate_sql": [c[0] for c in CASES] + extra})
+    con.register("agent_attempts", log2)
+    limits = {r[0]: tuple(r[1:]) for r in con.execute(L.EFFECTIVE_ROW_LIMIT_SQL).fetchall()}
+    df2 = spark.createDataFrame([(t,) for t in log2.candidate_sql], "candidate_sql string")
+    got_limits = {
+        r.candidate_sql: (r.declared_limit, r.effective_limit, r.limited_sql) for r in A.effective_row_limit(df2).collect()
+    }
+    assert got_limits == limits
+    con.register("agent_attempts", log)
     refs = {r[0]: (r[1], r[2]) for r in con.execute(L.SQL_TABLE_REFS_SQL).fetchall()}
     got_refs = {r.candidate_sql: (r.tables, r.offenders) for r in A.sql_table_refs(df).collect()}
     assert got_refs == refs
