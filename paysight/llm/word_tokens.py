@@ -11,28 +11,64 @@ import os
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 CACHED_WORDS = 600_000
+PUNCTUATION = ".,!?;:*%&$#"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file that drops white space."""
+    """Encodes texts with a tokenizer file that drops white space and lower-cases.
+
+    Words of Latin letters, with or without punctuation after them, go straight to the
+    tokenizer's merge model; all others take its whole path.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core; Spark runs many tasks
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # lower-case words and punctuation
+
+    def _learn(self, words: set[str]) -> None:
+        known, parts, merge, raw, others = self.known, self.parts, self.merge, self.raw, []
+        if len(parts) >= CACHED_WORDS:
+            parts.clear()
+        for word in words:
+            body = word.rstrip(PUNCTUATION)
+            # Below this letter, composed forms and lower case do not depend on the context.
+            if not body.isalpha() or not (body.isascii() or max(body) < "\u0130"):
+                others.append(word)
+                continue
+            lower = body.lower()
+            ids = parts.get(lower)
+            if ids is None:
+                plain = lower if lower.isascii() else self.as_bytes(lower)[0][0]
+                ids = parts[lower] = b"".join([raw[t.id] for t in merge(plain)])
+            if len(body) < len(word):
+                tail = word[len(body) :]
+                if tail not in parts:
+                    parts[tail] = self._whole([tail])[0]
+                ids += parts[tail]
+            known[word] = ids
+        known.update(zip(others, self._whole(others)))
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [b"".join([self.raw[i] for i in e.ids]) for e in encoded]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
-        new = list(words.difference(self.known))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+            self.known, new = {}, words
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
