@@ -122,9 +122,9 @@ def pack_documents(
 
         for batch in batches:
             free = batch["loss_start"].fillna(0).astype(int) if "loss_start" in batch else [0] * len(batch)
-            for at in range(0, len(batch), 100):
-                texts = batch["text"].iloc[at : at + 100].tolist()
-                for doc, ids, lead in zip(batch["doc_id"].iloc[at : at + 100], encoder.encode(texts), free[at : at + 100]):
+            for at in range(0, len(batch), 400):
+                texts = batch["text"].iloc[at : at + 400].tolist()
+                for doc, ids, lead in zip(batch["doc_id"].iloc[at : at + 400], encoder.encode(texts), free[at : at + 400]):
                     held[count] = (None if pd.isna(doc) else int(doc), ids + end, int(lead))
                     packer.add([(count, 0, len(ids) // 4 + 1, int(lead))])
                     pool, count = pool + len(ids) // 4 + 1, count + 1
