@@ -25,6 +25,9 @@ from paysight.llm.shared_tables import stored
 COUNTED_LETTERS = "etaonirs"
 FURTHER_LETTERS = ("bcdfghjk", "lmpquvwx", "yz,.0123")
 
+#: Up to this many places of lines (some 60 bytes each) are broadcast to read their texts.
+BROADCAST_ROWS = 300_000
+
 
 def _letter_counts(line: Column, letters: str = COUNTED_LETTERS) -> Column:
     """Counts of eight letters modulo 256, packed into a long."""
@@ -135,6 +138,8 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     places = stored(kinds.select("h", "g", "first").join(ends, ["h", "g"]), "paired-lines")
     wanted = places.select(F.col("first.doc").alias("doc"), F.col("first.body").alias("body"), F.col("first.at").alias("at"), "first", "h", "g")
     same = docs["doc_id"].eqNullSafe(wanted["doc"]) & (F.xxhash64(docs["text"]) == wanted["body"])
+    if places.count() <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
+        wanted = F.broadcast(wanted)
     read = docs.select("doc_id", "text").join(wanted, same).select("h", "g", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line"))
     read = stored(read.dropDuplicates(["h", "g"]), "paired-line-texts")
     a, b = (read.select(*[F.col(c).alias(f"{c}{i}") for c in read.columns]) for i in (1, 2))
@@ -187,13 +192,14 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     )
     gone = gone.select(F.col("doc").alias("gone_doc"), F.col("body").alias("gone_body"), "gone", F.col("n_near").alias("gone_near"))
     same = base["doc_id"].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(base["text"]) == gone["gone_body"])
-    parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
-    near_count = F.coalesce("gone_near", F.lit(0))
+    # Columns are named through their tables: docs may have any further ones.
+    text, positions, near_count = base["text"], gone["gone"], F.coalesce(gone["gone_near"], F.lit(0))
+    parts = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), positions)
+    rest = F.when(positions.isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
     return base.join(gone, same, "left").select(
-        *[text.alias(c) if c == "text" else base[c] for c in base.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
-        (F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")) - near_count).alias("n_copies"),
+        *[rest.alias(c) if c == "text" else base[c] for c in base.columns],
+        F.when(text.isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+        (F.when(positions.isNull(), 0).otherwise(F.size(positions)) - near_count).alias("n_copies"),
         near_count.alias("n_near"),
     )
