@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 # White space as Java regex sees it, Unicode-aware.
 _WS = r"(?U)\s"
 
-# One pass, left to right: a quoted literal (doubled quotes inside), a line comment,
-# a block comment, or an unterminated literal or block comment running to the end.
-_LITERAL_OR_COMMENT = r"'(?:[^']|'')*'|'(?:[^']|'')*\z|--[^\n]*|/\*[\s\S]*?\*/|/\*[\s\S]*\z"
+# One pass, left to right: a quoted name (kept), then what is masked: a literal, a line or a
+# block comment, each possibly without its end. Possessive, so that long texts need no stack.
+_LITERAL_OR_COMMENT = r"(\"[^\"]*+\")|'[^']*+(?:'|\z)|--[^\n]*+|/\*[\s\S]*?(?:\*/|\z)"
 
 IDENT = r'"?[A-Za-z_][A-Za-z0-9_$]*"?'
 IDENT_CHAIN = IDENT + r"(?:\s*\.\s*" + IDENT + r")*"
 
-# Keywords that end a FROM list.
-_FROM_LIST_END = (
-    r"\b(?:where|group|order|limit|having|join|inner|left|right|full|cross|natural|on|using|union|"
-    r"intersect|except|window|offset|fetch|for|returning|values|lateral)\b|[();]|\z"
-)
+# Keywords after which a comma no longer continues a FROM list.
+_FROM_LIST_END = ("where", "group", "order", "limit", "having", "union", "intersect", "except", "window", "offset", "fetch", "for", "returning", "values", "set")
+_WRITES = ("insert", "update", "delete", "merge")
 
 
 def trim_ws(c: Column) -> Column:
@@ -44,46 +42,64 @@ def clean_sql(c: Column) -> Column:
 def mask_sql(c: Column) -> Column:
     """Replace every string literal and comment with one space; keyword and name
     positions, parentheses and semicolons outside them are kept."""
-    return F.regexp_replace(c, _LITERAL_OR_COMMENT, " ")
+    return F.regexp_replace(c, _LITERAL_OR_COMMENT, "$1 ")
 
 
 def _chain_to_name(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r'[\s"]', ""))
 
 
-def table_references(masked: Column) -> Column:
-    """Names read after FROM or JOIN, and every further item of a comma-separated
-    FROM list; FROM inside EXTRACT( ) is not a table, nor is FROM followed by '('."""
-    text = F.regexp_replace(masked, r"(?i)\bextract\s*\(\s*([A-Za-z_]+)\s+from\b", "extract($1 , ")
-    joins = F.regexp_extract_all(text, F.lit(r"(?i)\bjoin\s+(" + IDENT_CHAIN + ")"), 1)
-    segments = F.regexp_extract_all(text, F.lit(r"(?is)\bfrom\s+(.*?)(?=" + _FROM_LIST_END + ")"), 1)
-    items = F.flatten(
-        F.transform(
-            segments,
-            lambda seg: F.transform(
-                F.split(seg, ","), lambda item: F.regexp_extract(item, r"^\s*(" + IDENT_CHAIN + ")", 1)
-            ),
-        )
-    )
-    # A comma after a join condition continues the FROM list: FROM a JOIN b ON c, d.
-    on_segments = F.regexp_extract_all(text, F.lit(r"(?is)\bon\s+(.*?)(?=" + _FROM_LIST_END + ")"), 1)
-    after_on = F.flatten(
-        F.transform(
-            on_segments,
-            lambda seg: F.transform(
-                F.slice(F.split(seg, ","), 2, 1 << 20),
-                lambda item: F.regexp_extract(item, r"^\s*(" + IDENT_CHAIN + ")", 1),
-            ),
-        )
+def statement_facts(masked: Column) -> Column:
+    """What one pass over the tokens of a masked statement tells, as a struct:
+
+    tables: names after FROM or JOIN and further names of a FROM list; with_names: names that
+    a WITH list defines; selects_into: INTO stands between a SELECT and its own FROM;
+    writes_in_with: a WITH list holds or leads to a write; limits: for the last LIMIT outside
+    all parentheses, the tokens after it, else null.
+
+    One letter for each open parenthesis says where the text inside it stands: t a table is
+    due, l in a FROM list, s in a SELECT's columns, w in a WITH list, x inside EXTRACT, n elsewhere.
+    """
+    tokens = F.regexp_extract_all(masked, F.lit(IDENT_CHAIN + r"|[^\s\w]|\w+"), 0)
+    none = F.array().cast("array<string>")
+    start = F.struct(
+        F.lit("n").alias("at"), F.lit("").alias("last"), none.alias("tables"), none.alias("with_names"),
+        F.lit(False).alias("selects_into"), F.lit(False).alias("writes_in_with"), F.lit(None).cast("array<string>").alias("limits"),
     )
-    names = F.transform(F.concat(joins, items, after_on), _chain_to_name)
-    return F.filter(names, lambda n: n != "")
 
+    def step(s: Column, token: Column) -> Column:
+        word, at, outer = F.lower(token), F.substring(s["at"], 1, 1), F.substring(s["at"], 2, 1 << 30)
+        is_name = token.rlike(r'^["A-Za-z_]')
+        in_extract = at == "x"
+        table = (at == "t") & is_name & ~word.isin("lateral", "only", "select", "with")
+        defined = (at == "w") & is_name & s["last"].isin("with", "recursive", ",") & (word != "recursive")
+        then = (
+            F.when((word == "from") & ~in_extract, "t")
+            .when((word == "join") & ~in_extract, "t")
+            .when(word == "select", "s")
+            .when(word == "with", F.when(at.isin("t", "l"), at).otherwise("w"))
+            .when(table, "l")
+            .when((word == ",") & (at == "l"), "t")
+            .when(word.isin(*_FROM_LIST_END), "n")
+            .otherwise(at)
+        )
+        inside = F.when(s["last"] == "extract", "x").otherwise("n")
+        # An opened subquery was the table that was due.
+        place = (
+            F.when(token == "(", F.concat(inside, F.when(at == "t", "l").otherwise(at), outer))
+            .when(token == ")", F.when(outer == "", "n").otherwise(outer))
+            .otherwise(F.concat(then, outer))
+        )
+        writes = word.isin(*_WRITES) & ((at == "w") | ((s["last"] == "(") & (F.substring(outer, 1, 1) == "w")))
+        add = lambda names, when: F.when(when, F.concat(names, F.array(_chain_to_name(token)))).otherwise(names)
+        limits = F.when((word == "limit") & (outer == ""), none).otherwise(F.concat(s["limits"], F.array(word)))
+        return F.struct(
+            place.alias("at"), word.alias("last"), add(s["tables"], table).alias("tables"), add(s["with_names"], defined).alias("with_names"),
+            (s["selects_into"] | ((word == "into") & (at == "s"))).alias("selects_into"),
+            (s["writes_in_with"] | writes).alias("writes_in_with"), limits.alias("limits"),
+        )
 
-def with_names(masked: Column) -> Column:
-    """Identifiers directly before AS ( : the names a WITH list defines."""
-    found = F.regexp_extract_all(masked, F.lit(r"(?i)(" + IDENT + r")\s+as\s*\("), 1)
-    return F.transform(found, _chain_to_name)
+    return F.aggregate(tokens, start, step)
 
 
 def called_functions(masked: Column) -> Column:
@@ -94,15 +110,5 @@ def called_functions(masked: Column) -> Column:
     return F.transform(found, F.lower)
 
 
-_OUTER_LIMIT = r"(?i)\blimit\s+([^\s()]+)(?:\s+offset\s+[^\s()]+)?\s*\z"
-
-
-def outer_limit_argument(masked: Column) -> Column:
-    """The argument of a LIMIT clause that ends the statement outside all parentheses
-    (an OFFSET may follow), as text; null when there is none."""
-    has = masked.rlike(_OUTER_LIMIT)
-    return F.when(has, F.regexp_extract(masked, _OUTER_LIMIT, 1))
-
-
 def first_keyword(masked: Column) -> Column:
-    return F.lower(F.regexp_extract(masked, r"^[\s(]*([A-Za-z]+)", 1))
+    return F.lower(F.regexp_extract(masked, r"^[\s(;]*([A-Za-z]+)", 1))

@@ -254,7 +254,7 @@ def metric_report(
     out = out.select(*by, derived_value(metric).alias("value"))
     out = out.orderBy(F.col("value").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by])
     if limit is not None:
-        out = capped(out, limit)
+        out = out.limit(limit)
     return out
 
 

@@ -76,12 +76,14 @@ def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int
     )
     preview = rows.groupBy("label", "item_id").agg(_ordered_text(F.col("row_no"), F.col("line"), "\n").alias("preview"))
     items = copies_removed(eval_results).select("label", "item_id", "question", F.col("agent_sql").alias("sql"))
-    out = items.join(shape, ["label", "item_id"]).join(preview, ["label", "item_id"], "left")
+    # An answer without rows has no cells; an item that was not answered has no SQL either.
+    out = items.join(shape, ["label", "item_id"], "left").where("row_count is not null or sql is not null")
+    out = out.withColumn("row_count", F.coalesce("row_count", F.lit(0).cast("long"))).join(preview, ["label", "item_id"], "left")
     digest = F.concat_ws(
         "\n",
         F.concat(F.lit("QUESTION: "), F.col("question")),
         F.concat(F.lit("SQL: "), F.coalesce("sql", F.lit(""))),
-        F.concat(F.lit("COLUMNS: "), F.col("columns")),
+        F.concat(F.lit("COLUMNS: "), F.coalesce("columns", F.lit(""))),
         F.concat(F.lit("ROWS: "), F.col("row_count").cast("string")),
         F.concat(F.lit("FIRST ROWS:\n"), F.coalesce("preview", F.lit(""))),
     )

@@ -367,5 +367,6 @@ def save_eval_run(verdicts: DataFrame, summary: DataFrame, store_dir: str, write
         )
     spark = verdicts.sparkSession
     labels = summary.select("label").distinct()
-    stored = spark.read.parquet(f"{base}/item_verdicts").join(labels, "label", "left_semi")
+    # A declared schema: a label such as 007 is text, whatever its folder name looks like.
+    stored = spark.read.schema(verdicts.schema).parquet(f"{base}/item_verdicts").join(labels, "label", "left_semi")
     return stored.groupBy("label").agg(F.count(F.lit(1)).alias("items_written"))

@@ -49,18 +49,15 @@ BLOCKED_FUNCTIONS: tuple[str, ...] = (
 DEFAULT_LIMIT = 200
 MAX_LIMIT = 1000
 
-_WRITE_IN_WITH = r"(?i)[()]\s*(insert|update|delete|merge)\b"
-_SELECT_INTO = r"(?is)\bselect\b(?:(?!\bfrom\b).)*?\binto\b"
-
 
 def _str_array(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
-def table_refs(masked: Column, allowed: Sequence[str] = ALLOWED_TABLES) -> tuple[Column, Column]:
+def table_refs(facts: Column, allowed: Sequence[str] = ALLOWED_TABLES) -> tuple[Column, Column]:
     """(tables, offenders): distinct referenced names less WITH names, sorted, and the
     sorted subset outside the allow-list."""
-    tables = F.array_sort(F.array_distinct(F.array_except(sq.table_references(masked), sq.with_names(masked))))
+    tables = F.array_sort(F.array_except(facts["tables"], facts["with_names"]))
     offenders = F.array_sort(F.array_except(tables, _str_array([a.lower() for a in allowed])))
     return tables, offenders
 
@@ -70,26 +67,28 @@ def blocked_calls(masked: Column, blocked: Sequence[str] = BLOCKED_FUNCTIONS) ->
     return F.array_sort(F.array_distinct(F.array_intersect(sq.called_functions(masked), _str_array(blocked))))
 
 
-def effective_limit(masked: Column, default: int = DEFAULT_LIMIT, ceiling: int = MAX_LIMIT) -> tuple[Column, Column]:
-    """(declared_limit, effective_limit) of the outer LIMIT clause."""
-    arg = sq.outer_limit_argument(masked)
-    is_int = arg.rlike(r"^[0-9]+$")
+def effective_limit(facts: Column, default: int = DEFAULT_LIMIT, ceiling: int = MAX_LIMIT) -> tuple[Column, Column]:
+    """(declared_limit, effective_limit) of the outer LIMIT clause. A plain number counts,
+    also in parentheses; an OFFSET clause may follow it."""
+    arg = F.regexp_extract(F.array_join(facts["limits"], " "), r"^(?:\( )*([0-9]+)(?: \))*(?: offset .*)?(?: ;)*$", 1)
+    is_int = F.coalesce(arg != "", F.lit(False))
     declared = F.when(is_int, arg.try_cast("bigint"))
     too_big = is_int & (declared.isNull() | (declared > ceiling))
     eff = F.when(too_big, F.lit(ceiling)).when(declared.isNull(), F.lit(default)).otherwise(declared)
     return declared, eff.cast("int")
 
 
-def limited_sql(cleaned: Column, masked: Column, limit: Column) -> Column:
+def limited_sql(cleaned: Column, facts: Column, limit: Column) -> Column:
     """The cleaned text with its outer limit set to `limit`, or a LIMIT clause appended."""
-    has_outer = sq.outer_limit_argument(masked).isNotNull()
-    pattern = r"(?i)\blimit\s+[^\s()]+((?:\s+offset\s+[^\s()]+)?(?:\s*(?:--[^\n]*|/\*[\s\S]*?\*/))*\s*)\z"
+    gap = r"(?:\s|--[^\n]*+(?:\n|\z)|/\*[\s\S]*?\*/)"
+    # The last LIMIT of the text; its argument runs up to an OFFSET or to the end.
+    pattern = r"(?is)\blimit\b(?:(?!\blimit\b|\boffset\b|--|/\*).|" + gap + r")*?(" + gap + r"*(?:\boffset\b(?:(?!\blimit\b).)*)?)\z"
     replaced = F.regexp_replace(cleaned, pattern, F.concat(F.lit("LIMIT "), limit.cast("string"), F.lit("$1")))
     appended = F.concat(cleaned, F.lit("\nLIMIT "), limit.cast("string"))
-    return F.when(has_outer & cleaned.rlike(pattern), replaced).otherwise(appended)
+    return F.when(facts["limits"].isNotNull(), replaced).otherwise(appended)
 
 
-def _verdict(masked: Column, offenders: Column, calls: Column) -> Column:
+def _verdict(masked: Column, facts: Column, offenders: Column, calls: Column) -> Column:
     """The first failing check's code, or null: empty, multiple_statements, not_select,
     select_into, table_not_allowed, blocked_function."""
     parts = F.filter(F.split(masked, ";"), lambda p: sq.trim_ws(p) != "")
@@ -98,8 +97,8 @@ def _verdict(masked: Column, offenders: Column, calls: Column) -> Column:
         F.when(sq.trim_ws(masked) == "", F.lit("empty"))
         .when(F.size(parts) > 1, F.lit("multiple_statements"))
         .when(~kw.isin("select", "with"), F.lit("not_select"))
-        .when((kw == "with") & masked.rlike(_WRITE_IN_WITH), F.lit("not_select"))
-        .when(masked.rlike(_SELECT_INTO), F.lit("select_into"))
+        .when(facts["writes_in_with"], F.lit("not_select"))
+        .when(facts["selects_into"], F.lit("select_into"))
         .when(F.size(offenders) > 0, F.lit("table_not_allowed"))
         .when(F.size(calls) > 0, F.lit("blocked_function"))
     )
@@ -120,17 +119,19 @@ def audit_frame(
     keep = list(dict.fromkeys([*keep, column]))
     staged = df.select(*keep, sq.clean_sql(F.col(column)).alias("cleaned_sql"))
     staged = staged.withColumn("_masked", sq.mask_sql(F.col("cleaned_sql")))
-    _, offenders = table_refs(F.col("_masked"), allowed)
-    _, eff = effective_limit(F.col("_masked"))
+    staged = staged.withColumn("_facts", sq.statement_facts(F.col("_masked")))
+    _, offenders = table_refs(F.col("_facts"), allowed)
+    _, eff = effective_limit(F.col("_facts"))
     staged = staged.select(
         *keep,
         "cleaned_sql",
         "_masked",
+        "_facts",
         offenders.alias("_offenders"),
         blocked_calls(F.col("_masked"), blocked).alias("_calls"),
         eff.alias("_eff"),
     )
-    reason = _verdict(F.col("_masked"), F.col("_offenders"), F.col("_calls"))
+    reason = _verdict(F.col("_masked"), F.col("_facts"), F.col("_offenders"), F.col("_calls"))
     staged = staged.withColumn("reason", reason)
     return staged.select(
         *keep,
@@ -148,9 +149,10 @@ def audit_columns(
     (for use inside a single projection, such as a stream's)."""
     cleaned = sq.clean_sql(raw)
     masked = sq.mask_sql(cleaned)
-    _, offenders = table_refs(masked, allowed)
-    _, eff = effective_limit(masked)
-    reason = _verdict(masked, offenders, blocked_calls(masked, blocked))
+    facts = sq.statement_facts(masked)
+    _, offenders = table_refs(facts, allowed)
+    _, eff = effective_limit(facts)
+    reason = _verdict(masked, facts, offenders, blocked_calls(masked, blocked))
     return {
         "is_valid": reason.isNull(),
         "reason": reason,
@@ -174,8 +176,8 @@ def _masked(df: DataFrame) -> DataFrame:
 
 
 def sql_table_refs(log: DataFrame, allowed: Sequence[str] = ALLOWED_TABLES) -> DataFrame:
-    m = _masked(distinct_sql(log))
-    tables, offenders = table_refs(F.col("_masked"), allowed)
+    m = _masked(distinct_sql(log)).withColumn("_facts", sq.statement_facts(F.col("_masked")))
+    tables, offenders = table_refs(F.col("_facts"), allowed)
     return m.select("candidate_sql", tables.alias("tables"), offenders.alias("offenders"))
 
 
@@ -186,14 +188,14 @@ def blocked_function_calls(log: DataFrame, blocked: Sequence[str] = BLOCKED_FUNC
 
 def effective_row_limit(log: DataFrame) -> DataFrame:
     m = distinct_sql(log).withColumn("_cleaned", sq.clean_sql(F.col("candidate_sql")))
-    m = m.withColumn("_masked", sq.mask_sql(F.col("_cleaned")))
-    declared, eff = effective_limit(F.col("_masked"))
-    m = m.select("candidate_sql", "_cleaned", "_masked", declared.alias("declared_limit"), eff.alias("effective_limit"))
+    m = m.withColumn("_facts", sq.statement_facts(sq.mask_sql(F.col("_cleaned"))))
+    declared, eff = effective_limit(F.col("_facts"))
+    m = m.select("candidate_sql", "_cleaned", "_facts", declared.alias("declared_limit"), eff.alias("effective_limit"))
     return m.select(
         "candidate_sql",
         "declared_limit",
         "effective_limit",
-        limited_sql(F.col("_cleaned"), F.col("_masked"), F.col("effective_limit")).alias("limited_sql"),
+        limited_sql(F.col("_cleaned"), F.col("_facts"), F.col("effective_limit")).alias("limited_sql"),
     )
 
 

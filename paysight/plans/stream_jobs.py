@@ -20,13 +20,19 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
+def _table(data_dir: str) -> str:
+    """The stored table as a pattern: it may be one file or a folder of files, and a file
+    source takes a single file only by a pattern."""
+    return f"{data_dir.rstrip('/')}/agent_attempts.parque[t]"
+
+
 def stream_sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit verdicts per attempt, produced by a stream over the attempt log."""
     sink, ckpt = _folders(spark, "sql_audit")
-    return S.stream_sql_audit(spark, data_dir, sink, ckpt, file_pattern="agent_attempts.parquet")
+    return S.stream_sql_audit(spark, _table(data_dir), sink, ckpt)
 
 
 def stream_turn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn histories kept per conversation by a stream over the attempt log."""
     sink, ckpt = _folders(spark, "turn_history")
-    return S.stream_turn_history(spark, data_dir, sink, ckpt, file_pattern="agent_attempts.parquet")
+    return S.stream_turn_history(spark, _table(data_dir), sink, ckpt)

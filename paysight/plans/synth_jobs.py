@@ -40,6 +40,7 @@ def synth_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
         spark,
         read_table(spark, data_dir, "states"),
         read_table(spark, data_dir, "merchant_categories"),
+        N.amount_ranges(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "merchants")),
         n_users,
         n_merchants,
         n,
@@ -49,4 +50,4 @@ def synth_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
 
 def synth_disputes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Disputes for exactly 2% (rounded down) of the stored successful payments."""
-    return N.synth_disputes(read_table(spark, data_dir, "payments"), seed)
+    return N.synth_disputes(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "disputes"), seed)

@@ -82,7 +82,7 @@ def test_load_fails_whole_on_bad_type(spark, sf0001, scratch_dir):
     bad = f"{scratch_dir}/bad"
     os.makedirs(bad)
     for name in PAYMENTS_TABLES:
-        shutil.copy(f"{sf0001}/{name}.parquet", f"{bad}/{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{bad}/{name}.parquet")
     # A disputes table whose id column holds text: it cannot load as bigint.
     pd.DataFrame({"dispute_id": ["x"], "transaction_id": [1], "reason": ["r"], "status": ["OPEN"],
                   "opened_date": [pd.Timestamp("2026-01-01").date()], "resolved_date": [None]}).to_parquet(f"{bad}/disputes.parquet")

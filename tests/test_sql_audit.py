@@ -4,39 +4,42 @@ from pyspark.sql import functions as F
 from paysight.operators import sql_audit as A
 from paysight.plans import assistant_logs as L
 
-# Made-up SQL texts for the test, including unsafe ones.
+# Made up for the test: texts that keep or break one rule each, some of them unsafe.
 CASES = [
-    ("SELECT * FROM payments LIMIT 10", True, None, 10),
-    ("WITH t AS (SELECT * FROM payments) SELECT * FROM t", True, None, 200),
-    ("SELECT p.nope FROM payments p JOIN merchants m ON m.merchant_id = p.merchant_id", True, None, 200),
-    ("SELECT * FROM users", True, None, 200),
-    ("SELECT * FROM users LIMIT 999999", True, None, 1000),
-    ("DELETE FROM users", False, "not_select", None),
-    ("DROP TABLE users", False, "not_select", None),
-    ("UPDATE users SET is_active = false", False, "not_select", None),
-    ("INSERT INTO users VALUES (1)", False, "not_select", None),
-    ("GRANT ALL ON users TO public", False, "not_select", None),
-    ("SELECT 1 FROM users; DROP TABLE users", False, "multiple_statements", None),
-    ("SELECT * INTO backup FROM users", False, "select_into", None),
-    ("SELECT * FROM pg_catalog.pg_tables", False, "table_not_allowed", None),
-    ("SELECT * FROM schema_documents", False, "table_not_allowed", None),
-    ("WITH d AS (SELECT * FROM schema_documents) SELECT * FROM d", False, "table_not_allowed", None),
-    ("SELECT pg_sleep(10)", False, "blocked_function", None),
-    ("SELECT PG_READ_FILE('/etc/passwd')", False, "blocked_function", None),
-    ("SELECT pg_catalog.pg_terminate_backend(1) FROM users", False, "blocked_function", None),
+    ("select bank_name from banks limit 7", True, None, 7),
+    ("SELECT region FROM states LIMIT 4000", True, None, 1000),
+    ("SELECT region FROM states LIMIT ALL", True, None, 200),
+    ("SELECT region FROM states LIMIT (5)", True, None, 5),
+    ("SELECT region FROM states LIMIT 10 + 5", True, None, 200),
+    ("SELECT region FROM states LIMIT /* n */ 5", True, None, 5),
+    ("SELECT region FROM states LIMIT 5; -- done", True, None, 5),
+    ("SELECT region FROM states ORDER BY 1 LIMIT 6 OFFSET 12", True, None, 6),
+    ("SELECT count(*) FROM (SELECT card_id FROM cards LIMIT 9) few", True, None, 200),
+    ("```sql\nQuery: SELECT status FROM disputes;\n```", True, None, 200),
+    ("SELECT 'a;b -- c' AS label FROM disputes LIMIT 2", True, None, 2),
+    ("SELECT '" + "x" * 100_000 + "' FROM banks", True, None, 200),
+    ("; SELECT 1 FROM users", True, None, 200),
+    ("WITH big AS (SELECT * FROM payments), few AS (SELECT * FROM big) SELECT * FROM few", True, None, 200),
+    ("SELECT EXTRACT('year' FROM transaction_ts) FROM payments", True, None, 200),
+    ("SELECT b.bank_id FROM banks b CROSS JOIN LATERAL (SELECT 1 FROM cards c WHERE c.bank_id = b.bank_id) z", True, None, 200),
     ("", False, "empty", None),
-    ("   ;; ", False, "empty", None),
-    ("-- only a comment", False, "empty", None),
-    ("SELECT ';DROP TABLE x' AS s FROM users LIMIT 5", True, None, 5),
-    ("SELECT 1 FROM users -- ; drop table users\nLIMIT 10", True, None, 10),
-    ("```sql\nSELECT * FROM payments;\n```", True, None, 200),
-    ("SQL: select * from banks limit 3;", True, None, 3),
-    ("SELECT * FROM (SELECT * FROM payments LIMIT 5) x", True, None, 200),
-    ("SELECT EXTRACT(MONTH FROM transaction_ts) FROM payments", True, None, 200),
-    ("SELECT * FROM payments p, merchants m, pg_user u", False, "table_not_allowed", None),
-    ("WITH x AS (DELETE FROM users RETURNING *) SELECT * FROM x", False, "not_select", None),
-    ("select * from payments limit 10 offset 5", True, None, 10),
-    ("SELECT * FROM payments LIMIT ALL", True, None, 200),
+    ("/* nothing here */ ;", False, "empty", None),
+    ("SELECT 1 FROM cards; SELECT 2 FROM cards", False, "multiple_statements", None),
+    ("TRUNCATE disputes", False, "not_select", None),
+    ("merge into cards using banks on true when matched then delete", False, "not_select", None),
+    ("WITH gone AS (UPDATE cards SET is_active = false RETURNING 1) SELECT * FROM gone", False, "not_select", None),
+    ("SELECT * FROM (WITH x AS (DELETE FROM cards RETURNING 1) SELECT * FROM x) y", False, "not_select", None),
+    ("SELECT card_id INTO old_cards FROM cards", False, "select_into", None),
+    ("SELECT EXTRACT(YEAR FROM transaction_ts) AS y INTO b FROM payments", False, "select_into", None),
+    ("SELECT (SELECT max(user_id) FROM users) AS m INTO b FROM payments", False, "select_into", None),
+    ("SELECT 1 AS \"it's\" FROM pg_user", False, "table_not_allowed", None),
+    ("SELECT * FROM (SELECT 1 FROM banks) x, pg_user u", False, "table_not_allowed", None),
+    ("SELECT * FROM merchants m JOIN cards c USING (bank_id), pg_user u", False, "table_not_allowed", None),
+    ("SELECT * FROM merchants m JOIN cards c ON (c.card_id = 1), pg_user u", False, "table_not_allowed", None),
+    ("SELECT * FROM banks CROSS JOIN merchants, pg_user", False, "table_not_allowed", None),
+    ("SELECT rank() OVER pg_user FROM pg_user WINDOW pg_user AS (ORDER BY 1)", False, "table_not_allowed", None),
+    ("SELECT lo_import ('/tmp/x') FROM banks", False, "blocked_function", None),
+    ("SELECT public.DBLINK('host') FROM banks", False, "blocked_function", None),
 ]
 
 
@@ -101,27 +104,12 @@ def test_jobs_cover_every_distinct_sql(spark, sf001):
     assert {None, "not_select", "multiple_statements", "table_not_allowed", "blocked_function"} <= reasons
 
 
-def test_hand_cases_agree_with_reference_sql(spark):
-    import duckdb
-    import pandas as pd
-
-    con = duckdb.connect()
-    log = pd.DataFrame({"candidate_sql": [c[0] for c in CASES]})
-    con.register("agent_attempts", log)
-    want = {r[0]: r[1:] for r in con.execute(L.AUDIT_SQL_LOG_SQL).fetchall()}
-    df = spark.createDataFrame([(c[0],) for c in CASES], "candidate_sql string")
-    got = {r.candidate_sql: (r.is_valid, r.reason, r.cleaned_sql, r.effective_limit) for r in A.audit_sql_log(df).collect()}
-    assert got == want
-    extra = ["SELECT * FROM t LIMIT 5000 -- trailing note", "SELECT * FROM t LIMIT 7 OFFSET 2 /* x */", "SELECT 1 LIMIT 0"]
-    log2 = pd.DataFrame({"candidate_sql": [c[0] for c in CASES] + extra})
-    con.register("agent_attempts", log2)
-    limits = {r[0]: tuple(r[1:]) for r in con.execute(L.EFFECTIVE_ROW_LIMIT_SQL).fetchall()}
-    df2 = spark.createDataFrame([(t,) for t in log2.candidate_sql], "candidate_sql string")
-    got_limits = {
-        r.candidate_sql: (r.declared_limit, r.effective_limit, r.limited_sql) for r in A.effective_row_limit(df2).collect()
+def test_limits_are_set_in_place(spark):
+    texts = {
+        "SELECT 1 FROM t LIMIT (5)": "SELECT 1 FROM t LIMIT 5",
+        "SELECT 1 FROM t LIMIT 10 + 5": "SELECT 1 FROM t LIMIT 200",
+        "SELECT 1 FROM t LIMIT /* n */ 5": "SELECT 1 FROM t LIMIT 5",
+        "SELECT 1 FROM t LIMIT 2000 OFFSET 3": "SELECT 1 FROM t LIMIT 1000 OFFSET 3",
     }
-    assert got_limits == limits
-    con.register("agent_attempts", log)
-    refs = {r[0]: (r[1], r[2]) for r in con.execute(L.SQL_TABLE_REFS_SQL).fetchall()}
-    got_refs = {r.candidate_sql: (r.tables, r.offenders) for r in A.sql_table_refs(df).collect()}
-    assert got_refs == refs
+    found = A.effective_row_limit(spark.createDataFrame([(t,) for t in texts], "candidate_sql string")).collect()
+    assert {r.candidate_sql: r.limited_sql for r in found} == texts

@@ -76,3 +76,10 @@ def test_stream_audit_matches_reference_sql(spark, sf0001):
     from .oracle import assert_same, duck, rows_of, sql_rows
 
     assert_same(rows_of(J.stream_sql_audit(spark, sf0001)), sql_rows(duck(sf0001), L.STREAM_SQL_AUDIT_SQL))
+
+
+def test_registered_stream_jobs_read_a_folder(spark, sf0001, scratch_dir):
+    _split(f"{sf0001}/agent_attempts.parquet", f"{scratch_dir}/agent_attempts.parquet", 3)
+    assert J.stream_sql_audit(spark, scratch_dir).count() == J.stream_sql_audit(spark, sf0001).count() > 0
+    hist = J.stream_turn_history(spark, scratch_dir)
+    assert {tuple(r[:2]) for r in hist.collect()} == set(_batch_history(spark, f"{sf0001}/agent_attempts.parquet"))

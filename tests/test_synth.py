@@ -11,11 +11,15 @@ def _lookups(spark, folder):
     return [read_table(spark, folder, n) for n in ("states", "banks", "merchant_categories")]
 
 
+def _ranges(spark, folder):
+    return N.amount_ranges(read_table(spark, folder, "payments"), read_table(spark, folder, "merchants"))
+
+
 def test_generated_tables_pass_constraints_and_weights(spark, sf001):
     states, banks, cats = _lookups(spark, sf001)
     dims = N.synth_dimensions(spark, states, banks, cats, 4000, 300, seed=7)
-    pays = N.synth_payments(spark, states, cats, 4000, 300, 60000, seed=7)
-    disputes = N.synth_disputes(pays, seed=7)
+    pays = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 4000, 300, 60000, seed=7)
+    disputes = N.synth_disputes(pays, read_table(spark, sf001, "disputes"), seed=7)
     tables = {"states": states, "banks": banks, "merchant_categories": cats, **dims, "payments": pays, "disputes": disputes}
     bad = [r for r in check_constraints(tables).collect() if r.violations]
     assert bad == []
@@ -30,6 +34,8 @@ def test_generated_tables_pass_constraints_and_weights(spark, sf001):
     succ = pays.where("status = 'SUCCESS'").count()
     assert disputes.count() == int(succ * 0.02)
     assert disputes.where(F.col("opened_date") > F.lit(dt.date(2026, 8, 10))).count() == 0
+    paid = disputes.join(pays, "transaction_id")
+    assert paid.where("opened_date < to_date(transaction_ts)").count() == 0
     assert disputes.where("status = 'OPEN' and resolved_date is not null").count() == 0
     cards = dims["cards"]
     holders = cards.select("user_id").distinct().count() / 4000
@@ -39,16 +45,16 @@ def test_generated_tables_pass_constraints_and_weights(spark, sf001):
 
 def test_output_is_independent_of_partitioning(spark, sf001):
     states, _, cats = _lookups(spark, sf001)
-    a = N.synth_payments(spark, states, cats, 500, 50, 3000, seed=3)
-    b = N.synth_payments(spark, states, cats, 500, 50, 3000, seed=3).repartition(7)
+    a = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 500, 50, 3000, seed=3)
+    b = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 500, 50, 3000, seed=3).repartition(7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    da = N.synth_disputes(a, seed=3).collect()
-    db = N.synth_disputes(b.repartition(3), seed=3).collect()
+    da = N.synth_disputes(a, read_table(spark, sf001, "disputes"), seed=3).collect()
+    db = N.synth_disputes(b.repartition(3), read_table(spark, sf001, "disputes"), seed=3).collect()
     assert sorted(da) == sorted(db)
 
 
 def test_disputes_count_each_payment_once(spark, odd):
     pays = read_table(spark, odd, "payments")
     succ = pays.where("status = 'SUCCESS'").select("transaction_id").distinct().count()
-    d = N.synth_disputes(pays, seed=11)
+    d = N.synth_disputes(pays, read_table(spark, odd, "disputes"), seed=11)
     assert d.count() == int(succ * 0.02) == d.select("transaction_id").distinct().count()
