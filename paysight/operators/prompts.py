@@ -75,9 +75,9 @@ def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int
         _ordered_text(F.col("col_pos"), F.coalesce(F.col("value"), F.lit("NULL")), " | ").alias("line")
     )
     preview = rows.groupBy("label", "item_id").agg(_ordered_text(F.col("row_no"), F.col("line"), "\n").alias("preview"))
-    items = copies_removed(eval_results).select("label", "item_id", "question", F.col("agent_sql").alias("sql"))
-    # An answer without rows has no cells; an item that was not answered has no SQL either.
-    out = items.join(shape, ["label", "item_id"], "left").where("row_count is not null or sql is not null")
+    items = copies_removed(eval_results).select("label", "item_id", "question", F.col("agent_sql").alias("sql"), "agent_rejected")
+    # An answer without rows has no cells; an unanswered item is rejected or has no verdict.
+    out = items.join(shape, ["label", "item_id"], "left").where("row_count is not null or not agent_rejected")
     out = out.withColumn("row_count", F.coalesce("row_count", F.lit(0).cast("long"))).join(preview, ["label", "item_id"], "left")
     digest = F.concat_ws(
         "\n",

@@ -47,4 +47,7 @@ def test_result_digests(spark, sf001):
     agent = cells[cells.side == "agent"]
     counts = agent.groupby(["label", "item_id"]).row_no.nunique().to_dict()
     for r in d:
-        assert r.row_count == counts[(r.label, r.item_id)]
+        assert r.row_count == counts.get((r.label, r.item_id), 0)
+    # Answers without rows have no cells, but they are answers.
+    items = pq.read_table(f"{sf001}/eval_results.parquet", columns=["label", "item_id", "agent_rejected"]).to_pandas().drop_duplicates()
+    assert len(d) == items.agent_rejected.eq(False).sum() > len(counts)  # null is not an answer

@@ -126,16 +126,19 @@ def test_index_recall_at_k(spark, sf001):
             assert r.recall is None
 
 
-def test_approx_on_a_larger_index(spark, sf0001):
+def test_search_in_blocks_is_exact(spark, sf0001):
     from pyspark.sql import functions as F
 
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select(
         F.lit("document").alias("doc_type"), F.col("doc_id").cast("string").alias("title"), F.col("text").alias("content")
     )
+    # Five copies of each document make several blocks.
+    docs = docs.crossJoin(spark.range(5)).select("doc_type", F.concat_ws("-", "title", "id").alias("title"), "content")
     index = V.prepare_index(docs)
+    assert V.index_blocks(index).count() > 2
     qs = spark.read.parquet(f"{sf0001}/agent_attempts.parquet").select("question").distinct()
     q = V.sparse_embed(qs, "question", "question")
-    rows = V.approx_top_k(q, "question", index, 8).collect()
+    rows = V.top_k(q, "question", index, 8).collect()
     n_docs = docs.count()
     by_q = {}
     for r in rows:
@@ -152,5 +155,7 @@ def test_approx_on_a_larger_index(spark, sf0001):
             dv, dn = dvec[h.title]
             want = None if not qn or not dn else sum(c * qv.get(b, 0) for b, c in dv.items()) / (qn * dn)
             assert (h.similarity is None and want is None) or h.similarity == pytest.approx(want)
-        sims = [h.similarity for h in hits if h.similarity is not None]
+        sims = [round(h.similarity, 6) for h in hits if h.similarity is not None]  # the rank's own precision
         assert sims == sorted(sims, reverse=True)
+        every = sorted((-round(sum(c * qv.get(b, 0) for b, c in dv.items()) / (qn * dn), 6) if qn and dn else 2, t) for t, (dv, dn) in dvec.items())
+        assert [h.title for h in hits] == [t for _, t in every[:8]]
