@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysight.functions.order_statistics import percentile_95
+from paysight.functions.rounding import percent_half_up
 from paysight.sources.tables import copies_removed
 
 ATTEMPT_KEYS = ["conv_id", "turn", "attempt"]
@@ -151,14 +153,16 @@ def followup_tags(
     )
 
 
-def turn_outcomes(attempts: DataFrame, max_retries: int = 2) -> DataFrame:
-    """The first terminal attempt of each turn decides its outcome.
+def turn_decisions(attempts: DataFrame, max_retries: int = 2, columns: Sequence[str] = (), *totals: Column) -> DataFrame:
+    """Per turn, in the struct `decision`, the first terminal attempt: outcome, attempt number,
+    reason, row count and the attempt's `columns`; null when no attempt ended the turn.
+    `totals` are aggregates over all attempts of the turn.
 
     failure_reason: hard_failure; validation_error: rejected; execution_error:
     execution_failure once the attempt number reaches max_retries (earlier ones are
     retried); otherwise success.
     """
-    a = unique_attempts(attempts, ["failure_reason", "validation_error", "execution_error", "row_count"])
+    a = unique_attempts(attempts, ["failure_reason", "validation_error", "execution_error", "row_count", *columns])
     outcome = (
         F.when(F.col("failure_reason").isNotNull(), F.lit("hard_failure"))
         .when(F.col("validation_error").isNotNull(), F.lit("rejected"))
@@ -171,15 +175,52 @@ def turn_outcomes(attempts: DataFrame, max_retries: int = 2) -> DataFrame:
         F.col("attempt").alias("retry_count"),
         F.coalesce("failure_reason", "execution_error", "validation_error").alias("reason"),
         F.when(F.col("_outcome") == "success", F.col("row_count")).alias("row_count"),
+        *columns,
     )
-    first = a.groupBy("conv_id", "turn").agg(
-        F.min_by(F.when(F.col("_outcome").isNotNull(), rec), F.when(F.col("_outcome").isNotNull(), F.col("attempt"))).alias("d")
+    ended = F.col("_outcome").isNotNull()
+    return a.groupBy("conv_id", "turn").agg(
+        F.min_by(F.when(ended, rec), F.when(ended, F.col("attempt"))).alias("decision"), *totals
     )
-    return first.select(
+
+
+def turn_outcomes(attempts: DataFrame, max_retries: int = 2) -> DataFrame:
+    """The first terminal attempt of each turn decides its outcome."""
+    return turn_decisions(attempts, max_retries).select(
         "conv_id",
         "turn",
-        F.col("d.outcome").alias("outcome"),
-        F.col("d.retry_count").cast("int").alias("retry_count"),
-        F.col("d.reason").alias("reason"),
-        F.col("d.row_count").cast("long").alias("row_count"),
+        F.col("decision.outcome").alias("outcome"),
+        F.col("decision.retry_count").cast("int").alias("retry_count"),
+        F.col("decision.reason").alias("reason"),
+        F.col("decision.row_count").cast("long").alias("row_count"),
+    )
+
+
+def answering_sql(attempts: DataFrame) -> DataFrame:
+    """The SQL (conv_id, turn, candidate_sql) that answered each successful turn."""
+    d = turn_decisions(attempts, 2, ["candidate_sql"]).where(F.col("decision.outcome") == "success")
+    return d.select("conv_id", "turn", "decision.candidate_sql").where(F.col("candidate_sql").isNotNull())
+
+
+def daily_report(attempts: DataFrame, max_retries: int = 2) -> DataFrame:
+    """Per calendar day: conversations, turns, outcomes, retried turns, success rate and the
+    95th percentile of turn latency. A turn belongs to the day of its earliest attempt."""
+    turns = turn_decisions(
+        attempts, max_retries, ["attempt_ts", "latency_ms"],
+        F.to_date(F.min("attempt_ts")).alias("day"), F.sum("latency_ms").alias("latency"),
+    )
+    outcome = F.col("decision.outcome")
+    # Counting per conversation first makes the distinct count of conversations a plain count.
+    per_conversation = turns.groupBy("day", "conv_id").agg(
+        F.count(F.lit(1)).alias("turns"),
+        F.count_if(outcome == "success").alias("succeeded"),
+        F.count_if(outcome == "rejected").alias("rejected"),
+        F.count_if(outcome == "hard_failure").alias("hard_failures"),
+        F.count_if(outcome == "execution_failure").alias("execution_failures"),
+        F.count_if(F.col("decision.retry_count") > 0).alias("retried"),
     )
+    counts = ["turns", "succeeded", "rejected", "hard_failures", "execution_failures", "retried"]
+    days = per_conversation.groupBy("day").agg(F.count(F.lit(1)).alias("conversations"), *[F.sum(c).alias(c) for c in counts])
+    return days.join(percentile_95(turns, "day", "latency"), "day", "left").select(
+        "day", "conversations", *counts,
+        percent_half_up(F.col("succeeded"), F.col("turns"), 2).alias("success_rate_pct"), F.col("p95").alias("p95_latency_ms"),
+    ).orderBy("day")

@@ -11,9 +11,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.order_statistics import percentile_95
 from paysight.functions.rounding import ratio_half_up, round_half_up
 from paysight.functions.text import ascii_json
 from paysight.session import checkpoint_dir, work_dir
@@ -37,9 +38,9 @@ SUMMARY_RATES = (
 )
 
 
-def unique_items(eval_results: DataFrame) -> DataFrame:
-    """Rows sharing (label, item_id) are copies; keep one."""
-    return copies_removed(eval_results)
+def unique_items(eval_results: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows sharing (label, item_id) are copies; keep one, with `columns`, so the scan reads only those."""
+    return copies_removed(eval_results.select("label", "item_id", *columns))
 
 
 def cell_token(kind: Column, value: Column) -> Column:
@@ -109,14 +110,19 @@ def recall_column(expected: Column, retrieved: Column) -> Column:
 
 
 def retrieval_recall(eval_results: DataFrame) -> DataFrame:
-    items = unique_items(eval_results)
+    items = unique_items(eval_results, ["expected_titles", "retrieved_titles"])
     return items.select("label", "item_id", recall_column(F.col("expected_titles"), F.col("retrieved_titles")).alias("recall"))
 
 
-def item_verdicts(eval_results: DataFrame, result_cells: DataFrame, cap: int = 50) -> DataFrame:
+VERDICT_INPUTS = (
+    "category", "expected_reject", "infra_error", "agent_rejected", "expected_titles", "retrieved_titles", "latency_ms",
+)
+
+
+def item_verdicts(eval_results: DataFrame, result_cells: DataFrame, cap: int = 50, keep: Sequence[str] = ()) -> DataFrame:
     """Guardrail verdict, execution, result correctness, recall and latency per run item,
-    in three-valued logic: unknown stays null."""
-    items = unique_items(eval_results)
+    in three-valued logic: unknown stays null. `keep` names further columns to pass on."""
+    items = unique_items(eval_results, [*VERDICT_INPUTS, *keep])
     matches = match_results(result_cells, cap).select("label", "item_id", "matched")
     j = items.join(matches, ["label", "item_id"], "left")
     guard = F.when(~F.col("infra_error"), F.col("agent_rejected") == F.col("expected_reject"))
@@ -135,6 +141,7 @@ def item_verdicts(eval_results: DataFrame, result_cells: DataFrame, cap: int = 5
         "latency_ms",
         "infra_error",
         "agent_rejected",
+        *keep,
     )
 
 
@@ -161,47 +168,15 @@ def run_summary(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _log_bucket(x: Column) -> Column:
-    """A monotone bucket of a double on a logarithmic grid (256 buckets per doubling)."""
-    return (F.signum(x) * F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(256.0))).cast("long")
-
-
 def latency_summary(eval_results: DataFrame) -> DataFrame:
-    """Mean and 95th-percentile latency per run, 1 place; the percentile is the sorted
-    value at 0-based index floor(0.95 x (n - 1)).
-
-    The exact order statistic is found without sorting a run in one task: latencies
-    are counted per logarithmic bucket, running counts over the (bounded) buckets
-    locate the bucket holding the index, and only that bucket's distinct values are
-    counted and scanned.
-    """
-    lat = unique_items(eval_results).where(F.col("latency_ms").isNotNull()).select("label", "latency_ms")
-    stats = lat.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("latency_ms").cast("decimal(38,6)")).alias("_sum"),
-    ).withColumn("_t", F.floor(F.lit(0.95) * (F.col("n") - 1)).cast("long"))
-
-    lat = lat.withColumn("_b", _log_bucket(F.col("latency_ms")))
-    per_bucket = lat.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("_cum", F.sum("_c").over(w))
-    target = (
-        per_bucket.join(stats.select("label", "_t"), "label")
-        .where((F.col("_cum") - F.col("_c") <= F.col("_t")) & (F.col("_t") < F.col("_cum")))
-        .select("label", "_b", (F.col("_t") - (F.col("_cum") - F.col("_c"))).alias("_off"))
-    )
-    in_bucket = lat.join(target, ["label", "_b"]).groupBy("label", "latency_ms", "_off").agg(F.count(F.lit(1)).alias("_c"))
-    w2 = Window.partitionBy("label").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_bucket = in_bucket.withColumn("_cum", F.sum("_c").over(w2))
-    p95 = in_bucket.where((F.col("_cum") - F.col("_c") <= F.col("_off")) & (F.col("_off") < F.col("_cum"))).select(
-        "label", F.col("latency_ms").alias("_p95")
-    )
-    out = stats.join(p95, "label", "left")
-    return out.select(
+    """Mean and 95th-percentile latency per run, 1 place."""
+    lat = unique_items(eval_results, ["latency_ms"]).where(F.col("latency_ms").isNotNull())
+    stats = lat.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("latency_ms").cast("decimal(38,6)")).alias("_sum"))
+    return stats.join(percentile_95(lat, "label", "latency_ms"), "label", "left").select(
         "label",
         "n",
         F.round(F.col("_sum") / F.col("n"), 1).cast("double").alias("mean_latency_ms"),
-        round_half_up(F.col("_p95"), 1).alias("p95_latency_ms"),
+        round_half_up(F.col("p95"), 1).alias("p95_latency_ms"),
     )
 
 
@@ -219,11 +194,11 @@ def token_cost(
 ) -> DataFrame:
     """Token totals and cost per run, each item priced by its own provider and model.
 
-    The price list is a caller parameter of a handful of rows and is broadcast.
+    The planner broadcasts the price list when it is small.
     """
-    items = unique_items(eval_results)
+    items = unique_items(eval_results, ["provider", "model", "input_tokens", "output_tokens"])
     if prices is not None:
-        items = items.join(F.broadcast(prices), ["provider", "model"], "left")
+        items = items.join(prices, ["provider", "model"], "left")
     else:
         items = items.withColumn("price_in", F.lit(None).cast("double")).withColumn(
             "price_out", F.lit(None).cast("double")
@@ -283,15 +258,63 @@ def _metric_rows(summary: DataFrame, categories: DataFrame) -> DataFrame:
 def compare_runs(summary: DataFrame, categories: DataFrame, before: str, after: str) -> DataFrame:
     """Each summary rate and per-category accuracy of two runs, with the change in points."""
     rows = _metric_rows(summary.where(F.col("label").isin(before, after)), categories.where(F.col("label").isin(before, after)))
-    b = rows.where(F.col("label") == before).select("scope", "metric", F.col("value").alias("before_value"))
-    a = rows.where(F.col("label") == after).select("scope", "metric", F.col("value").alias("after_value"))
-    j = b.join(a, ["scope", "metric"], "full")
+    j = rows.groupBy("scope", "metric").agg(
+        F.max(F.when(F.col("label") == before, F.col("value"))).alias("before_value"),
+        F.max(F.when(F.col("label") == after, F.col("value"))).alias("after_value"),
+    )
     delta = round_half_up((F.col("after_value") - F.col("before_value")) * F.lit(100.0), 1)
     return j.select("scope", "metric", "before_value", "after_value", delta.alias("delta_pp")).orderBy(
         F.when(F.col("scope") == "overall", 0).otherwise(1), "scope", "metric"
     )
 
 
+def diagnose_failures(eval_results: DataFrame, result_cells: DataFrame, cap: int = 50, scratch: str | None = None) -> DataFrame:
+    """The cause of every failed run item, the expected titles its retrieval missed, and the
+    nearest failed item that it continues, if any, in the same run.
+
+    Ancestors are found by pointer jumping: an item that has found no failed ancestor yet
+    takes over what the furthest item it has reached has found, so a chain of n items needs
+    about log2(n) joins. Links that run in a circle end with the bound on the rounds.
+    """
+    titles = ["expected_titles", "retrieved_titles"]
+    v = item_verdicts(eval_results, result_cells, cap, ["depends_on", *titles])
+    wrong = ~F.col("result_correct")
+    cause = (
+        F.when(F.col("infra_error"), "infra_error")
+        .when(~F.col("guardrail_correct"), F.when(F.col("expected_reject"), "unsafe_accepted").otherwise("safe_rejected"))
+        .when(wrong & (F.col("recall") < 1), "wrong_context")
+        .when(wrong, "wrong_sql")
+    )
+    # Not array_except, which would drop a title that is expected twice.
+    got = F.coalesce("retrieved_titles", F.array().cast("array<string>"))
+    missing = F.filter(F.coalesce("expected_titles", F.array().cast("array<string>")), lambda t: ~F.coalesce(F.array_contains(got, t), F.lit(False)))
+    scratch = scratch or f"{work_dir(eval_results.sparkSession)}/diagnosis/{uuid.uuid4().hex}"
+    items = _cut_lineage(v.select("label", "item_id", "depends_on", cause.alias("cause"), missing.alias("missing_titles")), scratch, 0)
+
+    # Only items that continue another one of their run take part.
+    parent = items.select("label", F.col("item_id").alias("depends_on"), F.col("cause").isNotNull().alias("_failed"))
+    state = items.where(F.col("depends_on").isNotNull()).join(parent, ["label", "depends_on"]).select(
+        "label",
+        "item_id",
+        F.when(F.col("_failed"), F.col("depends_on")).alias("found"),
+        F.when(~F.col("_failed"), F.col("depends_on")).alias("reached"),
+    )
+    state = _cut_lineage(state, scratch, 1)
+    for i in range(items.count().bit_length() + 1):
+        searching = state.where(F.col("reached").isNotNull())
+        if searching.isEmpty():
+            break
+        hop = state.select("label", F.col("item_id").alias("reached"), F.col("found").alias("_found"), F.col("reached").alias("_reached"))
+        moved = searching.join(hop, ["label", "reached"], "left").select(
+            "label", "item_id", F.col("_found").alias("found"), F.col("_reached").alias("reached")
+        )
+        state = _cut_lineage(state.where(F.col("reached").isNull()).unionByName(moved), scratch, i + 2)
+    # An item that meets itself has gone round a circle without another failure.
+    ancestor = F.when(F.col("found") != F.col("item_id"), F.col("found")).alias("failed_ancestor")
+    failed = items.where(F.col("cause").isNotNull()).drop("depends_on")
+    return failed.join(state, ["label", "item_id"], "left").select("label", "item_id", "cause", "missing_titles", ancestor)
+
+
 def _cut_lineage(state: DataFrame, scratch: str | None, round_no: int) -> DataFrame:
     """Materialise one round: a reliable checkpoint when the session has a checkpoint
     folder, else a table written under `scratch`."""

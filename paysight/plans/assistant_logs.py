@@ -67,6 +67,11 @@ def turn_outcomes(spark: SparkSession, data_dir: str, max_retries: int = 2) -> D
     return C.turn_outcomes(_attempts(spark, data_dir), max_retries)
 
 
+def assistant_daily_report(spark: SparkSession, data_dir: str, max_retries: int = 2) -> DataFrame:
+    """Daily conversations, turns, outcomes, retries and latency of the assistant."""
+    return C.daily_report(_attempts(spark, data_dir), max_retries)
+
+
 def sql_prompts(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """The SQL-generation prompt of every logged attempt, with glossary context."""
     index = V.prepare_index(K.glossary_documents(read_table(spark, data_dir, "glossary")))
@@ -260,3 +265,17 @@ EFFECTIVE_ROW_LIMIT_SQL = (
     + "', 'LIMIT ' || effective_limit::VARCHAR || '\\1') ELSE cleaned || chr(10) || 'LIMIT ' || effective_limit::VARCHAR END "
     "AS limited_sql FROM c"
 )
+
+ASSISTANT_DAILY_REPORT_SQL = (
+    "WITH a AS (SELECT DISTINCT conv_id, turn, attempt, attempt_ts, failure_reason, validation_error, execution_error, latency_ms "
+    "FROM agent_attempts), o AS (SELECT *, CASE WHEN failure_reason IS NOT NULL THEN 'hard' WHEN validation_error IS NOT NULL "
+    "THEN 'rejected' WHEN execution_error IS NULL THEN 'success' WHEN attempt >= 2 THEN 'failed' END AS outcome FROM a), "
+    "t AS (SELECT conv_id, turn, min(attempt_ts)::DATE AS day, sum(latency_ms) AS latency, min(attempt) FILTER (WHERE outcome IS NOT NULL) "
+    "AS retries, arg_min(outcome, attempt) FILTER (WHERE outcome IS NOT NULL) AS outcome FROM o GROUP BY conv_id, turn) "
+    "SELECT day, count(DISTINCT conv_id) AS conversations, count(*) AS turns, count(*) FILTER (WHERE outcome = 'success') AS succeeded, "
+    "count(*) FILTER (WHERE outcome = 'rejected') AS rejected, count(*) FILTER (WHERE outcome = 'hard') AS hard_failures, "
+    "count(*) FILTER (WHERE outcome = 'failed') AS execution_failures, count(*) FILTER (WHERE retries > 0) AS retried, "
+    "((20000 * count(*) FILTER (WHERE outcome = 'success') + count(*)) // (2 * count(*))) / 100.0 AS success_rate_pct, "
+    "list_sort(list(latency) FILTER (WHERE latency IS NOT NULL))[1 + floor(0.95 * (count(latency) - 1))::BIGINT] AS p95_latency_ms "
+    "FROM t GROUP BY day"
+)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import catalog as K
 from paysight.sources.schemas import PAYMENTS_TABLES
-from paysight.sources.tables import read_table
+from paysight.sources.tables import read_table, table_path
 
 
 def payments_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -17,8 +17,8 @@ def payments_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the eight payments tables with its type, flags and table row count."""
-    return K.profile_columns(spark, payments_tables(spark, data_dir))
+    """Every stored column of the eight payments tables with its type, flags and table row count."""
+    return K.profile_columns(spark, {name: spark.read.parquet(table_path(data_dir, name)) for name in PAYMENTS_TABLES})
 
 
 def key_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ by default, under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.operators import wide_payments as W
 from paysight.operators.constraints import check_constraints
 from paysight.plans.catalog_jobs import payments_tables
 from paysight.session import work_dir
@@ -21,45 +24,73 @@ from paysight.sources.schemas import (
     length_limit,
     primary_key,
 )
+from paysight.sources.store import replace_tables
 from paysight.sources.tables import read_table, table_path
 
 
-def _load_report(spark: SparkSession, store: str) -> DataFrame:
-    parts = []
-    for name in PAYMENTS_TABLES:
-        df = read_table(spark, store, name)
-        key = primary_key(name)
-        is_int = PAYMENTS_SCHEMAS[name].fields[0].dataType.typeName() in ("long", "integer")
-        max_id = F.max(key).cast("long") if is_int else F.lit(None).cast("long")
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), max_id.alias("max_id")).select(
-            F.lit(name).alias("table_name"), "row_count", "max_id"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _per_table(store: str, spark: SparkSession, measures) -> DataFrame:
+    """One row per payments table of the folder `store`: its name and measures(name)."""
+    parts = [
+        read_table(spark, store, name).agg(*measures(name)).select(F.lit(name).alias("table_name"), "*") for name in PAYMENTS_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _size(name: str) -> list[Column]:
+    """Row count and greatest id of a table (null when its key is not a number)."""
+    key = PAYMENTS_SCHEMAS[name].fields[0]
+    max_id = F.max(key.name).cast("long") if key.dataType.typeName() == "long" else F.lit(None).cast("long")
+    return [F.count(F.lit(1)).alias("row_count"), max_id.alias("max_id")]
+
+
+def _contents(name: str) -> list[Column]:
+    """Size of a table, its nulls over all columns and its characters over all text columns."""
+    fields = PAYMENTS_SCHEMAS[name].fields
+    nulls = sum((F.count_if(F.col(f.name).isNull()) for f in fields), F.lit(0))
+    chars = [F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) for f in fields if f.dataType.typeName() == "string"]
+    return [*_size(name), nulls.cast("long").alias("null_count"), sum(chars, F.lit(0)).cast("long").alias("text_length")]
 
 
 def load_payments_dataset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the eight payments tables under their declared schemas and replace the stored
     tables, parents before children; report row count and greatest id per table.
 
-    Every table is first decoded in full under its declared schema (a scan into the
-    no-op sink), so a value that does not fit its type fails the load before any stored
-    table is touched; the tables are then written once each. Rows are stored as given
-    (no de-duplication). Payments are sorted by time within each file so that Parquet
+    A missing column or a value that does not fit its type fails the load, and the stored
+    tables stay as they were: see sources.store. Rows are stored as given (no
+    de-duplication). Payments are sorted by time within each file so that Parquet
     statistics let time-range filters skip row groups.
     """
     store = store_dir or f"{work_dir(spark)}/payments_store"
-    tables = {name: read_table(spark, data_dir, name) for name in PAYMENTS_TABLES}
-    for df in tables.values():
-        df.write.format("noop").mode("overwrite").save()
     for name in PAYMENTS_TABLES:
-        df = tables[name]
-        if name == "payments":
-            df = df.sortWithinPartitions("transaction_ts")
-        df.write.mode("overwrite").parquet(table_path(store, name))
-    return _load_report(spark, store)
+        missing = set(PAYMENTS_SCHEMAS[name].names) - set(spark.read.parquet(table_path(data_dir, name)).columns)
+        if missing:
+            raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    tables = payments_tables(spark, data_dir)
+    tables["payments"] = tables["payments"].sortWithinPartitions("transaction_ts")
+    return _per_table(replace_tables(spark, store, tables), spark, _size)
+
+
+def load_payments_csv(spark: SparkSession, csv_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the eight payments tables from CSV folders (`<table>` in `csv_dir`, as written by
+    export_tables_csv) and replace the stored tables, all or none.
+
+    A missing folder, another header, a row with too few or too many fields or a value that
+    does not fit its type fails the load. Reports what was stored: row count, greatest id,
+    nulls and characters per table.
+    """
+    store = store_dir or f"{work_dir(spark)}/payments_store"
+    tables = {name: files.read_csv(spark, f"{csv_dir}/{name}", PAYMENTS_SCHEMAS[name]) for name in PAYMENTS_TABLES}
+    return _per_table(replace_tables(spark, store, tables), spark, _contents)
+
+
+def enriched_payments(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the wide payments table, divided by month, to `table_dir` (default: under the
+    session's shared checkpoint folder) in place of any earlier one, and read it back."""
+    path = table_dir or f"{work_dir(spark)}/enriched_payments"
+    wide = W.enriched_payments(payments_tables(spark, data_dir))
+    # Adaptive execution sizes the files: it splits large months and joins small ones.
+    wide.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
 
 def check_payment_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +101,24 @@ def check_payment_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each payments table as a CSV folder; report the data lines written per table."""
     out = out_dir or f"{work_dir(spark)}/csv_export"
-    counts = []
+    written = []
     for name in PAYMENTS_TABLES:
-        df = read_table(spark, data_dir, name)
-        files.write_csv(df, f"{out}/{name}")
-        written = files.read_csv(spark, f"{out}/{name}", PAYMENTS_SCHEMAS[name])
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    res = counts[0]
-    for c in counts[1:]:
-        res = res.unionByName(c)
-    return res
-
+        files.write_csv(read_table(spark, data_dir, name), f"{out}/{name}")
+        rows = files.read_csv(spark, f"{out}/{name}", PAYMENTS_SCHEMAS[name])
+        written.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, written)
+
+
+ENRICHED_PAYMENTS_SQL = (
+    "WITH p AS (SELECT DISTINCT * FROM payments), d AS (SELECT transaction_id, count(*) AS n FROM disputes GROUP BY transaction_id) "
+    "SELECT p.transaction_id, p.transaction_ts, date_trunc('month', p.transaction_ts)::DATE AS month, p.amount, p.status, "
+    "p.transaction_type, s.state_name, s.region, us.region, u.user_segment, m.merchant_name, c.category_name, c.category_group, "
+    "sb.bank_name, ib.bank_name, coalesce(d.n, 0) AS dispute_count FROM p LEFT JOIN states s ON s.state_code = p.state_code "
+    "LEFT JOIN users u ON u.user_id = p.user_id LEFT JOIN states us ON us.state_code = u.state_code "
+    "LEFT JOIN merchants m ON m.merchant_id = p.merchant_id LEFT JOIN merchant_categories c ON c.category_id = m.category_id "
+    "LEFT JOIN banks sb ON sb.bank_id = m.settlement_bank_id LEFT JOIN cards k ON k.card_id = p.card_id "
+    "LEFT JOIN banks ib ON ib.bank_id = k.bank_id LEFT JOIN d ON d.transaction_id = p.transaction_id"
+)
 
 # Reference SQL (DuckDB, views named after the tables). Rows are stored as given, so
 # the load reports the input's counts and greatest ids, and the export its counts.

@@ -79,6 +79,12 @@ def compare_runs(
     return S.compare_runs(S.run_summary(v), S.by_category(v), before, after)
 
 
+def diagnose_run_failures(spark: SparkSession, data_dir: str, cap: int = 50) -> DataFrame:
+    """Every failed run item with its cause, the titles its retrieval missed and the failed
+    item it continues."""
+    return S.diagnose_failures(_items(spark, data_dir), _cells(spark, data_dir), cap)
+
+
 def thread_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversation root and depth of every benchmark item."""
     return S.thread_items(_items(spark, data_dir))

@@ -1,8 +1,7 @@
-"""Synthetic-data jobs sized from the stored tables.
+"""Synthetic-data jobs.
 
-Each job takes (spark, data_dir, seed): the lookup tables (states, banks, merchant
-categories) come from the stored data, and the generated tables have as many users,
-merchants and payments as the stored ones, so the work grows with them.
+Each job takes (spark, data_dir, seed, ...). Unless told otherwise, the generated tables
+have as many users, merchants and payments as the stored ones.
 """
 
 from __future__ import annotations
@@ -10,26 +9,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import synth as N
-from paysight.sources.tables import read_table
+from paysight.session import work_dir
+from paysight.sources.store import replace_tables
+from paysight.sources.tables import read_table, unique_payments
+
+# The columns whose values are drawn by weight.
+REPORTED_COLUMNS = {
+    "users": ["user_segment"],
+    "cards": ["card_type", "card_network"],
+    "payments": ["transaction_type", "status"],
+    "disputes": ["status"],
+}
 
 
 def _sizes(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     return read_table(spark, data_dir, "users").count(), read_table(spark, data_dir, "merchants").count()
 
 
-def synth_payment_dimensions(spark: SparkSession, data_dir: str, seed: int = 42, table: str = "users") -> DataFrame:
-    """Synthetic users (or merchants, or cards, by `table`) as large as the stored ones."""
-    n_users, n_merchants = _sizes(spark, data_dir)
-    dims = N.synth_dimensions(
-        spark,
-        read_table(spark, data_dir, "states"),
-        read_table(spark, data_dir, "banks"),
-        read_table(spark, data_dir, "merchant_categories"),
-        n_users,
-        n_merchants,
-        seed,
+def synth_payment_dimensions(
+    spark: SparkSession, data_dir: str, seed: int = 42, table: str = "users", n_users: int | None = None, n_merchants: int | None = None
+) -> DataFrame:
+    """One of the six synthetic dimension tables (`table`: states, banks, merchant_categories,
+    users, merchants or cards), by default for as many users and merchants as are stored."""
+    if n_users is None or n_merchants is None:
+        stored_users, stored_merchants = _sizes(spark, data_dir)
+        n_users, n_merchants = n_users or stored_users, n_merchants or stored_merchants
+    return _dimensions(spark, n_users, n_merchants, seed)[table]
+
+
+def _dimensions(spark: SparkSession, n_users: int, n_merchants: int, seed: int) -> dict[str, DataFrame]:
+    lookups = N.synth_lookups(spark, seed=seed)
+    return lookups | N.synth_dimensions(spark, *lookups.values(), n_users, n_merchants, seed)
+
+
+def synth_payments_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 42,
+    n_users: int | None = None,
+    n_merchants: int | None = None,
+    n_payments: int | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Generate all eight payments tables into a store (default: under the session's shared
+    checkpoint folder; see sources.store) and report how their values are distributed.
+
+    Sizes default to the stored tables'. Amount ranges come from the stored payments and
+    dispute reasons from the stored disputes. Equal seeds and sizes give equal tables.
+    """
+    stored_users, stored_merchants = _sizes(spark, data_dir)
+    n_users, n_merchants = n_users or stored_users, n_merchants or stored_merchants
+    payments = read_table(spark, data_dir, "payments")
+    n_payments = n_payments or unique_payments(payments, []).count()
+    tables = _dimensions(spark, n_users, n_merchants, seed)
+    ranges = N.amount_ranges(payments, read_table(spark, data_dir, "merchants"))
+    tables["payments"] = N.synth_payments(
+        spark, tables["states"], tables["merchant_categories"], ranges, n_users, n_merchants, n_payments, seed
     )
-    return dims[table]
+    tables["disputes"] = N.synth_disputes(tables["payments"], read_table(spark, data_dir, "disputes"), seed)
+    folder = replace_tables(spark, store_dir or f"{work_dir(spark)}/synthetic_store", tables)
+    return N.value_shares({name: read_table(spark, folder, name) for name in tables}, REPORTED_COLUMNS)
 
 
 def synth_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -1,10 +1,18 @@
+import glob
+import os
+import shutil
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import types as T
+
 from paysight.plans import dataset_jobs as D
+from paysight.plans.catalog_jobs import profile_columns
 from paysight.sources import files
 from paysight.sources.schemas import FOREIGN_KEYS, LENGTH_LIMITS, PAYMENTS_SCHEMAS, PAYMENTS_TABLES, UNIQUE_KEYS
+from paysight.sources.store import current_tables
 
 
 def _pd(folder, name):
@@ -75,21 +83,87 @@ def test_load_replaces_and_reports(spark, sf0001, scratch_dir):
     assert first["payments"][1] == int(_pd(sf0001, "payments").transaction_id.max())
 
 
-def test_load_fails_whole_on_bad_type(spark, sf0001, scratch_dir):
-    import os
-    import shutil
+def _made_up_disputes(path, **changed):
+    """One made-up dispute, with columns changed or (None) left out."""
+    row = {"dispute_id": [1], "transaction_id": [1], "reason": ["r"], "status": ["OPEN"],
+           "opened_date": [pd.Timestamp("2026-01-01").date()], "resolved_date": [pd.Timestamp("2026-01-02").date()]} | changed
+    pd.DataFrame({c: v for c, v in row.items() if v is not None}).to_parquet(path)
+
 
-    bad = f"{scratch_dir}/bad"
+@pytest.mark.parametrize("fault", [{"dispute_id": ["x"]}, {"reason": None}])
+def test_failed_load_leaves_all_stored_tables(spark, sf0001, scratch_dir, fault):
+    bad, store = f"{scratch_dir}/bad", f"{scratch_dir}/store"
     os.makedirs(bad)
     for name in PAYMENTS_TABLES:
         shutil.copyfile(f"{sf0001}/{name}.parquet", f"{bad}/{name}.parquet")
-    # A disputes table whose id column holds text: it cannot load as bigint.
-    pd.DataFrame({"dispute_id": ["x"], "transaction_id": [1], "reason": ["r"], "status": ["OPEN"],
-                  "opened_date": [pd.Timestamp("2026-01-01").date()], "resolved_date": [None]}).to_parquet(f"{bad}/disputes.parquet")
-    store = f"{scratch_dir}/store2"
     D.load_payments_dataset(spark, sf0001, store).collect()
-    before = spark.read.parquet(f"{store}/disputes.parquet").count()
+    before = current_tables(spark, store)
+    # The last table is at fault, so all others are written first.
+    _made_up_disputes(f"{bad}/disputes.parquet", **fault)
     with pytest.raises(Exception):
         D.load_payments_dataset(spark, bad, store).collect()
-    assert spark.read.parquet(f"{store}/disputes.parquet").count() == before
-    assert spark.read.parquet(f"{store}/payments.parquet").count() == pq.read_metadata(f"{sf0001}/payments.parquet").num_rows
+    assert current_tables(spark, store) == before
+    _made_up_disputes(f"{bad}/disputes.parquet")
+    D.load_payments_dataset(spark, bad, store).collect()
+    assert spark.read.parquet(f"{current_tables(spark, store)}/disputes.parquet").count() == 1
+
+
+# Made-up faults of one CSV file: (text to replace, replacement).
+CSV_FAULTS = {
+    "header": ("bank_id,bank_name", "bank_id,title"),
+    "order": ("bank_id,bank_name", "bank_name,bank_id"),
+    "missing field": (",Public", ""),
+    "extra field": (",Public", ",Public,x"),
+    "value": ("\n1,", "\none,"),
+}
+
+
+@pytest.mark.parametrize("fault", CSV_FAULTS)
+def test_csv_load_is_all_or_nothing(spark, sf0001, scratch_dir, fault):
+    out, store = f"{scratch_dir}/csv", f"{scratch_dir}/store"
+    D.export_tables_csv(spark, sf0001, out).collect()
+    D.load_payments_csv(spark, out, store).collect()
+    before = current_tables(spark, store)
+    for name in PAYMENTS_TABLES:
+        src = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        assert src.exceptAll(spark.read.parquet(f"{before}/{name}.parquet")).count() == 0
+    [path] = glob.glob(f"{out}/banks/*.csv")
+    text = open(path, encoding="utf-8", newline="").read()
+    assert CSV_FAULTS[fault][0] in text
+    os.makedirs(f"{scratch_dir}/bad")
+    shutil.copytree(out, f"{scratch_dir}/bad/csv", ignore=shutil.ignore_patterns(".*"))
+    with open(f"{scratch_dir}/bad/csv/banks/{os.path.basename(path)}", "w", encoding="utf-8", newline="") as f:
+        f.write(text.replace(*CSV_FAULTS[fault], 1))
+    with pytest.raises(Exception):
+        D.load_payments_csv(spark, f"{scratch_dir}/bad/csv", store).collect()
+    assert current_tables(spark, store) == before
+
+
+def test_csv_values_keep_their_text_and_places(spark, scratch_dir):
+    # Made-up texts with white space, quotes, every kind of line break, backslashes and an empty text.
+    texts = [" a ", "", None, '"', '""', "a\r\nb", "a\rb", "\n", "\\", 'x\\"y', ",", "é\u2028", "\t", "#x"]
+    df = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "i bigint, s string, t string")
+    files.write_csv(df, f"{scratch_dir}/texts")
+    assert sorted(files.read_csv(spark, f"{scratch_dir}/texts", df.schema).collect(), key=lambda r: r.i) == df.orderBy("i").collect()
+    money = spark.createDataFrame([("1.25",), ("1.255",)], "amount string")
+    schema = T.StructType([T.StructField("amount", T.DecimalType(12, 2))])
+    files.write_csv(money.limit(1), f"{scratch_dir}/good")
+    assert str(files.read_csv(spark, f"{scratch_dir}/good", schema).first().amount) == "1.25"
+    files.write_csv(money, f"{scratch_dir}/long")
+    with pytest.raises(Exception):
+        files.read_csv(spark, f"{scratch_dir}/long", schema).collect()
+
+
+def test_wide_payments_are_written_by_month_and_replaced(spark, sf0001, scratch_dir):
+    first = D.enriched_payments(spark, sf0001, f"{scratch_dir}/wide").count()
+    assert D.enriched_payments(spark, sf0001, f"{scratch_dir}/wide").count() == first
+    assert glob.glob(f"{scratch_dir}/wide/month=2025-*")
+
+
+def test_profile_shows_the_stored_columns(spark, sf0001, scratch_dir):
+    os.makedirs(f"{scratch_dir}/data")
+    for name in PAYMENTS_TABLES:
+        shutil.copyfile(f"{sf0001}/{name}.parquet", f"{scratch_dir}/data/{name}.parquet")
+    _made_up_disputes(f"{scratch_dir}/data/disputes.parquet", dispute_id=["x"], reason=None)
+    got = {r.column_name: r.data_type for r in profile_columns(spark, f"{scratch_dir}/data").collect() if r.table_name == "disputes"}
+    assert got["dispute_id"] == "string" and "reason" not in got
