@@ -10,6 +10,7 @@ anti-join the distinct values against the parent keys.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,14 +61,27 @@ def column_violations(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def foreign_key_violations(child: DataFrame, child_table: str, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Non-null child values with no parent row."""
-    per_value = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.select(F.col(parent_col).alias(child_col)).distinct()
-    orphans = per_value.join(parents, child_col, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-        *_row(child_table, "foreign_key", child_col, F.col("violations"))
-    )
+def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-null child values with no parent row, for all foreign keys in one join.
+
+    Each child table is read once for all its keys. Values are compared as text, so that keys
+    of different types fit in one column.
+    """
+    counted, parents = [], []
+    for child in dict.fromkeys(fk[0] for fk in FOREIGN_KEYS):
+        keys = [fk for fk in FOREIGN_KEYS if fk[0] == child]
+        pairs = F.array(*[F.struct(F.lit(f"{child}.{c}").alias("column_name"), F.col(c).cast("string").alias("value")) for _, c, _, _ in keys])
+        values = tables[child].select(F.explode(pairs).alias("v")).select("v.*").where(F.col("value").isNotNull())
+        counted.append(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    for parent, column in dict.fromkeys(fk[2:] for fk in FOREIGN_KEYS):
+        names = F.array(*[F.lit(f"{fk[0]}.{fk[1]}") for fk in FOREIGN_KEYS if fk[2:] == (parent, column)])
+        parents.append(tables[parent].select(F.explode(names).alias("column_name"), F.col(column).cast("string").alias("value")))
+    orphans = reduce(DataFrame.unionByName, counted).join(reduce(DataFrame.unionByName, parents), ["column_name", "value"], "left_anti")
+    # A row for each rule, so that one without violations shows 0.
+    spark = orphans.sparkSession
+    rules = spark.createDataFrame([(f"{fk[0]}.{fk[1]}", 0) for fk in FOREIGN_KEYS], "column_name string, n long")
+    total = orphans.select("column_name", "n").unionByName(rules).groupBy("column_name").agg(F.sum("n").alias("violations"))
+    return total.select(F.substring_index("column_name", ".", 1).alias("table_name"), F.lit("foreign_key").alias("rule"), "column_name", "violations")
 
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,9 +93,5 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(column_violations(df, table))
     for table, column in UNIQUE_KEYS:
         parts.append(key_violations(tables[table], table, column, "unique"))
-    for child, child_col, parent, parent_col in FOREIGN_KEYS:
-        parts.append(foreign_key_violations(tables[child], child, child_col, tables[parent], parent_col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*_OUT)
+    parts.append(foreign_key_violations(tables))
+    return reduce(DataFrame.unionByName, parts).select(*_OUT)

@@ -57,7 +57,9 @@ JOINED_DIMENSIONS: dict[str, str] = {
     "card_type": "card_id",
 }
 
-METRICS = ("volume", "gmv", "success_rate", "failure_rate", "pending_rate", "dispute_count", "dispute_rate")
+METRICS = ("volume", "gmv", "success_rate", "failure_rate", "pending_rate", "dispute_count", "dispute_rate", "active_users")
+# What active users can be counted by: all of the user's own, places being the home state.
+USER_DIMENSIONS = ("user_segment", "state_code", "state_name", "region")
 
 
 def last_quarter_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -143,6 +145,17 @@ def with_payment_disputes(payments_u: DataFrame, disputes: DataFrame) -> DataFra
     return payments_u.join(disputes_per_payment(disputes), "transaction_id", "left")
 
 
+def disputed_payments(payments: DataFrame, disputes: DataFrame, columns: list[str]) -> DataFrame:
+    """Each disputed payment once, with `columns` and its dispute_count.
+
+    Payments without a dispute drop out before copies are removed, so little is shuffled when
+    the disputes are small enough to be broadcast at run time.
+    """
+    counts = disputes_per_payment(disputes)
+    disputed = payments.join(counts.select("transaction_id"), "transaction_id", "left_semi")
+    return unique_payments(disputed, columns).join(counts, "transaction_id")
+
+
 def derived_value(metric: str) -> Column:
     """The metric's value from rolled-up partial measures."""
     if metric == "volume":
@@ -220,9 +233,14 @@ def metric_report(
     by = list(by)
     filters = dict(filters or {})
     needed = by + list(filters)
+    if metric == "active_users":
+        return _active_user_report(tables, by, filters, period, limit)
     unknown = [d for d in needed if d not in PAYMENT_DIMENSIONS and d not in JOINED_DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}")
+    if metric in ("dispute_count", "dispute_rate") and not needed and period is None:
+        # Over everything, disputes count even if their payment is missing.
+        return success_and_dispute_counts(tables["payments"], tables["disputes"]).select(derived_value(metric).alias("value"))
 
     pay = tables["payments"]
     if period is not None:
@@ -230,7 +248,10 @@ def metric_report(
     pay_filters = {k: v for k, v in filters.items() if k in PAYMENT_DIMENSIONS}
     for column, value in pay_filters.items():
         pay = pay.where(payment_dimension(column) == F.lit(value))
-    pay = unique_payments(pay)
+    read = {PAYMENT_DIMENSIONS[d][0] if d in PAYMENT_DIMENSIONS else JOINED_DIMENSIONS[d] for d in needed}
+    pay = unique_payments(pay, sorted(read | {"status"} | ({"amount"} if metric == "gmv" else set())))
+    if metric != "gmv":
+        pay = pay.withColumn("amount", F.lit(None).cast("decimal(12,2)"))
     if metric in ("dispute_count", "dispute_rate"):
         pay = with_payment_disputes(pay, tables["disputes"])
     else:
@@ -251,11 +272,24 @@ def metric_report(
     part = narrow(part, joined_filters)
 
     out = part.groupBy(*by).agg(*rollup_measures()) if by else part.agg(*rollup_measures())
-    out = out.select(*by, derived_value(metric).alias("value"))
-    out = out.orderBy(F.col("value").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by])
-    if limit is not None:
-        out = out.limit(limit)
-    return out
+    return _largest_first(out.select(*by, derived_value(metric).alias("value")), by, limit)
+
+
+def _largest_first(report: DataFrame, by: list[str], limit: int | None) -> DataFrame:
+    report = report.orderBy(F.col("value").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by])
+    return report if limit is None else report.limit(limit)
+
+
+def _active_user_report(tables: Mapping[str, DataFrame], by: list[str], filters: Mapping[str, object], period, limit: int | None) -> DataFrame:
+    """Active users per `by`. The flag is a present one, so there is no period to choose."""
+    unknown = [d for d in [*by, *filters] if d not in USER_DIMENSIONS]
+    if unknown or period is not None:
+        raise ValueError(f"active users have no period and only the dimensions {USER_DIMENSIONS}; got {unknown or period}")
+    places = {"state_name", "region"} & {*by, *filters}
+    users = tables["users"].select("user_id", "user_segment", "state_code", "is_active")
+    if places:
+        users = users.join(lookup(tables["states"].select("state_code", "state_name", "region"), "states"), "state_code")
+    return _largest_first(active_users(narrow(users, filters), by=by).withColumnRenamed("active_users", "value"), by, limit)
 
 
 def active_users(users: DataFrame, states: DataFrame | None = None, by: list[str] | tuple[str, ...] = ()) -> DataFrame:

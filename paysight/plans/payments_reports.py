@@ -179,7 +179,7 @@ PREMIUM_USERS_STATES_SQL = (
 def open_dispute_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open disputes with their reason and the disputed payment's amount, largest first."""
     d = _r(spark, data_dir, "disputes").where(F.col("status") == "OPEN").select("transaction_id", "reason")
-    p = unique_payments(_r(spark, data_dir, "payments"), ["amount"])
+    p = M.disputed_payments(_r(spark, data_dir, "payments"), d, ["amount"])
     return d.join(p, "transaction_id").select("reason", "amount").orderBy(F.col("amount").desc(), "reason")
 
 
@@ -541,9 +541,7 @@ LAST_QUARTER_ONE_STATE_SQL = (
 
 def _disputed_payments(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Dispute counts per payment joined to the payment's columns (disputes without a payment drop)."""
-    per_tid = M.disputes_per_payment(_r(spark, data_dir, "disputes"))
-    pay = unique_payments(_r(spark, data_dir, "payments"), columns)
-    return per_tid.join(pay, "transaction_id")
+    return M.disputed_payments(_r(spark, data_dir, "payments"), _r(spark, data_dir, "disputes"), columns)
 
 
 def disputes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,16 +573,10 @@ def category_dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Successes and disputes are counted per merchant separately, then combined, so
     neither side inflates the other; every category appears, even with no merchants.
     """
-    pay = unique_payments(_r(spark, data_dir, "payments"), ["merchant_id", "status"])
-    per_tid = M.disputes_per_payment(_r(spark, data_dir, "disputes"))
-    per_merchant = (
-        pay.join(per_tid, "transaction_id", "left")
-        .groupBy("merchant_id")
-        .agg(
-            F.count_if(F.col("status") == M.SUCCESS).alias("s"),
-            F.coalesce(F.sum("dispute_count"), F.lit(0)).alias("d"),
-        )
-    )
+    succeeded = unique_payments(_r(spark, data_dir, "payments").where(F.col("status") == M.SUCCESS), ["merchant_id"])
+    s = succeeded.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("s")).withColumn("d", F.lit(0).cast("long"))
+    d = _disputed_payments(spark, data_dir, ["merchant_id"]).groupBy("merchant_id").agg(F.sum("dispute_count").alias("d"))
+    per_merchant = s.unionByName(d.withColumn("s", F.lit(0).cast("long")))
     m = _r(spark, data_dir, "merchants").select("merchant_id", "category_id")
     per_cat = per_merchant.join(m, "merchant_id").groupBy("category_id").agg(F.sum("s").alias("s"), F.sum("d").alias("d"))
     c = _lk(spark, data_dir, "merchant_categories").select("category_id", "category_name")
@@ -700,16 +692,16 @@ ISSUER_CARD_VOLUME_SQL = (
 def monthly_rail_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scorecard per payment state and rail: volume, GMV, success rate, disputes, dispute rate.
 
-    Dispute counts are attached per payment on transaction_id, so one aggregation
-    produces every measure.
+    Disputed payments are counted apart, so the payments themselves are never joined.
     """
+    keys = [F.trunc("transaction_ts", "month").alias("month"), "state_code", "transaction_type"]
     pay = unique_payments(
         _r(spark, data_dir, "payments"), ["transaction_ts", "state_code", "transaction_type", "status", "amount"]
     )
-    pay = M.with_payment_disputes(pay, _r(spark, data_dir, "disputes"))
-    g = pay.groupBy(
-        F.trunc("transaction_ts", "month").alias("month"), "state_code", "transaction_type"
-    ).agg(*M.payment_measures())
+    paid = pay.withColumn("dispute_count", F.lit(0).cast("long")).groupBy(*keys).agg(*M.payment_measures()).drop("dispute_count")
+    disputed = _disputed_payments(spark, data_dir, ["transaction_ts", "state_code", "transaction_type"])
+    disputed = disputed.groupBy(*keys).agg(F.sum("dispute_count").alias("dispute_count"))
+    g = paid.join(disputed, ["month", "state_code", "transaction_type"], "left").fillna(0, ["dispute_count"])
     return g.select(
         "month",
         "state_code",
@@ -742,10 +734,12 @@ def payments_metric_report(
     metric: str = "gmv",
     by: tuple[str, ...] = ("region", "transaction_type"),
     filters: dict | None = None,
+    period: tuple[dt.datetime, dt.datetime] | None = None,
     limit: int | None = None,
 ) -> DataFrame:
-    """Any glossary metric over chosen dimensions, with follow-up filters and an optional cap."""
-    return M.metric_report(_tables(spark, data_dir), metric, by, filters, limit=limit)
+    """Any glossary metric over chosen dimensions, with follow-up filters, a half-open period
+    (such as operators.metrics.last_quarter_bounds gives) and an optional number of rows."""
+    return M.metric_report(_tables(spark, data_dir), metric, by, filters, period, limit)
 
 
 def chargeback_window_check(spark: SparkSession, data_dir: str, window_days: int = 20) -> DataFrame:
@@ -757,7 +751,7 @@ def chargeback_window_check(spark: SparkSession, data_dir: str, window_days: int
     Disputes are joined to unique payments on transaction_id.
     """
     d = read_table(spark, data_dir, "disputes").select("transaction_id", "reason", "status", "opened_date", "resolved_date")
-    p = unique_payments(read_table(spark, data_dir, "payments"), ["transaction_ts"])
+    p = M.disputed_payments(read_table(spark, data_dir, "payments"), d, ["transaction_ts"])
     j = d.join(p, "transaction_id", "left")
     lag_days = F.datediff(F.col("opened_date"), F.to_date("transaction_ts"))
     return (

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from paysight.operators.metrics import last_quarter_bounds
 from paysight.plans import payments_reports as R
 
 from .oracle import assert_same, duck, rows_of, sql_rows
@@ -80,14 +81,31 @@ def test_metric_report_matches_dedicated_reports(spark, sf001):
     assert [tuple(r) for r in by_region.collect()] == [tuple(r) for r in R.gmv_by_region(spark, sf001).collect()]
     narrowed = R.payments_metric_report(spark, sf001, "volume", ("category_group",), {"category_group": "Essential"})
     assert narrowed.collect()[0]["value"] == R.group_volume(spark, sf001).collect()[0][0]
-    rate = R.payments_metric_report(spark, sf001, "dispute_rate", ())
-    assert rate.collect()[0]["value"] is not None
-    capped = R.payments_metric_report(spark, sf001, "volume", ("user_id",), limit=5000)
-    assert capped.count() == 1000
 
 
-def test_last_quarter_bounds():
-    from paysight.operators.metrics import last_quarter_bounds
+def test_each_metric_equals_its_own_report(spark, sf001):
+    def overall(metric, **options):
+        return R.payments_metric_report(spark, sf001, metric, (), **options).first()["value"]
+
+    rails = {r["transaction_type"]: r["success_rate_pct"] for r in R.success_rate_by_rail(spark, sf001).collect()}
+    by_rail = R.payments_metric_report(spark, sf001, "success_rate", ("transaction_type",)).collect()
+    assert {r["transaction_type"]: r["value"] for r in by_rail if r["transaction_type"] in rails} == rails
+    assert overall("volume") == R.payment_volume(spark, sf001).first()[0]
+    assert overall("gmv") == R.total_gmv(spark, sf001).first()[0]
+    assert overall("failure_rate") == R.failed_share(spark, sf001).first()[0]
+    assert overall("dispute_rate") == R.dispute_rate(spark, sf001).first()[0]
+    assert overall("dispute_count") == spark.read.parquet(f"{sf001}/disputes.parquet").count()
+    assert overall("active_users", filters={"region": "South"}) == R.active_users_in_region(spark, sf001).first()[0]
+    quarter = last_quarter_bounds(dt.date(2026, 8, 10))
+    assert overall("volume", period=quarter) == R.last_quarter_state_volume(spark, sf001).groupBy().sum("transaction_count").first()[0]
+
 
+def test_metric_report_returns_the_rows_asked_for(spark, sf001):
+    users = spark.read.parquet(f"{sf001}/payments.parquet").select("user_id").distinct().count()
+    assert users > 1000
+    assert R.payments_metric_report(spark, sf001, "volume", ("user_id",), limit=5000).count() == min(users, 5000)
+
+
+def test_last_quarter_bounds():
     assert last_quarter_bounds(dt.date(2026, 8, 10)) == (dt.datetime(2026, 4, 1), dt.datetime(2026, 7, 1))
     assert last_quarter_bounds(dt.date(2026, 2, 1)) == (dt.datetime(2025, 10, 1), dt.datetime(2026, 1, 1))
