@@ -65,7 +65,7 @@ def sql_prompts(attempts: DataFrame, index: DataFrame, k: int = 8) -> DataFrame:
 def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int = 10, side: str = "agent") -> DataFrame:
     """Per answered run item: question, SQL, column names, row count and the first
     `n_rows` rows rendered as text (only those rows are gathered per item)."""
-    cells = copies_removed(result_cells.where(F.col("side") == side))
+    cells = result_cells.where(F.col("side") == side)
     shape = cells.groupBy("label", "item_id").agg(
         F.count_distinct("row_no").alias("row_count"),
         F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("col_pos", "col_name"))), lambda x: x["col_name"]), ", ").alias("columns"),
@@ -75,7 +75,7 @@ def result_digests(eval_results: DataFrame, result_cells: DataFrame, n_rows: int
         _ordered_text(F.col("col_pos"), F.coalesce(F.col("value"), F.lit("NULL")), " | ").alias("line")
     )
     preview = rows.groupBy("label", "item_id").agg(_ordered_text(F.col("row_no"), F.col("line"), "\n").alias("preview"))
-    items = copies_removed(eval_results).select("label", "item_id", "question", F.col("agent_sql").alias("sql"), "agent_rejected")
+    items = copies_removed(eval_results.select("label", "item_id", "question", F.col("agent_sql").alias("sql"), "agent_rejected"))
     # An answer without rows has no cells; an unanswered item is rejected or has no verdict.
     out = items.join(shape, ["label", "item_id"], "left").where("row_count is not null or not agent_rejected")
     out = out.withColumn("row_count", F.coalesce("row_count", F.lit(0).cast("long"))).join(preview, ["label", "item_id"], "left")

@@ -61,9 +61,8 @@ def cell_token(kind: Column, value: Column) -> Column:
 def row_signatures(result_cells: DataFrame) -> DataFrame:
     """One signature per result row: the JSON array of its cell tokens, sorted by code
     point with nulls last, without spaces, non-ASCII characters written as escapes."""
-    # Rows sharing (label, item_id, side, row_no, col_pos) are exact copies.
-    cells = copies_removed(result_cells)
-    tokens = cells.select(
+    # The table holds every cell once, so nothing is shuffled before the grouping.
+    tokens = result_cells.select(
         "label", "item_id", "side", "row_no", cell_token(F.col("kind"), F.col("value")).alias("token")
     )
     # collect_list drops nulls, so a sentinel above every token stands in for them;
