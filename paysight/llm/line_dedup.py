@@ -25,6 +25,10 @@ from paysight.llm.shared_tables import stored
 COUNTED_LETTERS = "etaonirs"
 FURTHER_LETTERS = ("bcdfghjk", "lmpquvwx", "yz,.0123")
 
+#: Lines of fewer characters may repeat within a document, such as closing brackets or table
+#: marks; they count as copies once several documents have them.
+VERY_SHORT = 10
+
 #: Up to this many places of lines (some 60 bytes each) are broadcast to read their texts.
 BROADCAST_ROWS = 300_000
 
@@ -164,8 +168,10 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
 
     The first occurrence of a line stays, by doc_id and then by place in the text. Later
     copies go (n_copies), and so does every occurrence of a line that differs by at most
-    max_edits edits from a line whose first occurrence is earlier (n_near). Lines of less than
-    min_length characters always stay: they are too short to tell repetition from chance.
+    max_edits edits from a line whose first occurrence is earlier (n_near). Copies go however
+    short the line is, but one of fewer than VERY_SHORT characters has to occur in several
+    documents for that, and blank lines always stay. Only lines of min_length characters or more are compared for edits:
+    shorter ones are too short to tell repetition from chance.
 
     A null text stays null. Rows that repeat both doc_id and text count as one document. All
     other columns are kept; columns named like the new ones are replaced.
@@ -178,14 +184,20 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     cut = base.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.split("text", "\n").alias("parts"))
     cut = cut.select("doc", "body", F.posexplode("parts").alias("at", "line"))
     line = F.col("line")
-    lines = cut.where(F.char_length(line) >= min_length).select(
-        place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"), _keys(line, max_edits).alias("keys")
+    length = F.char_length(line)
+    lines = cut.where(line.rlike(r"\S")).select(
+        place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"),
+        (length < VERY_SHORT).alias("tiny"), F.when(length >= min_length, _keys(line, max_edits)).alias("keys"),
     )
     lines = stored(lines, "line-hashes")
-    kinds = lines.groupBy("h", "g").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("keys").alias("keys"))
+    kinds = lines.groupBy("h", "g").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.max("tiny").alias("tiny"), F.min("keys").alias("keys")
+    )
     kinds = stored(kinds, "distinct-lines")
-    near = _near_earlier(base, kinds, max_edits).withColumn("near", F.lit(True))
-    repeated = kinds.select("h", "g", "first", "last").join(near, ["h", "g"], "left").where("near or first <> last")
+    near = _near_earlier(base, kinds.where("keys is not null"), max_edits).withColumn("near", F.lit(True))
+    one_document = F.col("first.doc").eqNullSafe(F.col("last.doc")) & (F.col("first.body") == F.col("last.body"))
+    copied = (F.col("first") != F.col("last")) & ~(F.col("tiny") & one_document)
+    repeated = kinds.drop("keys").join(near, ["h", "g"], "left").where(F.col("near") | copied)
     found = lines.select("place", "h", "g").join(repeated.select("h", "g", "first", "near"), ["h", "g"])
     gone = found.where("near or place <> first").groupBy("place.doc", "place.body").agg(
         F.collect_set("place.at").alias("gone"), F.count(F.when(F.col("near"), 1)).alias("n_near")

@@ -165,15 +165,17 @@ def test_repeated_lines_match_brute_force(spark, max_edits):
                 at = rng.randrange(len(line))
                 line[at : at + rng.randint(0, 1)] = [rng.choice("abé")] * rng.randint(0, 1)
             lines.append("".join(line))
-        docs.append((doc, "\n".join(lines + ["ok", "ok"])))
-    first, expected = {}, {}
+        docs.append((doc, "\n".join(lines + ["ok", "ok", f"{doc}", f"{doc}"])))
+    first, holders, expected = {}, {}, {}
     for doc, text in docs:
         for at, line in enumerate(text.split("\n")):
             first.setdefault(line, (doc, at))
+            holders.setdefault(line, set()).add(doc)
     lines = [x for x in first if len(x) >= 10]
     near = {b for a in lines for b in lines if first[a] < first[b] and edits(a, b) <= max_edits}
     for doc, text in docs:
-        kept = [x for at, x in enumerate(text.split("\n")) if len(x) < 10 or (x not in near and first[x] == (doc, at))]
+        own = enumerate(text.split("\n"))
+        kept = [x for at, x in own if x not in near and (first[x] == (doc, at) or (len(x) < 10 and len(holders[x]) == 1))]
         expected[doc] = "\n".join(kept)
     assert near
     found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), max_edits, 10).collect()
@@ -181,6 +183,13 @@ def test_repeated_lines_match_brute_force(spark, max_edits):
     assert all(r.n_lines - r.n_copies - r.n_near == (len(r.text.split("\n"))) for r in found)
 
 
+def test_copies_of_short_lines_go(spark):
+    """Boilerplate of any length goes; blank lines and marks within one document stay."""
+    docs = [(1, "All rights reserved.\n\n{\n}\n}\nMenu"), (2, "A text.\n\nAll rights reserved.\nMenu\n "), (3, "All rights reserved.\n\n ")]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_copies) for r in found} == {1: (docs[0][1], 0), 2: ("A text.\n\n ", 2), 3: ("\n ", 1)}
+
+
 def test_repeated_lines_of_odd_rows(clashing, no_documents):
     found = drop_repeated_lines(clashing)
     assert found.columns == clashing.columns + ["n_lines", "n_copies", "n_near"]
