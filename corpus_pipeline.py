@@ -6,7 +6,7 @@ kept. All but the last return documents (doc_id, text, lang, source, n_chars).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm.corpus_jobs import tokenizer_path
@@ -20,6 +20,11 @@ from paysight.llm.simhash import near_duplicates
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _row_key() -> Column:
+    """Tells documents apart even where ids are missing or repeated; only whole copies share one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """The columns of documents, with n_chars of the present text."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
@@ -28,8 +33,9 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["id"]), "left_anti").select(*COLUMNS)
+    keyed = docs.withColumn("row_key", _row_key())
+    rejected = score_quality(keyed, labels, keep=["row_key"]).where("predicted = 0").select("row_key").distinct()
+    return keyed.join(rejected, "row_key", "left_anti").select(*COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +44,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    stays = near_duplicates(docs, words=4, max_distance=4).where("doc_id <=> component_id").select(F.col("doc_id").alias("id")).distinct()
-    kept = docs.join(stays, docs["doc_id"].eqNullSafe(stays["id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    A document without an id stays only where none of its group has one.
+    """
+    keyed = docs.withColumn("row_key", _row_key())
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=4, max_distance=4)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups.distinct(), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

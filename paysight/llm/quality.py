@@ -9,7 +9,7 @@ turns raw scores into shares of good documents.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,14 +56,15 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
-def add_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, statistics) for every row of docs."""
+def add_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, the columns in keep, statistics) for every row of docs."""
+    kept = ["doc_id", *keep]
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id"]].assign(statistics=[statistics(t) for t in batch["text"]])
+            yield batch[kept].assign(statistics=[statistics(t) for t in batch["text"]])
 
-    return docs.select("doc_id", "text").mapInPandas(each, docs.select("doc_id").schema.add("statistics", ArrayType(DoubleType())))
+    return docs.select(*kept, "text").mapInPandas(each, docs.select(*kept).schema.add("statistics", ArrayType(DoubleType())))
 
 
 @dataclass(frozen=True)
@@ -157,22 +158,23 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """One row per row of docs: doc_id, held_out, score (0 to 1), predicted (0 or 1).
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of docs: doc_id, the columns in keep, held_out, score (0 to 1), predicted (0 or 1).
 
     labels has (doc_id, quality); rows with a null in either are ignored, and of
     contradicting labels the lower counts. Labels of held-out documents are not used.
     A null text scores as an empty one. Other columns of docs are ignored.
     """
-    described = stored(add_statistics(docs), "document-statistics")
+    kept = ["doc_id", *keep]
+    described = stored(add_statistics(docs, keep), "document-statistics")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
     model = fit(described.where(~is_held_out(F.col("doc_id"))).join(known, "doc_id"))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id"]].assign(score=model.score(_matrix(batch["statistics"])))
+            yield batch[kept].assign(score=model.score(_matrix(batch["statistics"])))
 
-    scored = described.mapInPandas(each, described.select("doc_id").schema.add("score", "double"))
+    scored = described.mapInPandas(each, described.select(*kept).schema.add("score", "double"))
     return scored.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        *kept, is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
