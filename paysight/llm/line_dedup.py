@@ -6,6 +6,10 @@ every line is indexed by its own segments, and probes the indexes of its own and
 smaller lengths with the few substrings that could match. Pairs that pass a comparison of
 letter counts are verified with a bit-parallel edit distance in a diagonal band.
 
+Long lines may also differ in whole words, in more of them the longer they are. Two such lines
+share a run of WORDS_PER_EDIT words, and so the smallest hash of the SHINGLE-word passages in it
+(winnowing; Schleimer et al., 2003). Each line is keyed by those smallest hashes.
+
 Everything is built from DataFrame functions. Lines travel as hashes: copies are merged
 before lines are compared, so a very common line is one row, and only the texts of pairs
 that share a segment are read again.
@@ -29,6 +33,12 @@ FURTHER_LETTERS = ("bcdfghjk", "lmpquvwx", "yz,.0123")
 #: marks; they count as copies once several documents have them.
 VERY_SHORT = 10
 
+#: A line may differ in one word for every so many words beyond the first so many, up to a limit.
+WORDS_PER_EDIT, MAX_WORD_EDITS = 12, 8
+#: Words in a hashed passage. WINDOW passages in a row span WORDS_PER_EDIT words.
+SHINGLE = 6
+WINDOW = WORDS_PER_EDIT - SHINGLE + 1
+
 #: Up to this many places of lines (some 60 bytes each) are broadcast to read their texts.
 BROADCAST_ROWS = 300_000
 
@@ -99,12 +109,15 @@ def _banded(shorter: Column, longer: Column, max_edits: int) -> Column:
 
     def column(s: Column, j: Column) -> Column:
         char = F.get(longer, j - 1)
-        match = reduce(
-            lambda a, b: a.bitwiseOR(b),
-            [F.when(F.get(shorter, j - 1 - k + t) == char, F.lit(1 << t).cast("long")).otherwise(zero) for t in range(2 * k + 1)],
-        )
         up, down = s["up"], s["down"]
-        same = ((match.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(match).bitwiseOR(down).bitwiseAND(mask)
+
+        def bit(bits: Column, t: Column) -> Column:
+            one = F.call_function("shiftleft", F.lit(1).cast("long"), t)
+            return F.when(F.get(shorter, j - 1 - k + t) == char, bits.bitwiseOR(one)).otherwise(bits)
+
+        # A loop, not an expression for each diagonal: wide bands would take long to plan.
+        matches = F.array(F.aggregate(F.sequence(F.lit(0), F.lit(2 * k)), zero, bit))
+        same = F.get(F.transform(matches, lambda m: ((m.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(m).bitwiseOR(down).bitwiseAND(mask)), F.lit(0))
         return F.struct(up.alias("up"), down.alias("down"), s["edits"].alias("edits"), same.alias("same"), j.alias("j"))
 
     def step(s: Column) -> Column:
@@ -128,6 +141,17 @@ def _banded(shorter: Column, longer: Column, max_edits: int) -> Column:
     return F.aggregate(columns, start, lambda s, j: F.get(F.transform(F.array(column(s, j)), step), F.lit(0)), lambda s: s["edits"])
 
 
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(h, g, first, line): the texts of the lines that places (h, g, first) lists."""
+    places = stored(places, "paired-lines")
+    wanted = places.select(F.col("first.doc").alias("doc"), F.col("first.body").alias("body"), F.col("first.at").alias("at"), "first", "h", "g")
+    same = docs["doc_id"].eqNullSafe(wanted["doc"]) & (F.xxhash64(docs["text"]) == wanted["body"])
+    if places.count() <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
+        wanted = F.broadcast(wanted)
+    read = docs.select("doc_id", "text").join(wanted, same).select("h", "g", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line"))
+    return stored(read.dropDuplicates(["h", "g"]), "paired-line-texts")
+
+
 def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFrame:
     """(h, g) of the lines that an earlier line differs from by at most max_edits edits."""
     own = kinds.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("key"), F.col("h").alias("h1"), F.col("g").alias("g1"))
@@ -139,13 +163,7 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     pairs = stored(own.join(probe, "key").where(other & once & close).select("h1", "g1", "h2", "g2").distinct(), "line-pairs")
 
     ends = pairs.select(F.col("h1").alias("h"), F.col("g1").alias("g")).union(pairs.select("h2", "g2")).distinct()
-    places = stored(kinds.select("h", "g", "first").join(ends, ["h", "g"]), "paired-lines")
-    wanted = places.select(F.col("first.doc").alias("doc"), F.col("first.body").alias("body"), F.col("first.at").alias("at"), "first", "h", "g")
-    same = docs["doc_id"].eqNullSafe(wanted["doc"]) & (F.xxhash64(docs["text"]) == wanted["body"])
-    if places.count() <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
-        wanted = F.broadcast(wanted)
-    read = docs.select("doc_id", "text").join(wanted, same).select("h", "g", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line"))
-    read = stored(read.dropDuplicates(["h", "g"]), "paired-line-texts")
+    read = _texts(docs, kinds.select("h", "g", "first").join(ends, ["h", "g"]))
     a, b = (read.select(*[F.col(c).alias(f"{c}{i}") for c in read.columns]) for i in (1, 2))
     # Verification is work, not bytes: deal the pairs out to all tasks, however few they are.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -163,6 +181,62 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     ).distinct()
 
 
+def _word_keys(line: Column) -> Column:
+    """The smallest hash of each WINDOW passages in a row; null for lines that allow no changed word."""
+
+    def smaller(reach: int):
+        """Widens the stretch that each minimum covers by reach."""
+        return lambda m: F.transform(m, lambda x, i: F.least(x, F.get(m, i + reach)))
+
+    def passages(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda i: F.xxhash64(F.slice(words, i + 1, SHINGLE)))
+
+    keys, covered = F.transform(F.array(F.split(line, " ")), passages), 1
+    while covered < WINDOW:
+        reach = min(covered, WINDOW - covered)
+        keys, covered = F.transform(keys, smaller(reach)), covered + reach
+    keys = F.transform(keys, lambda m: F.array_distinct(F.slice(m, 1, F.size(m) - (WINDOW - 1))))
+    n_words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.when(n_words >= 2 * WORDS_PER_EDIT, F.get(keys, F.lit(0)))
+
+
+def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(h, g) of the long lines that differ from an earlier line in few words.
+
+    All lines with a key are first compared with the earliest of them. Only those that are
+    not near it are compared with the others, so a large group of variants costs little.
+    """
+    keyed = lines.where("word_keys is not null").select("h", "g", F.explode("word_keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
+    hits = keyed.join(stored(shared, "shared-passages"), "key").distinct()
+    hits = stored(hits.join(kinds.select("h", "g", "first"), ["h", "g"]), "lines-with-shared-passages")
+    texts = _texts(docs, hits.select("h", "g", "first").distinct())
+    texts = texts.select("h", "g", F.split("line", " ").alias("words"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        a, b = (texts.select(*[F.col(c).alias(f"{c}{i}") for c in texts.columns]) for i in (1, 2))
+        both = pairs.distinct().join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
+        sizes = F.size("words1"), F.size("words2")
+        both = both.where(F.abs(sizes[0] - sizes[1]) <= MAX_WORD_EDITS).repartition(tasks, "h1", "h2")
+        flip = sizes[0] > sizes[1]
+        shorter = F.when(flip, F.col("words2")).otherwise(F.col("words1"))
+        longer = F.when(flip, F.col("words1")).otherwise(F.col("words2"))
+        allowed = F.least(F.floor(F.least(*sizes) / WORDS_PER_EDIT) - 1, F.lit(MAX_WORD_EDITS))
+        found = both.where(edit_distance(shorter, longer, MAX_WORD_EDITS) <= allowed)
+        return found.select(F.col("h2").alias("h"), F.col("g2").alias("g")).distinct()
+
+    later = hits.select("key", F.col("h").alias("h2"), F.col("g").alias("g2"), F.col("first").alias("first2"))
+    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g")).alias("e"))
+    earliest = earliest.select("key", F.col("e.h").alias("h1"), F.col("e.g").alias("g1"), F.col("e.first").alias("first1"))
+    ends = ["h1", "g1", "h2", "g2"]
+    found = stored(near(later.join(earliest, "key").where("first1 < first2").select(*ends)), "reworded-lines")
+    left = later.join(found.select(F.col("h").alias("h2"), F.col("g").alias("g2")), ["h2", "g2"], "left_anti")
+    others = hits.select("key", F.col("h").alias("h1"), F.col("g").alias("g1"), F.col("first").alias("first1"))
+    others = others.join(earliest.select("key", F.col("first1").alias("start")), "key").where("first1 > start")
+    return found.union(near(left.join(others, "key").where("first1 < first2").select(*ends)))
+
+
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 30) -> DataFrame:
     """docs with repeated lines taken out of text, and the new columns n_lines, n_copies, n_near.
 
@@ -170,7 +244,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     copies go (n_copies), and so does every occurrence of a line that differs by at most
     max_edits edits from a line whose first occurrence is earlier (n_near). Copies go however
     short the line is, but one of fewer than VERY_SHORT characters has to occur in several
-    documents for that, and blank lines always stay. Only lines of min_length characters or more are compared for edits:
+    documents for that, and blank lines always stay. A long line is near an earlier one also
+    if whole words were replaced, added or dropped: one for every WORDS_PER_EDIT words of the
+    shorter line beyond the first WORDS_PER_EDIT, and at most MAX_WORD_EDITS. Only lines of min_length characters or more are compared for edits:
     shorter ones are too short to tell repetition from chance.
 
     A null text stays null. Rows that repeat both doc_id and text count as one document. All
@@ -188,13 +264,15 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     lines = cut.where(line.rlike(r"\S")).select(
         place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"),
         (length < VERY_SHORT).alias("tiny"), F.when(length >= min_length, _keys(line, max_edits)).alias("keys"),
+        F.when(length >= min_length, _word_keys(line)).alias("word_keys"),
     )
     lines = stored(lines, "line-hashes")
     kinds = lines.groupBy("h", "g").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.max("tiny").alias("tiny"), F.min("keys").alias("keys")
     )
     kinds = stored(kinds, "distinct-lines")
-    near = _near_earlier(base, kinds.where("keys is not null"), max_edits).withColumn("near", F.lit(True))
+    near = _near_earlier(base, kinds.where("keys is not null"), max_edits).union(_reworded(base, lines, kinds))
+    near = near.distinct().withColumn("near", F.lit(True))
     one_document = F.col("first.doc").eqNullSafe(F.col("last.doc")) & (F.col("first.body") == F.col("last.body"))
     copied = (F.col("first") != F.col("last")) & ~(F.col("tiny") & one_document)
     repeated = kinds.drop("keys").join(near, ["h", "g"], "left").where(F.col("near") | copied)

@@ -183,6 +183,30 @@ def test_repeated_lines_match_brute_force(spark, max_edits):
     assert all(r.n_lines - r.n_copies - r.n_near == (len(r.text.split("\n"))) for r in found)
 
 
+def test_reworded_lines_match_brute_force(spark):
+    """Long lines with words replaced, added or dropped, at places that are hard to tell apart."""
+    rng = random.Random(6)
+    base = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (13, 23, 24, 30, 36, 48, 60, 110, 130)]
+    docs = []
+    for doc in range(150):
+        words = list(rng.choice(base))
+        for _ in range(rng.randint(0, len(words) // 12 + 1)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [f"new{rng.randrange(10**6)}"] * rng.randint(0, 1)
+        docs.append((doc, " ".join(words)))
+    expected = set()
+    for doc, text in docs:
+        for _, earlier in docs[:doc]:
+            a, b = earlier.split(" "), text.split(" ")
+            allowed = min(min(len(a), len(b)) // 12 - 1, 8)
+            if text == earlier or edits(a, b) <= allowed or (abs(len(text) - len(earlier)) < 2 and edits(earlier, text) <= 1):
+                expected.add(doc)
+                break
+    assert 20 < len(expected) < 140
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text == ""} == expected
+
+
 def test_copies_of_short_lines_go(spark):
     """Boilerplate of any length goes; blank lines and marks within one document stay."""
     docs = [(1, "All rights reserved.\n\n{\n}\n}\nMenu"), (2, "A text.\n\nAll rights reserved.\nMenu\n "), (3, "All rights reserved.\n\n ")]
