@@ -181,6 +181,10 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     ).distinct()
 
 
+def _n_words(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _word_keys(line: Column) -> Column:
     """The smallest hash of each WINDOW passages in a row; null for lines that allow no changed word."""
 
@@ -196,8 +200,7 @@ def _word_keys(line: Column) -> Column:
         reach = min(covered, WINDOW - covered)
         keys, covered = F.transform(keys, smaller(reach)), covered + reach
     keys = F.transform(keys, lambda m: F.array_distinct(F.slice(m, 1, F.size(m) - (WINDOW - 1))))
-    n_words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    return F.when(n_words >= 2 * WORDS_PER_EDIT, F.get(keys, F.lit(0)))
+    return F.when(_n_words(line) >= 2 * WORDS_PER_EDIT, F.get(keys, F.lit(0)))
 
 
 def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -206,7 +209,7 @@ def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
     All lines with a key are first compared with the earliest of them. Only those that are
     not near it are compared with the others, so a large group of variants costs little.
     """
-    keyed = lines.where("word_keys is not null").select("h", "g", F.explode("word_keys").alias("key"))
+    keyed = lines.where("word_keys is not null").select("h", "g", "n_words", F.explode("word_keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
     hits = keyed.join(stored(shared, "shared-passages"), "key").distinct()
     hits = stored(hits.join(kinds.select("h", "g", "first"), ["h", "g"]), "lines-with-shared-passages")
@@ -214,27 +217,32 @@ def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
     texts = texts.select("h", "g", F.split("line", " ").alias("words"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    fewer = F.least("n_words1", "n_words2")
+    allowed = F.least(F.floor(fewer / WORDS_PER_EDIT) - 1, F.lit(MAX_WORD_EDITS))
+    possible = (F.col("first1") < F.col("first2")) & (F.abs(F.col("n_words1") - F.col("n_words2")) <= allowed)
+
     def near(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(*[F.col(c).alias(f"{c}{i}") for c in texts.columns]) for i in (1, 2))
-        both = pairs.distinct().join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
+        both = pairs.where(possible).select("h1", "g1", "h2", "g2", allowed.alias("allowed")).distinct().join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
+        for x, y in (("words1", "words2"), ("words2", "words1")):  # each edit makes one word at most that the other line lacks
+            both = both.where(F.size(F.array_except(x, y)) <= F.col("allowed"))
+        both = both.repartition(tasks, "h1", "h2")
         sizes = F.size("words1"), F.size("words2")
-        both = both.where(F.abs(sizes[0] - sizes[1]) <= MAX_WORD_EDITS).repartition(tasks, "h1", "h2")
         flip = sizes[0] > sizes[1]
         shorter = F.when(flip, F.col("words2")).otherwise(F.col("words1"))
         longer = F.when(flip, F.col("words1")).otherwise(F.col("words2"))
-        allowed = F.least(F.floor(F.least(*sizes) / WORDS_PER_EDIT) - 1, F.lit(MAX_WORD_EDITS))
-        found = both.where(edit_distance(shorter, longer, MAX_WORD_EDITS) <= allowed)
+        found = both.where(edit_distance(shorter, longer, MAX_WORD_EDITS) <= F.col("allowed"))
         return found.select(F.col("h2").alias("h"), F.col("g2").alias("g")).distinct()
 
-    later = hits.select("key", F.col("h").alias("h2"), F.col("g").alias("g2"), F.col("first").alias("first2"))
-    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g")).alias("e"))
-    earliest = earliest.select("key", F.col("e.h").alias("h1"), F.col("e.g").alias("g1"), F.col("e.first").alias("first1"))
-    ends = ["h1", "g1", "h2", "g2"]
-    found = stored(near(later.join(earliest, "key").where("first1 < first2").select(*ends)), "reworded-lines")
+    columns = ["h", "g", "first", "n_words"]
+    later = hits.select("key", *[F.col(c).alias(f"{c}2") for c in columns])
+    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g", "n_words")).alias("e"))
+    earliest = earliest.select("key", *[F.col(f"e.{c}").alias(f"{c}1") for c in columns])
+    found = stored(near(later.join(earliest, "key")), "reworded-lines")
     left = later.join(found.select(F.col("h").alias("h2"), F.col("g").alias("g2")), ["h2", "g2"], "left_anti")
-    others = hits.select("key", F.col("h").alias("h1"), F.col("g").alias("g1"), F.col("first").alias("first1"))
+    others = hits.select("key", *[F.col(c).alias(f"{c}1") for c in columns])
     others = others.join(earliest.select("key", F.col("first1").alias("start")), "key").where("first1 > start")
-    return found.union(near(left.join(others, "key").where("first1 < first2").select(*ends)))
+    return found.union(near(left.join(others, "key")))
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 30) -> DataFrame:
@@ -264,7 +272,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     lines = cut.where(line.rlike(r"\S")).select(
         place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"),
         (length < VERY_SHORT).alias("tiny"), F.when(length >= min_length, _keys(line, max_edits)).alias("keys"),
-        F.when(length >= min_length, _word_keys(line)).alias("word_keys"),
+        F.when(length >= min_length, _word_keys(line)).alias("word_keys"), _n_words(line).alias("n_words"),
     )
     lines = stored(lines, "line-hashes")
     kinds = lines.groupBy("h", "g").agg(
