@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.byte_bpe import round_trip_digests
+from paysight.llm.curriculum import mix_documents
 from paysight.llm.exact_dedup import exact_duplicates
 from paysight.llm.line_dedup import drop_repeated_lines
 from paysight.llm.packing import Limits, pack_documents
 from paysight.llm.pii import personal_data
 from paysight.llm.quality import score_quality
+from paysight.llm.ranked_search import best_documents
 from paysight.llm.shared_tables import stored
 from paysight.llm.simhash import near_duplicates
+from paysight.llm.spelling import count_words, spelling_variants
 from paysight.llm.token_totals import commit, count_tokens, totals
 from paysight.session import work_dir
 
@@ -86,3 +89,29 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE of every document and back, as digests."""
     return round_trip_digests(documents(spark, data_dir), tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
+def source_schedules(docs: DataFrame) -> DataFrame:
+    """(source, schedule) for mix_documents: the sources of docs, in code-point order and null last,
+    weigh 1, 2, 3, 1, 2, 3 and so on. Those of weight 1 fade out during training, those of weight 3 fade in."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row for each source
+    weight, tilt = place % 3 + 1, (place % 3 - 1) / 2
+    ends = [F.struct(F.lit(t).alias("time"), (weight * (1 + side * tilt)).alias("weight")) for t, side in ((0.0, -1), (1.0, 1))]
+    return docs.select("source").distinct().select("source", F.array(*ends).alias("schedule"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in the order of a training mix with weights that change over time, and how much of each it takes."""
+    docs = documents(spark, data_dir)
+    return mix_documents(docs, source_schedules(docs), max_repeats=3).drop("positions")
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of seven letters or more with their usual forms. One run in 31 is first misspelt, to have variants to find."""
+    words = count_words(documents(spark, data_dir), min_length=7, drop_one_in=31)
+    return spelling_variants(words.where("n >= 2"), ratio=10)
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that best match each benchmark item."""
+    return best_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=50)
