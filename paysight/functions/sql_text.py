@@ -30,12 +30,12 @@ def trim_ws(c: Column) -> Column:
 
 
 def clean_sql(c: Column) -> Column:
-    """Strip an opening fence (and its language tag), a closing fence, a leading
+    """Strip an opening fence (and the letters sql right after it), a closing fence, a leading
     SQL:/Query: label, surrounding white space and trailing semicolons."""
     s = trim_ws(c)
-    s = trim_ws(F.regexp_replace(s, r"\A```\p{L}*", ""))
+    s = trim_ws(F.regexp_replace(s, r"(?i)\A```(?:sql)?", ""))
     s = trim_ws(F.regexp_replace(s, r"```\z", ""))
-    s = trim_ws(F.regexp_replace(s, r"(?i)\A(?:sql|query):", ""))
+    s = trim_ws(F.regexp_replace(s, r"(?i)\A(?:sql|query)(?U:\s)*:", ""))
     return F.regexp_replace(s, r"(?U)[;\s]+\z", "")
 
 

@@ -155,10 +155,10 @@ CLEAN_SQL_TEXT_SQL = (
     "WITH s AS (SELECT DISTINCT candidate_sql FROM agent_attempts WHERE candidate_sql IS NOT NULL), "
     f"a AS (SELECT candidate_sql, {_trim_sql('candidate_sql')} AS x FROM s), "
     f"b AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM "
-    "(SELECT candidate_sql, regexp_replace(x, '^```\\pL*', '') AS x FROM a)), "
+    "(SELECT candidate_sql, regexp_replace(x, '(?i)^```(sql)?', '') AS x FROM a)), "
     f"c AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM (SELECT candidate_sql, regexp_replace(x, '```$', '') AS x FROM b)), "
     f"d AS (SELECT candidate_sql, {_trim_sql('x')} AS x FROM "
-    "(SELECT candidate_sql, regexp_replace(x, '(?i)^(sql|query):', '') AS x FROM c)) "
+    f"(SELECT candidate_sql, regexp_replace(x, '(?i)^(sql|query){_WS}*:', '') AS x FROM c)) "
     f"SELECT candidate_sql, regexp_replace(x, '[;\\t\\n\\x0B\\f\\r\\x{{85}}\\pZ]+$', '') AS cleaned_sql FROM d"
 )
 

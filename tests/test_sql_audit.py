@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from paysight.functions.sql_text import clean_sql
 from paysight.operators import sql_audit as A
 from paysight.plans import assistant_logs as L
 
@@ -19,6 +21,9 @@ CASES = [
     ("SELECT 'a;b -- c' AS label FROM disputes LIMIT 2", True, None, 2),
     ("SELECT '" + "x" * 100_000 + "' FROM banks", True, None, 200),
     ("; SELECT 1 FROM users", True, None, 200),
+    ("```SELECT bank_id FROM banks```", True, None, 200),
+    ("SQL : SELECT bank_id FROM banks", True, None, 200),
+    ("```postgresql\nSELECT bank_id FROM banks```", False, "not_select", None),
     ("WITH big AS (SELECT * FROM payments), few AS (SELECT * FROM big) SELECT * FROM few", True, None, 200),
     ("SELECT EXTRACT('year' FROM transaction_ts) FROM payments", True, None, 200),
     ("SELECT b.bank_id FROM banks b CROSS JOIN LATERAL (SELECT 1 FROM cards c WHERE c.bank_id = b.bank_id) z", True, None, 200),
@@ -59,13 +64,34 @@ def test_verdicts(audited, sql, valid, reason, limit):
 def test_clean_is_idempotent_and_keeps_inner_text(spark):
     texts = ["```sql\nSELECT 1; -- x;\n```", "  Query:  SELECT 'a;b' ;; ", "sql: SELECT 1", "   "]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
-    from paysight.functions.sql_text import clean_sql
-
     out = df.select(clean_sql(F.col("s")).alias("c")).select("c", clean_sql(F.col("c")).alias("cc")).collect()
     assert [r["c"] for r in out] == ["SELECT 1; -- x", "SELECT 'a;b'", "SELECT 1", ""]
     assert all(r["c"] == r["cc"] for r in out)
 
 
+#: Made-up model output, and what is left of it.
+CLEANED = {
+    "```SELECT 1```": "SELECT 1",
+    "```SqL SELECT 1 ; ```": "SELECT 1",
+    "```postgresql\nSELECT 1\n```": "postgresql\nSELECT 1",
+    "```sqlite\nSELECT 1": "ite\nSELECT 1",
+    "SQL : SELECT 1": "SELECT 1",
+    "query\u00a0\n: SELECT 1;;": "SELECT 1",
+    "SQL SELECT 1": "SQL SELECT 1",
+    "SQL: ```SELECT 1```": "```SELECT 1",
+}
+
+
+def test_clean_follows_its_steps_once(spark, scratch_dir):
+    log = spark.createDataFrame([(i, text) for i, text in enumerate(CLEANED)], "conv_id long, candidate_sql string")
+    log.coalesce(1).write.parquet(f"{scratch_dir}/agent_attempts")
+    found = log.select("candidate_sql", clean_sql(F.col("candidate_sql")).alias("cleaned")).collect()
+    assert {r.candidate_sql: r.cleaned for r in found} == CLEANED
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW agent_attempts AS SELECT * FROM '{scratch_dir}/agent_attempts/*.parquet'")
+    assert dict(con.execute(L.CLEAN_SQL_TEXT_SQL).fetchall()) == CLEANED
+
+
 def test_table_refs_and_blocked(spark):
     texts = [
         'SELECT * FROM "Payments" p JOIN public.users u ON 1=1, merchants m',

@@ -83,3 +83,12 @@ def test_registered_stream_jobs_read_a_folder(spark, sf0001, scratch_dir):
     assert J.stream_sql_audit(spark, scratch_dir).count() == J.stream_sql_audit(spark, sf0001).count() > 0
     hist = J.stream_turn_history(spark, scratch_dir)
     assert {tuple(r[:2]) for r in hist.collect()} == set(_batch_history(spark, f"{sf0001}/agent_attempts.parquet"))
+
+
+def test_stream_audit_cleans_as_the_batch_does(spark, scratch_dir):
+    # Made-up model output with fences and labels.
+    texts = ["```SELECT bank_id FROM banks```", "```postgresql\nSELECT bank_id FROM banks```", "SQL : SELECT bank_id FROM banks"]
+    log = spark.createDataFrame([(i, 1, 0, text) for i, text in enumerate(texts)], "conv_id long, turn long, attempt int, candidate_sql string")
+    log.write.parquet(f"{scratch_dir}/log")
+    out = S.stream_sql_audit(spark, f"{scratch_dir}/log", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    assert {r.conv_id: r.reason for r in out.collect()} == {0: None, 1: "not_select", 2: None}
