@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paysight.operators import catalog as K
+from paysight.operators import nearest
 from paysight.operators import retrieval as V
 from paysight.plans import catalog_jobs as CJ
 from paysight.plans import retrieval_jobs as RJ
@@ -126,7 +127,7 @@ def test_index_recall_at_k(spark, sf001):
             assert r.recall is None
 
 
-def test_search_in_blocks_is_exact(spark, sf0001):
+def test_search_in_blocks_is_exact(spark, sf0001, monkeypatch):
     from pyspark.sql import functions as F
 
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select(
@@ -135,7 +136,7 @@ def test_search_in_blocks_is_exact(spark, sf0001):
     # Five copies of each document make several blocks.
     docs = docs.crossJoin(spark.range(5)).select("doc_type", F.concat_ws("-", "title", "id").alias("title"), "content")
     index = V.prepare_index(docs)
-    assert V.index_blocks(index).count() > 2
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 300)
     qs = spark.read.parquet(f"{sf0001}/agent_attempts.parquet").select("question").distinct()
     q = V.sparse_embed(qs, "question", "question")
     rows = V.top_k(q, "question", index, 8).collect()
