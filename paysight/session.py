@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,3 +43,10 @@ def work_dir(spark: SparkSession) -> str:
         return path
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/paysight_work"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """df written once to a new table under the work folder, and read from there by all that use it."""
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
