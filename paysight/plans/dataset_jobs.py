@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.operators import wide_payments as W
+from paysight.operators.cleaning import clean_tables
 from paysight.operators.constraints import check_constraints
+from paysight.operators.metrics import with_payment_disputes
 from paysight.plans.catalog_jobs import payments_tables
-from paysight.session import work_dir
+from paysight.session import work_dir, written
 from paysight.sources import files
+from paysight.sources.clustered import save_clustered
 from paysight.sources.schemas import (
     FOREIGN_KEYS,
     PAYMENTS_SCHEMAS,
@@ -98,15 +101,50 @@ def check_payment_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_constraints(payments_tables(spark, data_dir))
 
 
+def clean_payments_dataset(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Split the payments tables into a store in which every declared constraint holds, and the
+    rejected rows with their reasons, which are returned.
+
+    The store (see sources.store) is replaced as a whole; its table rejected_rows has the rejected
+    rows. A row whose parent is rejected goes too.
+    """
+    store = store_dir or f"{work_dir(spark)}/clean_payments_store"
+    folder = replace_tables(spark, store, clean_tables(payments_tables(spark, data_dir), written))
+    return spark.read.parquet(table_path(folder, "rejected_rows"))
+
+
+def cluster_payments_dataset(
+    spark: SparkSession, data_dir: str, database: str = "clustered_payments", location: str | None = None, buckets: int = 32
+) -> DataFrame:
+    """Store the payments tables in a catalog database, payments once and in the same buckets as
+    their disputes, and report from it how often each payment status was disputed.
+
+    Other reports read the database as the data folder `catalog:<database>`.
+    """
+    where = location or f"{work_dir(spark)}/{database}"
+    folder = save_clustered(spark, payments_tables(spark, data_dir), database, where, buckets)
+    payments = with_payment_disputes(read_table(spark, folder, "payments"), read_table(spark, folder, "disputes"))
+    disputes = F.coalesce(F.sum("dispute_count"), F.lit(0)).alias("dispute_count")
+    return payments.groupBy("status").agg(F.count("*").alias("payments"), F.count("dispute_count").alias("disputed_payments"), disputes)
+
+
+CLUSTER_PAYMENTS_DATASET_SQL = (
+    "WITH p AS (SELECT DISTINCT transaction_id, status FROM payments), "
+    "d AS (SELECT transaction_id, count(*) AS n FROM disputes GROUP BY transaction_id) "
+    "SELECT status, count(*) AS payments, count(n) AS disputed_payments, coalesce(sum(n), 0)::BIGINT AS dispute_count "
+    "FROM p LEFT JOIN d USING (transaction_id) GROUP BY status"
+)
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each payments table as a CSV folder; report the data lines written per table."""
     out = out_dir or f"{work_dir(spark)}/csv_export"
-    written = []
+    counts = []
     for name in PAYMENTS_TABLES:
         files.write_csv(read_table(spark, data_dir, name), f"{out}/{name}")
         rows = files.read_csv(spark, f"{out}/{name}", PAYMENTS_SCHEMAS[name])
-        written.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionByName, written)
+        counts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 ENRICHED_PAYMENTS_SQL = (

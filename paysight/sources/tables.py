@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from paysight.sources.schemas import ALL_SCHEMAS, FIXED_TABLE_MAX_ROWS
 
 
+#: A data folder written as this and a database's name stands for the tables of that database.
+CATALOG = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -16,8 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table under its declared schema (any table when undeclared).
 
     The declared schema keeps column types stable whatever the files hold, and lets
-    Catalyst prune columns and push filters into the Parquet scan.
+    Catalyst prune columns and push filters into the Parquet scan. Tables of a catalog
+    database bring their own schema, and their buckets.
     """
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"`{data_dir.removeprefix(CATALOG)}`.`{name}`")
     reader = spark.read
     schema = ALL_SCHEMAS.get(name)
     if schema is not None:
