@@ -6,10 +6,13 @@ have as many users, merchants and payments as the stored ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysight.operators import synth as N
-from paysight.session import work_dir
+from paysight.session import work_dir, written
 from paysight.sources.store import replace_tables
 from paysight.sources.tables import read_table, unique_payments
 
@@ -63,28 +66,35 @@ def synth_payments_dataset(
     n_payments = n_payments or unique_payments(payments, []).count()
     tables = _dimensions(spark, n_users, n_merchants, seed)
     ranges = N.amount_ranges(payments, read_table(spark, data_dir, "merchants"))
-    tables["payments"] = N.synth_payments(
-        spark, tables["states"], tables["merchant_categories"], ranges, n_users, n_merchants, n_payments, seed
-    )
+    dimensions = (tables[name] for name in ("users", "merchants", "cards", "states"))
+    # Written first: choosing the disputes reads the payments several times.
+    tables["payments"] = written(N.synth_payments(*dimensions, ranges, n_payments, seed), "synthetic-payments")
     tables["disputes"] = N.synth_disputes(tables["payments"], read_table(spark, data_dir, "disputes"), seed)
     folder = replace_tables(spark, store_dir or f"{work_dir(spark)}/synthetic_store", tables)
     return N.value_shares({name: read_table(spark, folder, name) for name in tables}, REPORTED_COLUMNS)
 
 
+def _stored_dimensions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Users, merchants, cards, states and amount ranges of the stored tables."""
+    tables = [read_table(spark, data_dir, name) for name in ("users", "merchants", "cards", "states")]
+    return [*tables, N.amount_ranges(read_table(spark, data_dir, "payments"), tables[1])]
+
+
 def synth_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """As many synthetic payments as stored ones, over synthetic dimensions of the stored sizes."""
-    n_users, n_merchants = _sizes(spark, data_dir)
+    """As many synthetic payments as stored ones, for the stored users, merchants and cards."""
     n = read_table(spark, data_dir, "payments").count()
-    return N.synth_payments(
-        spark,
-        read_table(spark, data_dir, "states"),
-        read_table(spark, data_dir, "merchant_categories"),
-        N.amount_ranges(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "merchants")),
-        n_users,
-        n_merchants,
-        n,
-        seed,
-    )
+    return N.synth_payments(*_stored_dimensions(spark, data_dir), n, seed)
+
+
+def continue_payment_history(
+    spark: SparkSession, data_dir: str, seed: int = 42, year: int = 2027, n_payments: int | None = None
+) -> DataFrame:
+    """A further year of payments for the stored users, merchants and cards, by default as many as
+    are stored, with ids above theirs."""
+    stored = read_table(spark, data_dir, "payments").agg(F.count_distinct("transaction_id"), F.coalesce(F.max("transaction_id"), F.lit(0))).first()
+    days = (dt.date(year + 1, 1, 1) - dt.date(year, 1, 1)).days
+    n = stored[0] if n_payments is None else n_payments
+    return N.synth_payments(*_stored_dimensions(spark, data_dir), n, seed, dt.date(year, 1, 1), days, stored[1] + 1)
 
 
 def synth_disputes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

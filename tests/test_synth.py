@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from paysight.operators import synth as N
 from paysight.operators.constraints import check_constraints
+from paysight.plans import synth_jobs as J
 from paysight.sources.tables import read_table
 
 
@@ -18,7 +19,7 @@ def _ranges(spark, folder):
 def test_generated_tables_pass_constraints_and_weights(spark, sf001):
     states, banks, cats = _lookups(spark, sf001)
     dims = N.synth_dimensions(spark, states, banks, cats, 4000, 300, seed=7)
-    pays = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 4000, 300, 60000, seed=7)
+    pays = N.synth_payments(dims["users"], dims["merchants"], dims["cards"], states, _ranges(spark, sf001), 60000, seed=7)
     disputes = N.synth_disputes(pays, read_table(spark, sf001, "disputes"), seed=7)
     tables = {"states": states, "banks": banks, "merchant_categories": cats, **dims, "payments": pays, "disputes": disputes}
     bad = [r for r in check_constraints(tables).collect() if r.violations]
@@ -44,9 +45,9 @@ def test_generated_tables_pass_constraints_and_weights(spark, sf001):
 
 
 def test_output_is_independent_of_partitioning(spark, sf001):
-    states, _, cats = _lookups(spark, sf001)
-    a = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 500, 50, 3000, seed=3)
-    b = N.synth_payments(spark, states, cats, _ranges(spark, sf001), 500, 50, 3000, seed=3).repartition(7)
+    tables = [read_table(spark, sf001, n) for n in ("users", "merchants", "cards", "states")]
+    a = N.synth_payments(*tables, _ranges(spark, sf001), 3000, seed=3)
+    b = N.synth_payments(*[t.repartition(5) for t in tables], _ranges(spark, sf001), 3000, seed=3).repartition(7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     da = N.synth_disputes(a, read_table(spark, sf001, "disputes"), seed=3).collect()
     db = N.synth_disputes(b.repartition(3), read_table(spark, sf001, "disputes"), seed=3).collect()
@@ -58,3 +59,36 @@ def test_disputes_count_each_payment_once(spark, odd):
     succ = pays.where("status = 'SUCCESS'").select("transaction_id").distinct().count()
     d = N.synth_disputes(pays, read_table(spark, odd, "disputes"), seed=11)
     assert d.count() == int(succ * 0.02) == d.select("transaction_id").distinct().count()
+
+
+def test_payments_over_given_tables(spark, sf001):
+    """Ids with gaps, 100,000 states, a user with many cards and merchants without a price range."""
+    ids = spark.range(200)
+    users = ids.select((F.col("id") * 1000 + 7).alias("user_id"))
+    cards = users.where("user_id < 50000").select("user_id", F.explode(F.sequence(F.lit(1), F.when(F.col("user_id") == 7, 400).otherwise(2))).alias("i"))
+    cards = cards.select("user_id", (F.col("user_id") * 1000 + F.col("i")).alias("card_id"))
+    merchants = ids.select((2**40 + F.col("id") ** 2).cast("long").alias("merchant_id"), (F.col("id") % 3).alias("category_id"))
+    states = spark.range(100_000).select(F.concat(F.lit("s"), "id").alias("state_code"))
+    ranges = spark.createDataFrame([(0, 5.0, 6.0), (1, 10.0, 10.0), (None, 1.0, 100.0)], "category_id long, lo double, hi double")
+    paid = N.synth_payments(users, merchants, cards, states, ranges, 40_000, seed=1, start=dt.date(2031, 1, 1), days=365, first_id=90).cache()
+    assert paid.agg(F.count("*"), F.count_distinct("transaction_id"), F.min("transaction_id")).first() == (40_000, 40_000, 90)
+    for column, table, n in (("user_id", users, 200), ("merchant_id", merchants, 200)):
+        counts = paid.join(table, column).groupBy(column).count().agg(F.count("*"), F.min("count"), F.max("count"), F.sum("count")).first()
+        assert counts[0] == n and counts[3] == 40_000 and 120 < counts[1] and counts[2] < 290
+    assert paid.select("state_code").distinct().join(states, "state_code").count() > 30_000
+    own = paid.where("transaction_type = 'CARD'")
+    assert own.join(cards, ["user_id", "card_id"]).count() == own.count() > 0
+    assert paid.where("card_id is not null and transaction_type <> 'CARD'").count() == 0
+    amounts = {r.category_id: (float(r.lo), float(r.hi)) for r in paid.join(merchants, "merchant_id").groupBy("category_id").agg(F.min("amount").alias("lo"), F.max("amount").alias("hi")).collect()}
+    assert 5 <= amounts[0][0] and amounts[0][1] <= 6 and amounts[1] == (10, 10) and amounts[2][0] < 3 and amounts[2][1] > 97
+    assert paid.where("year(transaction_ts) <> 2031").count() == 0
+
+
+def test_history_continues(spark, odd):
+    stored = read_table(spark, odd, "payments").agg(F.count_distinct("transaction_id"), F.max("transaction_id")).first()
+    more = J.continue_payment_history(spark, odd, seed=5)
+    found = more.agg(F.count("*"), F.count_distinct("transaction_id"), F.min("transaction_id"), F.min(F.year("transaction_ts")), F.max(F.year("transaction_ts"))).first()
+    assert tuple(found) == (stored[0], stored[0], stored[1] + 1, 2027, 2027)
+    again = J.continue_payment_history(spark, odd, seed=5)
+    assert more.exceptAll(again).count() == 0
+    assert J.continue_payment_history(spark, odd, n_payments=10).count() == 10
