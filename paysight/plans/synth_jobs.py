@@ -64,10 +64,10 @@ def synth_payments_dataset(
     n_users, n_merchants = n_users or stored_users, n_merchants or stored_merchants
     payments = read_table(spark, data_dir, "payments")
     n_payments = n_payments or unique_payments(payments, []).count()
-    tables = _dimensions(spark, n_users, n_merchants, seed)
+    # Tables that others are drawn from are written first; else each draw would generate them anew.
+    tables = {name: written(df, f"synthetic-{name}") for name, df in _dimensions(spark, n_users, n_merchants, seed).items()}
     ranges = N.amount_ranges(payments, read_table(spark, data_dir, "merchants"))
     dimensions = (tables[name] for name in ("users", "merchants", "cards", "states"))
-    # Written first: choosing the disputes reads the payments several times.
     tables["payments"] = written(N.synth_payments(*dimensions, ranges, n_payments, seed), "synthetic-payments")
     tables["disputes"] = N.synth_disputes(tables["payments"], read_table(spark, data_dir, "disputes"), seed)
     folder = replace_tables(spark, store_dir or f"{work_dir(spark)}/synthetic_store", tables)
