@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
+from paysight.llm.frames import map_frames
+
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 500_000
@@ -131,7 +133,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids:
 
     kept = docs.drop(*({ids} - {text}))
     schema = kept.drop(text).schema.add(ids, ArrayType(IntegerType()))
-    return kept.mapInPandas(each, schema)
+    return map_frames(kept, each, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -144,7 +146,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids", text
             yield batch.assign(**{text: found})
 
     kept = encoded.drop(*({text} - {ids}))
-    return kept.mapInPandas(each, kept.drop(ids).schema.add(text, "string"))
+    return map_frames(kept, each, kept.drop(ids).schema.add(text, "string"))
 
 
 def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -168,4 +170,4 @@ def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
             yield pd.concat((batch[["doc_id"]], pd.DataFrame(rows, columns=names)), axis=1)
 
     schema = docs.select("doc_id").schema.add("n_tokens", "long").add("ids_sha256", "string")
-    return docs.select("doc_id", "text").mapInPandas(each, schema.add("decoded_sha256", "string").add("is_exact", "boolean"))
+    return map_frames(docs.select("doc_id", "text"), each, schema.add("decoded_sha256", "string").add("is_exact", "boolean"))

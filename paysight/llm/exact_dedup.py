@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysight.llm.frames import map_frames
 from paysight.llm.shared_tables import stored
 
 MODULI = (2_147_483_647, 2_147_483_629)  # the two largest primes below 2^31
@@ -102,7 +103,7 @@ def exact_duplicates(docs: DataFrame, moduli: tuple[int, ...] = MODULI) -> DataF
             )
 
     schema = docs.select("doc_id").schema.add("print", "long").add("n_bytes", "long").add("text_sha256", "string")
-    prints = stored(docs.select("doc_id", "text").mapInPandas(each, schema), "fingerprints")
+    prints = stored(map_frames(docs.select("doc_id", "text"), each, schema), "fingerprints")
     unequal = stored(_unequal(docs, prints, moduli), "unequal-fingerprints").withColumn("unequal", F.lit(True))
     # Where a fingerprint is shared by different texts, their digests tell them apart.
     keyed = prints.join(unequal, ["print", "n_bytes"], "left").withColumn("text_key", F.when(F.col("unequal"), F.col("text_sha256")).otherwise(""))

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysight.llm.frames import map_frames
+
 K, PICKED, HASHES = 8, 2, 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20)
@@ -86,7 +88,7 @@ def add_signatures(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     schema = kept.drop(*columns).schema
     for name in columns.values():
         schema = schema.add(name, "string")
-    return kept.mapInPandas(each, schema)
+    return map_frames(kept, each, schema)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from paysight.llm.frames import map_frames
 from paysight.llm.word_tokens import word_encoder
 
 
@@ -117,8 +119,8 @@ def pack_documents(
                 loss = max(0, first + length - max(first, free))
                 out.append((doc, first, length, ids[4 * first : 4 * (first + length)], len(ids) // 4, task + sequence, offset, loss))
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "loss_tokens"]
-            frame = pd.DataFrame(out, columns=names)
-            return frame.astype({"doc_id": "Int64"})
+            columns = list(zip(*out)) or [()] * len(names)
+            return pd.DataFrame({name: pd.Series(column, dtype=None if name != "doc_id" else object) for name, column in zip(names, columns)})
 
         for batch in batches:
             free = batch["loss_start"].fillna(0).astype(int) if "loss_start" in batch else [0] * len(batch)
@@ -140,7 +142,7 @@ def pack_documents(
         if held:
             yield rows(packer.finish())
 
-    schema = docs.select("doc_id").schema.add("start", "long").add("length", "long").add("ids", "binary")
+    schema = StructType().add("doc_id", "long").add("start", "long").add("length", "long").add("ids", "binary")
     for name in ("doc_tokens", "sequence_id", "offset", "loss_tokens"):
         schema = schema.add(name, "long")
-    return docs.select(*columns).withColumn("doc_id", F.col("doc_id").cast("long")).mapInPandas(each, schema)
+    return map_frames(docs.select(*columns).withColumn("doc_id", F.col("doc_id").cast("long")), each, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from paysight.llm.frames import map_frames
 from paysight.llm.shared_tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -184,7 +185,7 @@ def propose(docs: DataFrame) -> DataFrame:
     schema = docs.select("doc_id").schema
     for name in ("fixed", "loose"):
         schema = schema.add(name, SPANS)
-    return docs.select("doc_id", "text").mapInPandas(each, schema)
+    return map_frames(docs.select("doc_id", "text"), each, schema)
 
 
 def fit(proposed: DataFrame) -> SpanModel:
@@ -237,7 +238,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     schema = docs.select("doc_id").schema
     for name in ("n_email", "n_ip", "n_card", "n_phone"):
         schema = schema.add(name, "long")
-    return proposed.mapInPandas(each, schema.add("base_sha256", "string").add("spans", "string"))
+    return map_frames(proposed, each, schema.add("base_sha256", "string").add("spans", "string"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -263,4 +264,4 @@ def redact(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.assign(text=[clean(t) for t in batch["text"]])
 
-    return docs.mapInPandas(each, docs.schema)
+    return map_frames(docs, each, docs.schema)

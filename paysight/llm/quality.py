@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from paysight.llm.frames import map_frames
 from paysight.llm.shared_tables import stored
 
 #: Byte classes whose shares are statistics.
@@ -64,7 +65,7 @@ def add_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         for batch in batches:
             yield batch[kept].assign(statistics=[statistics(t) for t in batch["text"]])
 
-    return docs.select(*kept, "text").mapInPandas(each, docs.select(*kept).schema.add("statistics", ArrayType(DoubleType())))
+    return map_frames(docs.select(*kept, "text"), each, docs.select(*kept).schema.add("statistics", ArrayType(DoubleType())))
 
 
 @dataclass(frozen=True)
@@ -174,7 +175,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ke
         for batch in batches:
             yield batch[kept].assign(score=model.score(_matrix(batch["statistics"])))
 
-    scored = described.mapInPandas(each, described.select(*kept).schema.add("score", "double"))
+    scored = map_frames(described, each, described.select(*kept).schema.add("score", "double"))
     return scored.select(
         *kept, is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

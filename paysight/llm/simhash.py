@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysight.llm.components import connected_components
+from paysight.llm.frames import map_frames
 from paysight.llm.shared_tables import stored
 
 SEED = 42
@@ -68,7 +69,7 @@ def add_fingerprints(docs: DataFrame, words: int) -> DataFrame:
             codes = np.array([fingerprint(t, words) for t in batch["text"]], np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "code": codes})
 
-    return docs.select("doc_id", "text").mapInPandas(each, docs.select("doc_id").schema.add("code", "long"))
+    return map_frames(docs.select("doc_id", "text"), each, docs.select("doc_id").schema.add("code", "long"))
 
 
 @dataclass(frozen=True)

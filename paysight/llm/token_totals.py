@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.llm.frames import map_frames
 from paysight.llm.word_tokens import word_encoder
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -33,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield batch.assign(tokens=tokens)
 
     kept = docs.select("doc_id", "source", "lang", "text")
-    return kept.mapInPandas(each, kept.drop("text").schema.add("tokens", "long"))
+    return map_frames(kept, each, kept.drop("text").schema.add("tokens", "long"))
 
 
 def _log(spark: SparkSession, store: str) -> DataFrame:

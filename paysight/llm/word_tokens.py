@@ -8,15 +8,28 @@ keeps the ids of the words it has seen and sends only new words to the tokenizer
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 PUNCTUATION = ".,!?;:*%&$#"
 
 
+class Learned(dict):
+    """What `learn` gives for each key, found out when the key is first looked up."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.learn(key)
+        return found
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file that drops white space and lower-cases.
 
@@ -31,45 +44,33 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}  # lower-case words and punctuation
-
-    def _learn(self, words: set[str]) -> None:
-        known, parts, merge, raw, others = self.known, self.parts, self.merge, self.raw, []
-        if len(parts) >= CACHED_WORDS:
-            parts.clear()
-        for word in words:
-            body = word.rstrip(PUNCTUATION)
-            # Below this letter, composed forms and lower case do not depend on the context.
-            if not body.isalpha() or not (body.isascii() or max(body) < "\u0130"):
-                others.append(word)
-                continue
-            lower = body.lower()
-            ids = parts.get(lower)
-            if ids is None:
-                plain = lower if lower.isascii() else self.as_bytes(lower)[0][0]
-                ids = parts[lower] = b"".join([raw[t.id] for t in merge(plain)])
-            if len(body) < len(word):
-                tail = word[len(body) :]
-                if tail not in parts:
-                    parts[tail] = self._whole([tail])[0]
-                ids += parts[tail]
-            known[word] = ids
-        known.update(zip(others, self._whole(others)))
-
-    def _whole(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [b"".join([self.raw[i] for i in e.ids]) for e in encoded]
+        self.known = Learned(self._word)
+        self.parts = Learned(self._part)  # lower-case words and punctuation
+
+    def _word(self, word: str) -> bytes:
+        body = word.rstrip(PUNCTUATION)
+        # Below this letter, composed forms and lower case do not depend on the context.
+        if not body.isalpha() or not (body.isascii() or max(body) < "\u0130"):
+            return self._whole(word)
+        if len(body) == len(word):
+            return self.parts[body.lower()]
+        return self.parts[body.lower()] + self.parts[word[len(body) :]]
+
+    def _part(self, part: str) -> bytes:
+        if part[0] in PUNCTUATION:
+            return self._whole(part)
+        return b"".join([self.raw[t.id] for t in self.merge(part if part.isascii() else self.as_bytes(part)[0][0])])
+
+    def _whole(self, word: str) -> bytes:
+        return b"".join([self.raw[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, words
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for words in (self.known, self.parts):
+            if len(words) > CACHED_WORDS:
+                words.clear()
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=2)
