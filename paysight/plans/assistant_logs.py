@@ -15,6 +15,7 @@ from paysight.operators import inference as I
 from paysight.operators import prompts as P
 from paysight.operators import retrieval as V
 from paysight.operators import sql_audit as A
+from paysight.operators.log_benchmark import benchmark_items
 from paysight.sources.tables import read_table
 
 
@@ -72,6 +73,11 @@ def assistant_daily_report(spark: SparkSession, data_dir: str, max_retries: int
     return C.daily_report(_attempts(spark, data_dir), max_retries)
 
 
+def benchmark_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items proposed from the log: questions that stand alone, with gold SQL or expected rejection."""
+    return benchmark_items(_attempts(spark, data_dir))
+
+
 def sql_prompts(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """The SQL-generation prompt of every logged attempt, with glossary context."""
     index = V.prepare_index(K.glossary_documents(read_table(spark, data_dir, "glossary")))
@@ -279,3 +285,17 @@ ASSISTANT_DAILY_REPORT_SQL = (
     "list_sort(list(latency) FILTER (WHERE latency IS NOT NULL))[1 + floor(0.95 * (count(latency) - 1))::BIGINT] AS p95_latency_ms "
     "FROM t GROUP BY day"
 )
+
+BENCHMARK_FROM_LOG_SQL = (
+    f"WITH h AS ({TURN_HISTORY_SQL}), o AS ({TURN_OUTCOMES_SQL}), c AS ({CLEAN_SQL_TEXT_SQL}), r AS ({SQL_TABLE_REFS_SQL}), "
+    "a AS (SELECT DISTINCT conv_id, turn, attempt, question, candidate_sql FROM agent_attempts), "
+    "t AS (SELECT a.question, o.outcome, c.cleaned_sql, c.candidate_sql FROM h JOIN o ON o.conv_id = h.conv_id AND o.turn = h.turn "
+    "JOIN a ON a.conv_id = h.conv_id AND a.turn = h.turn AND a.attempt = o.retry_count JOIN c ON c.candidate_sql = a.candidate_sql "
+    "WHERE len(h.prior_questions) = 0 AND o.outcome IN ('success', 'rejected')), "
+    "g AS (SELECT question, count(*) AS turns, CASE WHEN bool_and(outcome = 'rejected') THEN true WHEN bool_and(outcome = 'success') THEN false END "
+    "AS expected_reject, count(DISTINCT cleaned_sql) FILTER (WHERE outcome = 'success') AS sql_variants, min(cleaned_sql) AS cleaned_sql, "
+    "min(candidate_sql) AS candidate_sql FROM t GROUP BY question), "
+    "s AS (SELECT *, NOT expected_reject AND sql_variants = 1 AS has_gold FROM g) "
+    "SELECT question, turns, expected_reject, sql_variants, CASE WHEN has_gold THEN s.cleaned_sql END AS gold_sql, "
+    "CASE WHEN has_gold THEN list_sort(r.tables) ELSE [] END AS expected_titles FROM s LEFT JOIN r ON r.candidate_sql = s.candidate_sql"
+)
