@@ -7,12 +7,13 @@ smaller lengths with the few substrings that could match. Pairs that pass a comp
 letter counts are verified with a bit-parallel edit distance in a diagonal band.
 
 Long lines may also differ in whole words, in more of them the longer they are. Two such lines
-share a run of WORDS_PER_EDIT words, and so the smallest hash of the SHINGLE-word passages in it
-(winnowing; Schleimer et al., 2003). Each line is keyed by those smallest hashes.
+share a run of WORDS_PER_EDIT words. Each line is keyed by its passages of PASSAGE words in which no
+word has a smaller hash than the first or the last one (closed syncmers; Edgar, 2021), and every
+run of WORDS_PER_EDIT words holds such a passage.
 
-Everything is built from DataFrame functions. Lines travel as hashes: copies are merged
-before lines are compared, so a very common line is one row, and only the texts of pairs
-that share a segment are read again.
+Everything is built from DataFrame functions. Lines travel as hashes: keys that only one line has
+are dropped first, copies are merged before lines are compared, so a very common line is one row,
+and only the texts of pairs that share a key are read again.
 """
 
 from __future__ import annotations
@@ -35,9 +36,8 @@ VERY_SHORT = 10
 
 #: A line may differ in one word for every so many words beyond the first so many, up to a limit.
 WORDS_PER_EDIT, MAX_WORD_EDITS = 12, 8
-#: Words in a hashed passage. WINDOW passages in a row span WORDS_PER_EDIT words.
-SHINGLE = 6
-WINDOW = WORDS_PER_EDIT - SHINGLE + 1
+#: Words in a hashed passage: the most for which every run of WORDS_PER_EDIT words holds one that is a key.
+PASSAGE = WORDS_PER_EDIT // 2 + 1
 
 #: Up to this many places of lines (some 60 bytes each) are broadcast to read their texts.
 BROADCAST_ROWS = 300_000
@@ -141,21 +141,40 @@ def _banded(shorter: Column, longer: Column, max_edits: int) -> Column:
     return F.aggregate(columns, start, lambda s, j: F.get(F.transform(F.array(column(s, j)), step), F.lit(0)), lambda s: s["edits"])
 
 
+def _cut(docs: DataFrame) -> DataFrame:
+    """(doc, body, at, line): the lines that are not blank, with their documents' ids and hashed texts."""
+    # Hash the text before the explode, else it is carried along with and hashed for every line.
+    cut = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.split("text", "\n").alias("parts"))
+    return cut.select("doc", "body", F.posexplode("parts").alias("at", "line")).where(F.col("line").rlike(r"\S"))
+
+
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """(h, g, first, line): the texts of the lines that places (h, g, first) lists."""
     places = stored(places, "paired-lines")
-    wanted = places.select(F.col("first.doc").alias("doc"), F.col("first.body").alias("body"), F.col("first.at").alias("at"), "first", "h", "g")
-    same = docs["doc_id"].eqNullSafe(wanted["doc"]) & (F.xxhash64(docs["text"]) == wanted["body"])
+    wanted = places.select(*[F.col(f"first.{c}").alias(f"{c}1") for c in ("doc", "body", "at")], "first", "h", "g")
     if places.count() <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
         wanted = F.broadcast(wanted)
-    read = docs.select("doc_id", "text").join(wanted, same).select("h", "g", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line"))
+    same = F.col("doc").eqNullSafe(F.col("doc1")) & (F.col("body") == F.col("body1")) & (F.col("at") == F.col("at1"))
+    read = _cut(docs).join(wanted, same).select("h", "g", "first", "line")
     return stored(read.dropDuplicates(["h", "g"]), "paired-line-texts")
 
 
-def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFrame:
+def _sharing(keyed: DataFrame, kinds: DataFrame, name: str) -> DataFrame:
+    """The distinct rows of keyed (key, h, ...) whose key different lines have, with g and first of the line."""
+    keyed = stored(keyed, f"{name}-all")
+    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
+    hits = stored(keyed.join(stored(shared, f"{name}-keys"), "key").distinct(), f"{name}-hits")
+    return stored(hits.join(kinds.select("h", "g", "first"), "h"), name)
+
+
+def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """(h, g) of the lines that an earlier line differs from by at most max_edits edits."""
-    own = kinds.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("key"), F.col("h").alias("h1"), F.col("g").alias("g1"))
-    probe = kinds.select(F.posexplode("keys").alias("n", "key"), F.col("h").alias("h2"), F.col("g").alias("g2"))
+    line = F.col("line")
+    keyed = _cut(docs).where(F.char_length(line) >= min_length)
+    keyed = keyed.select(F.xxhash64(line).alias("h"), F.posexplode(_keys(line, max_edits)).alias("n", "key"))
+    hits = _sharing(keyed, kinds, "lines-with-shared-segments")
+    own = hits.where(F.col("n") <= max_edits).select("key", F.col("h").alias("h1"), F.col("g").alias("g1"))
+    probe = hits.select("n", "key", F.col("h").alias("h2"), F.col("g").alias("g2"))
     other = (F.col("h1") != F.col("h2")) | (F.col("g1") != F.col("g2"))
     # Two indexed segments meet twice; one of the two meetings is enough.
     once = (F.col("n") > max_edits) | (F.col("h1") < F.col("h2")) | ((F.col("h1") == F.col("h2")) & (F.col("g1") < F.col("g2")))
@@ -163,7 +182,7 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     pairs = stored(own.join(probe, "key").where(other & once & close).select("h1", "g1", "h2", "g2").distinct(), "line-pairs")
 
     ends = pairs.select(F.col("h1").alias("h"), F.col("g1").alias("g")).union(pairs.select("h2", "g2")).distinct()
-    read = _texts(docs, kinds.select("h", "g", "first").join(ends, ["h", "g"]))
+    read = _texts(docs, hits.select("h", "g", "first").distinct().join(ends, ["h", "g"]))
     a, b = (read.select(*[F.col(c).alias(f"{c}{i}") for c in read.columns]) for i in (1, 2))
     # Verification is work, not bytes: deal the pairs out to all tasks, however few they are.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -181,38 +200,25 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int) -> DataFram
     ).distinct()
 
 
-def _n_words(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
-def _word_keys(line: Column) -> Column:
-    """The smallest hash of each WINDOW passages in a row; null for lines that allow no changed word."""
-
-    def smaller(reach: int):
-        """Widens the stretch that each minimum covers by reach."""
-        return lambda m: F.transform(m, lambda x, i: F.least(x, F.get(m, i + reach)))
-
-    def passages(words: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda i: F.xxhash64(F.slice(words, i + 1, SHINGLE)))
-
-    keys, covered = F.transform(F.array(F.split(line, " ")), passages), 1
-    while covered < WINDOW:
-        reach = min(covered, WINDOW - covered)
-        keys, covered = F.transform(keys, smaller(reach)), covered + reach
-    keys = F.transform(keys, lambda m: F.array_distinct(F.slice(m, 1, F.size(m) - (WINDOW - 1))))
-    return F.when(_n_words(line) >= 2 * WORDS_PER_EDIT, F.get(keys, F.lit(0)))
+def _passages(docs: DataFrame) -> DataFrame:
+    """(key, h, n_words): the keys of the lines that are long enough for a changed word."""
+    line = F.col("line")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    long = _cut(docs).where(spaces + 1 >= 2 * WORDS_PER_EDIT)
+    hashed = long.select(F.xxhash64(line).alias("h"), F.transform(F.split(line, " "), lambda w: F.xxhash64(w)).alias("words"))
+    # A row for each place keeps the rest in compiled code, unlike functions over arrays.
+    places = hashed.select("h", "words", F.size("words").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("words") - PASSAGE)).alias("at"))
+    passage = [F.get("words", F.col("at") + i) for i in range(PASSAGE)]
+    return places.where(F.least(*passage) == F.least(passage[0], passage[-1])).select(F.xxhash64(*passage).alias("key"), "h", "n_words")
 
 
-def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
+def _reworded(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """(h, g) of the long lines that differ from an earlier line in few words.
 
     All lines with a key are first compared with the earliest of them. Only those that are
     not near it are compared with the others, so a large group of variants costs little.
     """
-    keyed = lines.where("word_keys is not null").select("h", "g", "n_words", F.explode("word_keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
-    hits = keyed.join(stored(shared, "shared-passages"), "key").distinct()
-    hits = stored(hits.join(kinds.select("h", "g", "first"), ["h", "g"]), "lines-with-shared-passages")
+    hits = _sharing(_passages(docs), kinds, "lines-with-shared-passages")
     texts = _texts(docs, hits.select("h", "g", "first").distinct())
     texts = texts.select("h", "g", F.split("line", " ").alias("words"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -231,7 +237,10 @@ def _reworded(docs: DataFrame, lines: DataFrame, kinds: DataFrame) -> DataFrame:
         flip = sizes[0] > sizes[1]
         shorter = F.when(flip, F.col("words2")).otherwise(F.col("words1"))
         longer = F.when(flip, F.col("words1")).otherwise(F.col("words2"))
-        found = both.where(edit_distance(shorter, longer, MAX_WORD_EDITS) <= F.col("allowed"))
+        # Most pairs differ only in replaced words, which a look at each place shows.
+        replaced = F.size(F.filter(F.zip_with("words1", "words2", lambda x, y: x != y), lambda differs: differs))
+        in_place = (sizes[0] == sizes[1]) & (replaced <= F.col("allowed"))
+        found = both.where(in_place | (edit_distance(shorter, longer, MAX_WORD_EDITS) <= F.col("allowed")))
         return found.select(F.col("h2").alias("h"), F.col("g2").alias("g")).distinct()
 
     columns = ["h", "g", "first", "n_words"]
@@ -264,26 +273,18 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
         raise ValueError("min_length must leave every segment two characters")
     base = docs.drop("n_lines", "n_copies", "n_near")
     place = F.struct("doc", "body", "at")
-    # Hash the text before the explode, else it is carried along with and hashed for every line.
-    cut = base.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), F.split("text", "\n").alias("parts"))
-    cut = cut.select("doc", "body", F.posexplode("parts").alias("at", "line"))
     line = F.col("line")
-    length = F.char_length(line)
-    lines = cut.where(line.rlike(r"\S")).select(
-        place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"),
-        (length < VERY_SHORT).alias("tiny"), F.when(length >= min_length, _keys(line, max_edits)).alias("keys"),
-        F.when(length >= min_length, _word_keys(line)).alias("word_keys"), _n_words(line).alias("n_words"),
+    lines = _cut(base).select(
+        place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"), (F.char_length(line) < VERY_SHORT).alias("tiny")
     )
     lines = stored(lines, "line-hashes")
-    kinds = lines.groupBy("h", "g").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.max("tiny").alias("tiny"), F.min("keys").alias("keys")
-    )
+    kinds = lines.groupBy("h", "g").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("tiny").alias("tiny"))
     kinds = stored(kinds, "distinct-lines")
-    near = _near_earlier(base, kinds.where("keys is not null"), max_edits).union(_reworded(base, lines, kinds))
+    near = _near_earlier(base, kinds, max_edits, min_length).union(_reworded(base, kinds))
     near = near.distinct().withColumn("near", F.lit(True))
     one_document = F.col("first.doc").eqNullSafe(F.col("last.doc")) & (F.col("first.body") == F.col("last.body"))
     copied = (F.col("first") != F.col("last")) & ~(F.col("tiny") & one_document)
-    repeated = kinds.drop("keys").join(near, ["h", "g"], "left").where(F.col("near") | copied)
+    repeated = kinds.join(near, ["h", "g"], "left").where(F.col("near") | copied)
     found = lines.select("place", "h", "g").join(repeated.select("h", "g", "first", "near"), ["h", "g"])
     gone = found.where("near or place <> first").groupBy("place.doc", "place.body").agg(
         F.collect_set("place.at").alias("gone"), F.count(F.when(F.col("near"), 1)).alias("n_near")
@@ -293,8 +294,13 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     # Columns are named through their tables: docs may have any further ones.
     text, positions, near_count = base["text"], gone["gone"], F.coalesce(gone["gone_near"], F.lit(0))
     parts = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), positions)
-    rest = F.when(positions.isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n"))
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As a lambda's variable the text is split once, not anew for every line.
+    rest = F.when(positions.isNull(), text).otherwise(F.get(F.transform(F.array(parts), remaining), F.lit(0)))
     return base.join(gone, same, "left").select(
         *[rest.alias(c) if c == "text" else base[c] for c in base.columns],
         F.when(text.isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
