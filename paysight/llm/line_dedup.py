@@ -220,7 +220,7 @@ def _reworded(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """
     hits = _sharing(_passages(docs), kinds, "lines-with-shared-passages")
     texts = _texts(docs, hits.select("h", "g", "first").distinct())
-    texts = texts.select("h", "g", F.split("line", " ").alias("words"))
+    texts = texts.select("h", "g", "line")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     fewer = F.least("n_words1", "n_words2")
@@ -230,6 +230,8 @@ def _reworded(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     def near(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(*[F.col(c).alias(f"{c}{i}") for c in texts.columns]) for i in (1, 2))
         both = pairs.where(possible).select("h1", "g1", "h2", "g2", allowed.alias("allowed")).distinct().join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
+        # Lines are cut into words after the joins: arrays of words take several times the room in a shuffle.
+        both = both.select("h1", "g1", "h2", "g2", "allowed", *[F.split(f"line{i}", " ").alias(f"words{i}") for i in (1, 2)])
         for x, y in (("words1", "words2"), ("words2", "words1")):  # each edit makes one word at most that the other line lacks
             both = both.where(F.size(F.array_except(x, y)) <= F.col("allowed"))
         both = both.repartition(tasks, "h1", "h2")
