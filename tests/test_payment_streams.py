@@ -39,3 +39,10 @@ def test_arrival_in_parts_with_restarts(spark, sf0001, scratch_dir, first):
     again = update_daily_metrics(spark, live["payments"], live["disputes"], store, checkpoint)
     assert rows_of(again.orderBy("day", "state_code", "transaction_type")) == rows_of(daily_metrics(spark, store).orderBy("day", "state_code", "transaction_type"))
     assert sorted(os.listdir(store)) == before
+
+
+def test_arrivals_are_kept_in_tables_not_in_streaming_state(spark, sf0001, scratch_dir):
+    """State would take memory for every payment that ever arrived."""
+    checkpoint = f"{scratch_dir}/checkpoint"
+    update_daily_metrics(spark, f"{sf0001}/payments.parque[t]", f"{sf0001}/disputes.parque[t]", f"{scratch_dir}/store", checkpoint)
+    assert "offsets" in os.listdir(checkpoint) and "state" not in os.listdir(checkpoint)
