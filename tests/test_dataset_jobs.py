@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.plans import dataset_jobs as D
@@ -167,3 +168,13 @@ def test_profile_shows_the_stored_columns(spark, sf0001, scratch_dir):
     _made_up_disputes(f"{scratch_dir}/data/disputes.parquet", dispute_id=["x"], reason=None)
     got = {r.column_name: r.data_type for r in profile_columns(spark, f"{scratch_dir}/data").collect() if r.table_name == "disputes"}
     assert got["dispute_id"] == "string" and "reason" not in got
+
+
+def test_csv_is_written_in_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    """A file is read by one task, since its fields may hold line breaks."""
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 10)
+    df = spark.range(0, 95, 1, 1).select("id", F.lit("two\nlines").alias("text"))
+    files.write_csv(df, f"{scratch_dir}/parts")
+    back = files.read_csv(spark, f"{scratch_dir}/parts", df.schema)
+    assert len(back.inputFiles()) == 10
+    assert back.orderBy("id").collect() == df.collect()
