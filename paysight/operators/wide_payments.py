@@ -41,41 +41,42 @@ def with_attributes(rows: DataFrame, row_id: str, key: str, attributes: DataFram
     return joined.withColumns({c: F.coalesce(F.col(f"_hot.{c}"), F.col(c)) for c in names}).drop("_hot")
 
 
-def enriched_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per transaction_id with its places, merchant, category, banks and disputes.
+def keyed_payments(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per transaction_id with its month, disputes, and what its user, merchant and card say.
 
-    Nothing is lost or doubled: what has no match is null, and a payment without disputes
-    counts 0. Lookup tables are joined to the dimension tables first, so each growing table
-    is joined to the payments once.
+    States, categories and banks are still keys: rows stay narrow while they are shuffled.
     """
-    states = lookup(tables["states"], "states")
-    banks = lookup(tables["banks"], "banks")
-    categories = lookup(tables["merchant_categories"], "merchant_categories")
-    places = states.select("state_code", F.col("state_name").alias("payment_state"), F.col("region").alias("payment_region"))
-    users = tables["users"].select("user_id", "user_segment", "state_code").join(
-        states.select("state_code", F.col("region").alias("user_region")), "state_code", "left"
-    ).drop("state_code")
-    merchants = (
-        tables["merchants"].select("merchant_id", "merchant_name", "category_id", F.col("settlement_bank_id").alias("bank_id"))
-        .join(categories.select("category_id", "category_name", "category_group"), "category_id", "left")
-        .join(banks.select("bank_id", F.col("bank_name").alias("settlement_bank")), "bank_id", "left")
-        .drop("category_id", "bank_id")
-    )
-    cards = tables["cards"].select("card_id", "bank_id").join(
-        banks.select("bank_id", F.col("bank_name").alias("issuing_bank")), "bank_id", "left"
-    ).drop("bank_id")
+    users = tables["users"].select("user_id", F.col("state_code").alias("user_state"), "user_segment")
+    merchants = tables["merchants"].select("merchant_id", "merchant_name", "category_id", "settlement_bank_id")
+    cards = tables["cards"].select("card_id", F.col("bank_id").alias("issuing_bank_id"))
 
     columns = ["transaction_ts", "amount", "status", "transaction_type", "state_code", "user_id", "merchant_id", "card_id"]
     pay = unique_payments(tables["payments"], columns)
     pay = with_payment_disputes(pay, tables["disputes"])
-    pay = pay.join(places, "state_code", "left")
-    pay = with_attributes(pay, "transaction_id", "user_id", users)
     pay = with_attributes(pay, "transaction_id", "card_id", cards)
+    pay = with_attributes(pay, "transaction_id", "user_id", users)
     pay = with_attributes(pay, "transaction_id", "merchant_id", merchants, hot_keys(tables["payments"], "merchant_id"))
+    return pay.drop("card_id", "user_id", "merchant_id").withColumn("month", F.trunc("transaction_ts", "month"))
+
+
+def enriched_payments(pay: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of keyed_payments with the names that their keys stand for.
+
+    Nothing is lost or doubled: what has no match is null, and a payment without disputes
+    counts 0. The lookup tables are broadcast, so the rows stay where they are.
+    """
+    states = lookup(tables["states"], "states")
+    banks = lookup(tables["banks"], "banks")
+    categories = lookup(tables["merchant_categories"], "merchant_categories")
+    pay = pay.join(states.select("state_code", F.col("state_name").alias("payment_state"), F.col("region").alias("payment_region")), "state_code", "left")
+    pay = pay.join(states.select(F.col("state_code").alias("user_state"), F.col("region").alias("user_region")), "user_state", "left")
+    pay = pay.join(categories.select("category_id", "category_name", "category_group"), "category_id", "left")
+    for key, name in (("settlement_bank_id", "settlement_bank"), ("issuing_bank_id", "issuing_bank")):
+        pay = pay.join(banks.select(F.col("bank_id").alias(key), F.col("bank_name").alias(name)), key, "left")
     return pay.select(
         "transaction_id",
         "transaction_ts",
-        F.trunc("transaction_ts", "month").alias("month"),
+        "month",
         "amount",
         "status",
         "transaction_type",

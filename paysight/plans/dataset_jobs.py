@@ -90,9 +90,10 @@ def enriched_payments(spark: SparkSession, data_dir: str, table_dir: str | None
     """Write the wide payments table, divided by month, to `table_dir` (default: under the
     session's shared checkpoint folder) in place of any earlier one, and read it back."""
     path = table_dir or f"{work_dir(spark)}/enriched_payments"
-    wide = W.enriched_payments(payments_tables(spark, data_dir))
+    tables = payments_tables(spark, data_dir)
     # Adaptive execution sizes the files: it splits large months and joins small ones.
-    wide.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+    wide = W.enriched_payments(W.keyed_payments(tables).hint("rebalance", "month"), tables)
+    wide.write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
 
