@@ -178,3 +178,11 @@ def test_csv_is_written_in_files_of_bounded_size(spark, scratch_dir, monkeypatch
     back = files.read_csv(spark, f"{scratch_dir}/parts", df.schema)
     assert len(back.inputFiles()) == 10
     assert back.orderBy("id").collect() == df.collect()
+
+
+def test_csv_load_of_tables_in_many_files(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 500)
+    exported = D.export_tables_csv(spark, sf0001, f"{scratch_dir}/csv").collect()
+    assert len(glob.glob(f"{scratch_dir}/csv/payments/*.csv")) > 1
+    loaded = D.load_payments_csv(spark, f"{scratch_dir}/csv", f"{scratch_dir}/store").select("table_name", "row_count").collect()
+    assert sorted(loaded) == sorted(exported)
