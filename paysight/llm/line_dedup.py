@@ -1,10 +1,9 @@
-"""Repeated and nearly repeated lines, found by a segment-partition edit join.
+"""Repeated and nearly repeated lines, found by keys that near lines must share.
 
 If two lines differ by at most k edits, one of k+1 segments of the shorter line occurs
 unchanged in the longer one, shifted by no more than the edits allow (Li et al., 2011). So
-every line is indexed by its own segments, and probes the indexes of its own and of up to k
-smaller lengths with the few substrings that could match. Pairs that pass a comparison of
-letter counts are verified with a bit-parallel edit distance in a diagonal band.
+every short line has the hashes of its own segments as keys, and those of the few substrings
+that could match a segment of a line up to k characters shorter.
 
 Long lines may also differ in whole words, in more of them the longer they are. Two such lines
 share a run of WORDS_PER_EDIT words. Each line is keyed by its passages of PASSAGE words in which no
@@ -12,24 +11,19 @@ word has a smaller hash than the first or the last one (closed syncmers; Edgar,
 run of WORDS_PER_EDIT words holds such a passage.
 
 Everything is built from DataFrame functions. Lines travel as hashes: keys that only one line has
-are dropped first, copies are merged before lines are compared, so a very common line is one row,
-and only the texts of pairs that share a key are read again.
+are dropped first, and copies are merged before lines are compared, so a very common line is one
+row. Lines that share a key are compared in full only if they have about the same words.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.shared_tables import stored
 
-#: Letters whose counts prefilter pairs; eight counts share one long, a byte each. The first
-#: eight travel with the hashes, the others are counted for pairs that these let through.
-COUNTED_LETTERS = "etaonirs"
-FURTHER_LETTERS = ("bcdfghjk", "lmpquvwx", "yz,.0123")
-
 #: Lines of fewer characters may repeat within a document, such as closing brackets or table
 #: marks; they count as copies once several documents have them.
 VERY_SHORT = 10
@@ -43,17 +37,8 @@ PASSAGE = WORDS_PER_EDIT // 2 + 1
 BROADCAST_ROWS = 300_000
 
 
-def _letter_counts(line: Column, letters: str = COUNTED_LETTERS) -> Column:
-    """Counts of eight letters modulo 256, packed into a long."""
-    counts = [
-        F.shiftleft(((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long"), 8 * i)
-        for i, c in enumerate(letters)
-    ]
-    return reduce(lambda a, b: a.bitwiseOR(b), counts)
-
-
 def _count_difference(a: Column, b: Column) -> Column:
-    """Sum over the letters of how far two packed counts differ; at most 2 for each edit."""
+    """Sum of how far two rows of eight counts differ, each packed into a long, a byte for a count."""
 
     def apart(i: int) -> Column:
         d = F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
@@ -69,23 +54,55 @@ def _segment(length: Column, parts: int, i: int) -> tuple[Column, Column]:
     return start.cast("int"), (small + F.when(F.lit(i) >= parts - larger, 1).otherwise(0)).cast("int")
 
 
-def _keys(line: Column, max_edits: int) -> Column:
-    """Array of keys: first the max_edits + 1 of the line's own segments, which index it,
-    then those of the further substrings that it probes with.
+def _segment_keys(line: Column, max_edits: int) -> Column:
+    """Array of keys: those of the line's own max_edits + 1 segments, and of the further
+    substrings that could be a segment of a shorter line.
 
-    A key hashes the length of the shorter line, the segment's number and its text. Own
-    segments serve as probes for lines of the same length too.
+    A key hashes the length of the shorter line, the segment's number and its text.
     """
-    parts, length, own, more = max_edits + 1, F.char_length(line), [], []
+    parts, length, keys = max_edits + 1, F.char_length(line), []
     for shorter in range(max_edits + 1):
         for i in range(parts):
             start, size = _segment(length - shorter, parts, i)
             low = max(-i, shorter - (max_edits - i))
             high = min(i, shorter + (max_edits - i))
             for shift in range(low, high + 1):
-                key = F.xxhash64(length - shorter, F.lit(i), F.substring(line, start + shift + 1, size))
-                (own if shorter == 0 and shift == 0 else more).append(key)
-    return F.array(*own, *more)
+                keys.append(F.xxhash64(length - shorter, F.lit(i), F.substring(line, start + shift + 1, size)))
+    return F.array(*keys)
+
+
+def _word_edits(n_words: Column) -> Column:
+    """In how many words a line of so many words may differ."""
+    return F.greatest(F.lit(0), F.least(F.floor(n_words / WORDS_PER_EDIT) - 1, F.lit(MAX_WORD_EDITS))).cast("int")
+
+
+def _keyed(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """(key, h): the keys of all lines."""
+    line, words = F.col("line"), F.col("words")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    lines = lines.select("line", (spaces + 1).alias("n_words"))
+    # One edit of a character leaves longer lines a run of WORDS_PER_EDIT words.
+    short = F.lit(True) if max_edits > 1 else F.col("n_words") <= 2 * WORDS_PER_EDIT + 2
+    segments = lines.where(short & (F.char_length(line) >= min_length)).select(F.explode(_segment_keys(line, max_edits)).alias("key"), F.xxhash64(line).alias("h"))
+    hashed = lines.where(F.col("n_words") >= 2 * WORDS_PER_EDIT)
+    hashed = hashed.select(F.xxhash64(line).alias("h"), F.transform(F.split(line, " "), lambda w: F.xxhash64(w)).alias("words"))
+    # A row for each place keeps the rest in compiled code, unlike functions over arrays.
+    places = hashed.select("h", "words", F.explode(F.sequence(F.lit(0), F.size(words) - PASSAGE)).alias("at"))
+    passage = [F.get("words", F.col("at") + i) for i in range(PASSAGE)]
+    passages = places.where(F.least(*passage) == F.least(passage[0], passage[-1])).select(F.xxhash64(*passage).alias("key"), "h")
+    return segments.union(passages)
+
+
+def _word_counts(line: Column) -> Column:
+    """Counts of the words of a line in seven groups, packed into a long, a byte for a count."""
+    one = F.lit(1).cast("long")
+
+    def counted(sums: Column, word: Column) -> Column:
+        group = F.pmod(F.hash(word), F.lit(7))  # the eighth byte stays free, so that sums never overflow
+        return sums + F.call_function("shiftleft", one, group * 8)
+
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), counted)
 
 
 def edit_distance(shorter: Column, longer: Column, max_edits: int) -> Column:
@@ -149,111 +166,105 @@ def _cut(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(h, g, first, line): the texts of the lines that places (h, g, first) lists."""
+    """(h, g, line): the texts of the lines that places (h, g, first) lists."""
     places = stored(places, "paired-lines")
-    wanted = places.select(*[F.col(f"first.{c}").alias(f"{c}1") for c in ("doc", "body", "at")], "first", "h", "g")
-    if places.count() <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
+    n = places.count()
+    wanted = places.groupBy(F.col("first.doc").alias("doc1"), F.col("first.body").alias("body1")).agg(
+        F.collect_list(F.struct("h", "g", F.col("first.at").alias("at"))).alias("wanted")
+    )
+    if n <= BROADCAST_ROWS:  # else both sides are shuffled, all texts included
         wanted = F.broadcast(wanted)
-    same = F.col("doc").eqNullSafe(F.col("doc1")) & (F.col("body") == F.col("body1")) & (F.col("at") == F.col("at1"))
-    read = _cut(docs).join(wanted, same).select("h", "g", "first", "line")
-    return stored(read.dropDuplicates(["h", "g"]), "paired-line-texts")
+    # Only the documents that hold such lines are cut into lines.
+    same = F.col("doc_id").eqNullSafe(F.col("doc1")) & (F.xxhash64("text") == F.col("body1"))
+    held = docs.select("doc_id", "text").join(wanted, same).select("wanted", F.split("text", "\n").alias("lines"))
+    read = held.select("lines", F.explode("wanted").alias("w")).select("w.h", "w.g", F.get("lines", F.col("w.at")).alias("line"))
+    read = stored(read, "paired-line-texts")
+    return read if read.count() == n else read.dropDuplicates(["h", "g"])  # rows may repeat a document
+
+
+def _near(pairs: DataFrame, texts: DataFrame, max_edits: int, min_length: int, name: str) -> DataFrame:
+    """(h, g) of the later line of each of the pairs (h1, g1, h2, g2, allowed) that are near."""
+    a, b = (texts.select(*[F.col(c).alias(f"{c}{i}") for c in texts.columns]) for i in (1, 2))
+    both = pairs.select("h1", "g1", "h2", "g2", "allowed").join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
+    # Verification is work, not bytes: deal the pairs out to all tasks, however few they are.
+    both = both.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "h1", "h2")
+    # Lines are cut into words after the joins: arrays of words take several times the room in a shuffle.
+    both = both.select("*", *[F.split(f"line{i}", " ").alias(f"words{i}") for i in (1, 2)])
 
+    def by_size(x: Column, y: Column, size) -> tuple[Column, Column]:
+        return F.when(size(x) > size(y), y).otherwise(x), F.when(size(x) > size(y), x).otherwise(y)
 
-def _sharing(keyed: DataFrame, kinds: DataFrame, name: str) -> DataFrame:
-    """The distinct rows of keyed (key, h, ...) whose key different lines have, with g and first of the line."""
-    keyed = stored(keyed, f"{name}-all")
-    shared = keyed.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
-    hits = stored(keyed.join(stored(shared, f"{name}-keys"), "key").distinct(), f"{name}-hits")
-    return stored(hits.join(kinds.select("h", "g", "first"), "h"), name)
+    words, allowed = (F.col("words1"), F.col("words2")), F.col("allowed")
+    # Most pairs differ only in replaced words, which a look at each place shows.
+    replaced = F.size(F.filter(F.zip_with(*words, lambda x, y: x != y), lambda differs: differs))
+    in_place = (F.size(words[0]) == F.size(words[1])) & (replaced <= allowed)
+    # Each edit makes one word at most that the other line lacks.
+    alike = (F.size(F.array_except(*words)) <= allowed) & (F.size(F.array_except(*reversed(words))) <= allowed)
+    # With a character for each different word, the edits of words are those of a short text.
+    different = F.array_distinct(F.concat(*words))
 
+    def coded(known: Column) -> Column:
+        return F.levenshtein(*[F.array_join(F.transform(x, lambda w: F.char(F.array_position(known, w))), "") for x in words], MAX_WORD_EDITS)
 
-def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """(h, g) of the lines that an earlier line differs from by at most max_edits edits."""
-    line = F.col("line")
-    keyed = _cut(docs).where(F.char_length(line) >= min_length)
-    keyed = keyed.select(F.xxhash64(line).alias("h"), F.posexplode(_keys(line, max_edits)).alias("n", "key"))
-    hits = _sharing(keyed, kinds, "lines-with-shared-segments")
-    own = hits.where(F.col("n") <= max_edits).select("key", F.col("h").alias("h1"), F.col("g").alias("g1"))
-    probe = hits.select("n", "key", F.col("h").alias("h2"), F.col("g").alias("g2"))
-    other = (F.col("h1") != F.col("h2")) | (F.col("g1") != F.col("g2"))
-    # Two indexed segments meet twice; one of the two meetings is enough.
-    once = (F.col("n") > max_edits) | (F.col("h1") < F.col("h2")) | ((F.col("h1") == F.col("h2")) & (F.col("g1") < F.col("g2")))
-    close = _count_difference(F.col("g1"), F.col("g2")) <= 2 * max_edits
-    pairs = stored(own.join(probe, "key").where(other & once & close).select("h1", "g1", "h2", "g2").distinct(), "line-pairs")
-
-    ends = pairs.select(F.col("h1").alias("h"), F.col("g1").alias("g")).union(pairs.select("h2", "g2")).distinct()
-    read = _texts(docs, hits.select("h", "g", "first").distinct().join(ends, ["h", "g"]))
-    a, b = (read.select(*[F.col(c).alias(f"{c}{i}") for c in read.columns]) for i in (1, 2))
-    # Verification is work, not bytes: deal the pairs out to all tasks, however few they are.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = pairs.join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
-    for letters in FURTHER_LETTERS:
-        both = both.where(_count_difference(_letter_counts(F.col("line1"), letters), _letter_counts(F.col("line2"), letters)) <= 2 * max_edits)
-    both = both.repartition(tasks, "h1", "h2")
-    flip = F.char_length("line1") > F.char_length("line2")
-    shorter = F.split(F.when(flip, F.col("line2")).otherwise(F.col("line1")), "")
-    longer = F.split(F.when(flip, F.col("line1")).otherwise(F.col("line2")), "")
-    near = both.where(edit_distance(shorter, longer, max_edits) <= max_edits)
-    first = F.col("first1") < F.col("first2")
-    return near.select(
-        F.when(first, F.col("h2")).otherwise(F.col("h1")).alias("h"), F.when(first, F.col("g2")).otherwise(F.col("g1")).alias("g")
-    ).distinct()
-
-
-def _passages(docs: DataFrame) -> DataFrame:
-    """(key, h, n_words): the keys of the lines that are long enough for a changed word."""
-    line = F.col("line")
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
-    long = _cut(docs).where(spaces + 1 >= 2 * WORDS_PER_EDIT)
-    hashed = long.select(F.xxhash64(line).alias("h"), F.transform(F.split(line, " "), lambda w: F.xxhash64(w)).alias("words"))
-    # A row for each place keeps the rest in compiled code, unlike functions over arrays.
-    places = hashed.select("h", "words", F.size("words").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("words") - PASSAGE)).alias("at"))
-    passage = [F.get("words", F.col("at") + i) for i in range(PASSAGE)]
-    return places.where(F.least(*passage) == F.least(passage[0], passage[-1])).select(F.xxhash64(*passage).alias("key"), "h", "n_words")
+    edits = F.get(F.transform(F.array(different), coded), F.lit(0))
+    few = F.size(different) < 256
+    near_words = F.when(few, edits.between(F.lit(0), allowed)).otherwise(edit_distance(*by_size(*words, F.size), MAX_WORD_EDITS) <= allowed)
+    reworded = (allowed > 0) & (in_place | (alike & near_words))
 
+    shorter, longer = by_size(F.col("line1"), F.col("line2"), F.char_length)
+    compared = (F.char_length(shorter) >= min_length) & (F.char_length(longer) - F.char_length(shorter) <= max_edits)
+    edited = compared & (F.levenshtein(shorter, longer, max_edits) >= 0)
+    return stored(both.where(reworded | edited).select(F.col("h2").alias("h"), F.col("g2").alias("g")).distinct(), name)
 
-def _reworded(docs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """(h, g) of the long lines that differ from an earlier line in few words.
 
-    All lines with a key are first compared with the earliest of them. Only those that are
-    not near it are compared with the others, so a large group of variants costs little.
+def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """(h, g) of the lines that an earlier line differs from in at most max_edits edits, or in few words.
+
+    A line is first compared with one other: of the earliest lines with each of its keys, that
+    with which it shares most. Lines that are not near it are compared in the same way with one of
+    all earlier lines, and only what is left with every one. So variants of one line cost little.
     """
-    hits = _sharing(_passages(docs), kinds, "lines-with-shared-passages")
+    of_key = Window.partitionBy("key")
+    shared = _keyed(docs, max_edits, min_length).select("*", F.min("h").over(of_key).alias("low"), F.max("h").over(of_key).alias("high"))
+    shared = stored(shared.where("low <> high").drop("low", "high").distinct(), "shared-line-keys")
+    hits = stored(shared.join(kinds.select("h", "g", "first"), "h"), "lines-with-shared-keys")
     texts = _texts(docs, hits.select("h", "g", "first").distinct())
-    texts = texts.select("h", "g", "line")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    fewer = F.least("n_words1", "n_words2")
-    allowed = F.least(F.floor(fewer / WORDS_PER_EDIT) - 1, F.lit(MAX_WORD_EDITS))
-    possible = (F.col("first1") < F.col("first2")) & (F.abs(F.col("n_words1") - F.col("n_words2")) <= allowed)
-
-    def near(pairs: DataFrame) -> DataFrame:
-        a, b = (texts.select(*[F.col(c).alias(f"{c}{i}") for c in texts.columns]) for i in (1, 2))
-        both = pairs.where(possible).select("h1", "g1", "h2", "g2", allowed.alias("allowed")).distinct().join(a, ["h1", "g1"]).join(b, ["h2", "g2"])
-        # Lines are cut into words after the joins: arrays of words take several times the room in a shuffle.
-        both = both.select("h1", "g1", "h2", "g2", "allowed", *[F.split(f"line{i}", " ").alias(f"words{i}") for i in (1, 2)])
-        for x, y in (("words1", "words2"), ("words2", "words1")):  # each edit makes one word at most that the other line lacks
-            both = both.where(F.size(F.array_except(x, y)) <= F.col("allowed"))
-        both = both.repartition(tasks, "h1", "h2")
-        sizes = F.size("words1"), F.size("words2")
-        flip = sizes[0] > sizes[1]
-        shorter = F.when(flip, F.col("words2")).otherwise(F.col("words1"))
-        longer = F.when(flip, F.col("words1")).otherwise(F.col("words2"))
-        # Most pairs differ only in replaced words, which a look at each place shows.
-        replaced = F.size(F.filter(F.zip_with("words1", "words2", lambda x, y: x != y), lambda differs: differs))
-        in_place = (sizes[0] == sizes[1]) & (replaced <= F.col("allowed"))
-        found = both.where(in_place | (edit_distance(shorter, longer, MAX_WORD_EDITS) <= F.col("allowed")))
-        return found.select(F.col("h2").alias("h"), F.col("g2").alias("g")).distinct()
-
-    columns = ["h", "g", "first", "n_words"]
+    counted = texts.select("h", "g", F.size(F.split("line", " ")).alias("n_words"), _word_counts(F.col("line")).alias("words"))
+    hits = stored(hits.join(counted, ["h", "g"]), "lines-with-counted-words")
+
+    n_words = F.col("n_words1"), F.col("n_words2")
+    allowed = _word_edits(F.least(*n_words))
+    # An edit of a word changes two counts by one, one of a character three. Counts above 255 would run over.
+    alike = _count_difference(F.col("words1"), F.col("words2")) <= F.greatest(2 * allowed, F.lit(3 * max_edits))
+    possible = (
+        (F.col("first1") < F.col("first2"))
+        & (F.abs(n_words[0] - n_words[1]) <= F.greatest(allowed, F.lit(max_edits)))
+        & (alike | (F.greatest(*n_words) > 255))
+    )
+
+    def sharing(met: DataFrame, name: str) -> DataFrame:
+        """The different pairs that may be near, with the number of keys that they share."""
+        return stored(met.where(possible).groupBy("h1", "g1", "h2", "g2", allowed.alias("allowed")).agg(F.count(F.lit(1)).alias("keys")), name)
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        """Of each later line's pairs the one that shares most keys."""
+        best = pairs.groupBy("h2", "g2").agg(F.max(F.struct("keys", "h1", "g1", "allowed")).alias("b"))
+        return stored(best.select("h2", "g2", "b.*"), "closest-lines")
+
+    def without(lines: DataFrame, found: DataFrame) -> DataFrame:
+        return lines.join(found.select(F.col("h").alias("h2"), F.col("g").alias("g2")), ["h2", "g2"], "left_anti")
+
+    columns = ["h", "g", "first", "n_words", "words"]
     later = hits.select("key", *[F.col(c).alias(f"{c}2") for c in columns])
-    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g", "n_words")).alias("e"))
+    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g", "n_words", "words")).alias("e"))
     earliest = earliest.select("key", *[F.col(f"e.{c}").alias(f"{c}1") for c in columns])
-    found = stored(near(later.join(earliest, "key")), "reworded-lines")
-    left = later.join(found.select(F.col("h").alias("h2"), F.col("g").alias("g2")), ["h2", "g2"], "left_anti")
+    first = closest(sharing(later.join(earliest, "key"), "pairs-with-the-earliest"))
+    found = _near(first, texts, max_edits, min_length, "lines-near-the-earliest")
     others = hits.select("key", *[F.col(c).alias(f"{c}1") for c in columns])
-    others = others.join(earliest.select("key", F.col("first1").alias("start")), "key").where("first1 > start")
-    return found.union(near(left.join(others, "key")))
+    pairs = sharing(without(later, found).join(others, "key"), "pairs-with-another")
+    more = _near(closest(pairs), texts, max_edits, min_length, "lines-near-the-closest")
+    rest = _near(without(pairs, more), texts, max_edits, min_length, "lines-near-another")
+    return found.union(more).union(rest)
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 30) -> DataFrame:
@@ -277,13 +288,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 3
     place = F.struct("doc", "body", "at")
     line = F.col("line")
     lines = _cut(base).select(
-        place.alias("place"), F.xxhash64(line).alias("h"), _letter_counts(line).alias("g"), (F.char_length(line) < VERY_SHORT).alias("tiny")
+        place.alias("place"), F.xxhash64(line).alias("h"), F.hash(line).alias("g"), (F.char_length(line) < VERY_SHORT).alias("tiny")
     )
     lines = stored(lines, "line-hashes")
     kinds = lines.groupBy("h", "g").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("tiny").alias("tiny"))
     kinds = stored(kinds, "distinct-lines")
-    near = _near_earlier(base, kinds, max_edits, min_length).union(_reworded(base, kinds))
-    near = near.distinct().withColumn("near", F.lit(True))
+    near = _near_earlier(base, kinds, max_edits, min_length).withColumn("near", F.lit(True))
     one_document = F.col("first.doc").eqNullSafe(F.col("last.doc")) & (F.col("first.body") == F.col("last.body"))
     copied = (F.col("first") != F.col("last")) & ~(F.col("tiny") & one_document)
     repeated = kinds.join(near, ["h", "g"], "left").where(F.col("near") | copied)

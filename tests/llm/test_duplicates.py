@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from paysight.llm import exact_dedup, simhash
+from paysight.llm import exact_dedup, line_dedup, simhash
 from paysight.llm.components import connected_components
 from paysight.llm.line_dedup import drop_repeated_lines, edit_distance
 
@@ -207,6 +207,23 @@ def test_reworded_lines_match_brute_force(spark):
     assert {r.doc_id for r in found if r.text == ""} == expected
 
 
+def test_lines_that_quote_the_same_sentence_are_not_all_compared(spark, monkeypatch):
+    compared, near = [], line_dedup._near
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return near(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_near", counted)
+    rng = random.Random(7)
+    quote = [f"quoted{i}" for i in range(14)]
+    docs = [(n, " ".join([f"w{rng.randrange(10**6)}" for _ in range(20)] + quote)) for n in range(300)]
+    docs.append((300, docs[7][1].replace("quoted5", "changed")))
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.text} == {300}
+    assert 0 < sum(compared) < len(docs)
+
+
 def test_copies_of_short_lines_go(spark):
     """Boilerplate of any length goes; blank lines and marks within one document stay."""
     docs = [(1, "All rights reserved.\n\n{\n}\n}\nMenu"), (2, "A text.\n\nAll rights reserved.\nMenu\n "), (3, "All rights reserved.\n\n ")]
