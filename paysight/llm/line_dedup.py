@@ -17,8 +17,6 @@ row. Lines that share a key are compared in full only if they have about the sam
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,16 +35,6 @@ PASSAGE = WORDS_PER_EDIT // 2 + 1
 BROADCAST_ROWS = 300_000
 
 
-def _count_difference(a: Column, b: Column) -> Column:
-    """Sum of how far two rows of eight counts differ, each packed into a long, a byte for a count."""
-
-    def apart(i: int) -> Column:
-        d = F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
-        return F.least(d, 256 - d)
-
-    return reduce(lambda x, y: x + y, map(apart, range(8)))
-
-
 def _segment(length: Column, parts: int, i: int) -> tuple[Column, Column]:
     """(start from 0, size) of segment i of a line; the last segments take the remainder."""
     small, larger = F.floor(length / parts), length % parts
@@ -94,15 +82,23 @@ def _keyed(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     return segments.union(passages)
 
 
-def _word_counts(line: Column) -> Column:
-    """Counts of the words of a line in seven groups, packed into a long, a byte for a count."""
-    one = F.lit(1).cast("long")
+def _word_bits(line: Column) -> Column:
+    """128 bits, as the longs low and high: every word flips one, which its text and its number among equal words choose.
+
+    Lines that differ in few words differ in few bits. Lines that only quote the same sentence, or are
+    variants of the same line with other words changed, differ in many.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
 
-    def counted(sums: Column, word: Column) -> Column:
-        group = F.pmod(F.hash(word), F.lit(7))  # the eighth byte stays free, so that sums never overflow
-        return sums + F.call_function("shiftleft", one, group * 8)
+    def flipped(s: Column, word: Column) -> Column:
+        nth = F.when(word == s["word"], s["nth"] + 1).otherwise(0)
+        at = F.pmod(F.hash(word, nth), F.lit(128))
+        low = s["low"].bitwiseXOR(F.when(at < 64, F.call_function("shiftleft", one, at)).otherwise(none))
+        high = s["high"].bitwiseXOR(F.when(at >= 64, F.call_function("shiftleft", one, at - 64)).otherwise(none))
+        return F.struct(low.alias("low"), high.alias("high"), word.alias("word"), nth.alias("nth"))
 
-    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), counted)
+    start = F.struct(none.alias("low"), none.alias("high"), F.lit("").alias("word"), F.lit(-1).alias("nth"))
+    return F.aggregate(F.sort_array(F.split(line, " ")), start, flipped)
 
 
 def edit_distance(shorter: Column, longer: Column, max_edits: int) -> Column:
@@ -229,17 +225,19 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int, min_length:
     shared = stored(shared.where("low <> high").drop("low", "high").distinct(), "shared-line-keys")
     hits = stored(shared.join(kinds.select("h", "g", "first"), "h"), "lines-with-shared-keys")
     texts = _texts(docs, hits.select("h", "g", "first").distinct())
-    counted = texts.select("h", "g", F.size(F.split("line", " ")).alias("n_words"), _word_counts(F.col("line")).alias("words"))
+    counted = texts.select("h", "g", F.size(F.split("line", " ")).alias("n_words"), _word_bits(F.col("line")).alias("bits"))
+    counted = stored(counted.select("h", "g", "n_words", "bits.low", "bits.high"), "counted-words")
     hits = stored(hits.join(counted, ["h", "g"]), "lines-with-counted-words")
 
     n_words = F.col("n_words1"), F.col("n_words2")
     allowed = _word_edits(F.least(*n_words))
-    # An edit of a word changes two counts by one, one of a character three. Counts above 255 would run over.
-    alike = _count_difference(F.col("words1"), F.col("words2")) <= F.greatest(2 * allowed, F.lit(3 * max_edits))
+    # An edit of a word changes two bits at most, one of a character three.
+    apart = [F.bit_count(F.col(f"{name}1").bitwiseXOR(F.col(f"{name}2"))) for name in ("low", "high")]
+    alike = apart[0] + apart[1] <= F.greatest(2 * allowed, F.lit(3 * max_edits))
     possible = (
         (F.col("first1") < F.col("first2"))
         & (F.abs(n_words[0] - n_words[1]) <= F.greatest(allowed, F.lit(max_edits)))
-        & (alike | (F.greatest(*n_words) > 255))
+        & alike
     )
 
     def sharing(met: DataFrame, name: str) -> DataFrame:
@@ -254,9 +252,9 @@ def _near_earlier(docs: DataFrame, kinds: DataFrame, max_edits: int, min_length:
     def without(lines: DataFrame, found: DataFrame) -> DataFrame:
         return lines.join(found.select(F.col("h").alias("h2"), F.col("g").alias("g2")), ["h2", "g2"], "left_anti")
 
-    columns = ["h", "g", "first", "n_words", "words"]
+    columns = ["h", "g", "first", "n_words", "low", "high"]
     later = hits.select("key", *[F.col(c).alias(f"{c}2") for c in columns])
-    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g", "n_words", "words")).alias("e"))
+    earliest = hits.groupBy("key").agg(F.min(F.struct("first", "h", "g", "n_words", "low", "high")).alias("e"))
     earliest = earliest.select("key", *[F.col(f"e.{c}").alias(f"{c}1") for c in columns])
     first = closest(sharing(later.join(earliest, "key"), "pairs-with-the-earliest"))
     found = _near(first, texts, max_edits, min_length, "lines-near-the-earliest")

@@ -224,6 +224,33 @@ def test_lines_that_quote_the_same_sentence_are_not_all_compared(spark, monkeypa
     assert 0 < sum(compared) < len(docs)
 
 
+def test_variants_with_different_words_changed_are_not_all_paired(spark, monkeypatch):
+    """Variants differ from the first line in more words than allowed, and from each other in twice as many.
+    Others repeat one word each."""
+    paired, stored = [], line_dedup.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name.startswith("pairs-with"):
+            paired.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rng = random.Random(8)
+    docs = [[f"w{i}" for i in range(72)]]
+    for _ in range(200):
+        words = list(docs[0])
+        for at in rng.sample(range(72), 9):
+            words[at] = f"new{rng.randrange(10**6)}"
+        docs.append(words)
+    docs += [[f"often{i}"] * 160 + docs[0][:20] for i in range(50)]
+    docs.append(docs[5][:-1] + ["changed"])
+    rows = [(n, " ".join(words)) for n, words in enumerate(docs)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.text} == {251}
+    assert 0 < sum(paired) < len(docs)
+
+
 def test_copies_of_short_lines_go(spark):
     """Boilerplate of any length goes; blank lines and marks within one document stay."""
     docs = [(1, "All rights reserved.\n\n{\n}\n}\nMenu"), (2, "A text.\n\nAll rights reserved.\nMenu\n "), (3, "All rights reserved.\n\n ")]
